@@ -6,6 +6,7 @@ from crimepanel.functions.cleaning import (
     first_count,
     month_from_name,
     reference_month,
+    pick_value,
     row_value,
     sex_sum,
     split_place_name,
@@ -19,6 +20,7 @@ __all__ = [
     "month_from_name",
     "normalize_key",
     "reference_month",
+    "pick_value",
     "row_value",
     "sex_sum",
     "split_place_name",

@@ -111,6 +111,21 @@ def sex_sum(female: Column, male: Column, unspecified: Column) -> Column:
     return F.when(any_present, total)
 
 
+def pick_value(measure: Column, victims: Column, total: Column, kg: Column, by_sex: Column) -> Column:
+    """The single value of one workbook row from its already-cleaned cells.
+
+    ``kg`` takes the weight; ``victims`` the first non-null non-zero of the victim
+    count, total and sex sum; ``people`` the same with total first; any other
+    measure takes total.  Returned as a double.
+    """
+    return (
+        F.when(measure == "kg", kg)
+        .when(measure == "victims", first_count(victims, total, by_sex).cast("double"))
+        .when(measure == "people", first_count(total, victims, by_sex).cast("double"))
+        .otherwise(total.cast("double"))
+    )
+
+
 def row_value(
     measure: Column,
     total_vitima: Column,
@@ -120,20 +135,9 @@ def row_value(
     masculino: Column,
     nao_informado: Column,
 ) -> Column:
-    """The single value of one workbook row, chosen by its measure.
-
-    ``kg`` reads the weight; ``victims`` takes the first non-null non-zero of
-    total_vitima, total and the sex sum; ``people`` the same with total first;
-    any other measure reads total.  Returned as a double.
-    """
-    tv, tt = clean_counts(total_vitima), clean_counts(total)
+    """The single value of one workbook row, chosen by its measure, from raw cells."""
     by_sex = sex_sum(clean_counts(feminino), clean_counts(masculino), clean_counts(nao_informado))
-    return (
-        F.when(measure == "kg", clean_weights(total_peso))
-        .when(measure == "victims", first_count(tv, tt, by_sex).cast("double"))
-        .when(measure == "people", first_count(tt, tv, by_sex).cast("double"))
-        .otherwise(tt.cast("double"))
-    )
+    return pick_value(measure, clean_counts(total_vitima), clean_counts(total), clean_weights(total_peso), by_sex)
 
 
 # A trailing state suffix of a population place label: ' (PE)', ' - PE' or ' – PE'.

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crimepanel.functions.cleaning import clean_counts, reference_month, row_value
+from crimepanel.functions.cleaning import clean_counts, clean_weights, pick_value, reference_month, sex_sum
 from crimepanel.functions.text import strip_ws
 from crimepanel.operators.dimensions import broadcast_bounded
 from crimepanel.operators.harmonize import harmonize_typologies, resolve_states
@@ -99,28 +99,35 @@ def harmonized_rows(rows: DataFrame, federal_units: DataFrame, catalog: DataFram
     Output columns: file_year, date, state, municipality, typology, category,
     measure, known, evento, value, female, male, unspecified.  State or date is
     null where the cell is unreadable; callers decide whether to reject or skip.
+
+    Cells are cleaned in one projection and combined in the next, so each cell
+    is parsed once and the generated code stays small.
     """
     with_state = resolve_states(rows, "uf", federal_units)
     labelled = harmonize_typologies(with_state, catalog, aliases)
-    measure = F.coalesce(F.col("measure"), inferred_measure())
-    return labelled.select(
+    cleaned = labelled.select(
         F.col("file_year").cast("int").alias("file_year"),
         reference_month("data_referencia").alias("date"),
         "state",
         strip_ws(F.col("municipio")).alias("municipality"),
         "typology",
         "category",
-        measure.alias("measure"),
+        F.coalesce(F.col("measure"), inferred_measure()).alias("measure"),
         "known",
         "evento",
-        row_value(
-            measure, F.col("total_vitima"), F.col("total"), F.col("total_peso"),
-            F.col("feminino"), F.col("masculino"), F.col("nao_informado"),
-        ).alias("value"),
+        clean_counts("total_vitima").alias("__victims"),
+        clean_counts("total").alias("__total"),
+        clean_weights("total_peso").alias("__kg"),
         clean_counts("feminino").alias("female"),
         clean_counts("masculino").alias("male"),
         clean_counts("nao_informado").alias("unspecified"),
     )
+    by_sex = sex_sum(F.col("female"), F.col("male"), F.col("unspecified"))
+    value = pick_value(F.col("measure"), F.col("__victims"), F.col("__total"), F.col("__kg"), by_sex)
+    return cleaned.select(
+        "file_year", "date", "state", "municipality", "typology", "category", "measure", "known", "evento",
+        value.alias("value"), "female", "male", "unspecified",
+    )
 
 
 def collapse_duplicates(rows: DataFrame) -> DataFrame:
