@@ -57,7 +57,7 @@ def normalize_key(col: Column | str) -> Column:
     unaccented = F.translate(lowered, ACCENTED, UNACCENTED)
     unmarked = F.regexp_replace(unaccented, _MARKS, "")
     collapsed = F.regexp_replace(unmarked, _WS_RUN, " ")
-    return F.regexp_replace(collapsed, r"^ | $", "")
+    return F.trim(collapsed)
 
 
 def normalize_key_py(text: str | None) -> str | None:

@@ -20,6 +20,7 @@ from crimepanel.functions.text import normalize_key as normalize_key_col
 from crimepanel.functions.layout import conform_municipal_layout
 from crimepanel.operators import audit, enrich, filters, quality, rollups
 from crimepanel.operators import harmonize as H
+from crimepanel.operators.cell_dictionary import build_cell_dictionary, with_label
 from crimepanel.plans import municipal as M
 from crimepanel.plans import state as S
 from crimepanel.plans.export import export_panel_csv as export_csv
@@ -42,11 +43,21 @@ class Context:
         self.spark = spark
         self.t = Landed(spark, folder)
         self._versions = None
+        self._cells = None
+        self._population = None
+        self._registry = None
+
+    @property
+    def cells(self) -> DataFrame:
+        if self._cells is None:
+            fu, cat, al = self.vocab()
+            self._cells = build_cell_dictionary(self.t.vde_raw, fu, cat, al)
+        return self._cells
 
     @property
     def versions(self) -> DataFrame:
         if self._versions is None:
-            self._versions = M.workbook_versions(self.t.vde_raw, self.t.federal_units)
+            self._versions = M.workbook_versions(self.t.vde_raw, self.t.federal_units, self.cells)
         return self._versions
 
     def vocab(self):
@@ -57,7 +68,7 @@ class Context:
 
     def panel(self) -> DataFrame:
         fu, cat, al = self.vocab()
-        return M.municipal_panel(self.t.vde_raw, fu, cat, al, self.versions)
+        return M.municipal_panel(self.t.vde_raw, fu, cat, al, self.versions, self.cells)
 
     def yearly(self) -> DataFrame:
         return rollups.rollup_yearly(self.panel())
@@ -67,17 +78,22 @@ class Context:
         return S.state_panel(self.t.classic_raw, fu, cat, al)
 
     def population(self) -> DataFrame:
-        return P.load_population(self.t.sidra_files, self.t.landed_files)
+        """Parsed population, checkpointed once: it feeds several lookups of one job."""
+        if self._population is None:
+            self._population = P.load_population(self.t.sidra_files, self.t.landed_files).checkpoint()
+        return self._population
 
     def registry(self) -> DataFrame:
-        return P.build_municipality_registry(self.population(), self.t.federal_units)
+        if self._registry is None:
+            self._registry = P.build_municipality_registry(self.population(), self.t.federal_units)
+        return self._registry
 
     def boundaries(self) -> DataFrame:
         return B.load_boundaries(self.t.mesh_features)
 
     def harmonized_current(self) -> DataFrame:
         fu, cat, al = self.vocab()
-        return M.harmonized_rows(self.current_rows(), fu, cat, al)
+        return M.harmonized_rows(self.current_rows(), fu, cat, al, self.cells)
 
     def state_yearly(self) -> DataFrame:
         return rollups.state_yearly(self.state_panel())
@@ -151,8 +167,7 @@ def date_from_month_name(spark: SparkSession, folder: str) -> DataFrame:
 def select_value(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct combination of measure and value cells with the value the panel build picks."""
     ctx = Context(spark, folder)
-    fu, cat, al = ctx.vocab()
-    labelled = H.harmonize_typologies(ctx.current_rows(), cat, al)
+    labelled = with_label(ctx.current_rows(), ctx.cells)
     measure = F.coalesce(F.col("measure"), M.inferred_measure())
     cells = ["total_vitima", "total", "total_peso", "feminino", "masculino", "nao_informado"]
     combos = labelled.select(measure.alias("measure"), *cells).distinct()
@@ -371,9 +386,7 @@ def unmatched_lookups(spark: SparkSession, folder: str) -> DataFrame:
 
 def unmapped_indicators(spark: SparkSession, folder: str) -> DataFrame:
     ctx = Context(spark, folder)
-    fu, cat, al = ctx.vocab()
-    labelled = H.harmonize_typologies(ctx.current_rows(), cat, al)
-    return quality.unmapped_indicators(labelled)
+    return quality.unmapped_indicators(with_label(ctx.current_rows(), ctx.cells))
 
 
 # Reconciliation.

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from crimepanel.functions.cleaning import clean_counts, clean_weights, pick_value, reference_month, sex_sum
 from crimepanel.functions.text import strip_ws
+from crimepanel.operators.cell_dictionary import build_cell_dictionary, with_label, with_state_and_date
 from crimepanel.operators.dimensions import broadcast_bounded
-from crimepanel.operators.harmonize import harmonize_typologies, resolve_states
+from crimepanel.operators.harmonize import resolve_states
 from crimepanel.vocabulary import PANEL_KEYS
 
 # Publications (file × published_at) above which the version table is not broadcast.
@@ -31,20 +32,25 @@ MAX_PUBLICATIONS = 1_000_000
 PANEL_COLUMNS = PANEL_KEYS + ["value", "female", "male", "unspecified"]
 
 
-def workbook_versions(vde_raw: DataFrame, federal_units: DataFrame, checkpoint: bool = True) -> DataFrame:
+def workbook_versions(vde_raw: DataFrame, federal_units: DataFrame, cells: DataFrame | None = None,
+                      checkpoint: bool = True) -> DataFrame:
     """One row per workbook publication with its quality counts.
 
     Columns: source_file, file_year, published_at, rows, bad_state_rows,
     bad_date_rows, is_current (latest publication of its file), rejected
-    (current and holding at least one bad row).
+    (current and holding at least one bad row).  ``cells`` is the cell
+    dictionary; without it, cells are read row by row.
     """
     narrow = vde_raw.select("source_file", "file_year", "published_at", "uf", "data_referencia")
-    resolved = resolve_states(narrow, "uf", federal_units)
+    if cells is not None:
+        resolved = with_state_and_date(narrow, cells)
+    else:
+        resolved = resolve_states(narrow, "uf", federal_units).withColumn("date", reference_month("data_referencia"))
     per_version = resolved.groupBy("source_file", "published_at").agg(
         F.min("file_year").alias("file_year"),
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("state").isNull()).alias("bad_state_rows"),
-        F.count_if(reference_month("data_referencia").isNull()).alias("bad_date_rows"),
+        F.count_if(F.col("date").isNull()).alias("bad_date_rows"),
     )
     latest = per_version.groupBy("source_file").agg(F.max("published_at").alias("__latest"))
     versions = per_version.join(latest, "source_file").select(
@@ -93,24 +99,27 @@ def inferred_measure() -> F.Column:
     )
 
 
-def harmonized_rows(rows: DataFrame, federal_units: DataFrame, catalog: DataFrame, aliases: DataFrame) -> DataFrame:
+def harmonized_rows(rows: DataFrame, federal_units: DataFrame, catalog: DataFrame, aliases: DataFrame,
+                    cells: DataFrame | None = None) -> DataFrame:
     """Workbook rows with state, month, indicator, measure and the row's value.
 
     Output columns: file_year, date, state, municipality, typology, category,
     measure, known, evento, value, female, male, unspecified.  State or date is
     null where the cell is unreadable; callers decide whether to reject or skip.
 
-    Cells are cleaned in one projection and combined in the next, so each cell
-    is parsed once and the generated code stays small.
+    State, date and label cells are looked up in the cell dictionary (built
+    here when not given).  Value cells are cleaned in one projection and
+    combined in the next, so each is parsed once and generated code stays small.
     """
-    with_state = resolve_states(rows, "uf", federal_units)
-    labelled = harmonize_typologies(with_state, catalog, aliases)
+    if cells is None:
+        cells = build_cell_dictionary(rows, federal_units, catalog, aliases)
+    labelled = with_label(with_state_and_date(rows, cells), cells)
     cleaned = labelled.select(
         F.col("file_year").cast("int").alias("file_year"),
-        reference_month("data_referencia").alias("date"),
+        "date",
         "state",
         strip_ws(F.col("municipio")).alias("municipality"),
-        "typology",
+        F.coalesce(F.col("typology"), strip_ws(F.col("evento"))).alias("typology"),
         "category",
         F.coalesce(F.col("measure"), inferred_measure()).alias("measure"),
         "known",
@@ -150,10 +159,13 @@ def municipal_panel(
     catalog: DataFrame,
     aliases: DataFrame,
     versions: DataFrame | None = None,
+    cells: DataFrame | None = None,
 ) -> DataFrame:
     """The harmonized place × month × indicator panel of the current, accepted files (lazy)."""
+    cells = cells if cells is not None else build_cell_dictionary(vde_raw, federal_units, catalog, aliases)
+    versions = versions if versions is not None else workbook_versions(vde_raw, federal_units, cells)
     accepted = accepted_workbook_rows(vde_raw, federal_units, versions)
-    panel = collapse_duplicates(harmonized_rows(accepted, federal_units, catalog, aliases))
+    panel = collapse_duplicates(harmonized_rows(accepted, federal_units, catalog, aliases, cells))
     return panel.select(
         "file_year", "date", "state", "municipality", "typology", "category", "measure",
         F.col("value").cast("double").alias("value"),
@@ -171,9 +183,13 @@ def panel_manifest_rows(versions: DataFrame) -> DataFrame:
 
 
 def write_panel(panel: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a panel as Parquet partitioned by file_year (dynamic partition overwrite)."""
+    """Write a panel as Parquet partitioned by file_year (dynamic partition overwrite).
+
+    A rebalance on file_year lets adaptive execution split a large year over
+    several tasks and merge small ones, so each year gets a few large files.
+    """
     (
-        panel.repartition("file_year", "state")
+        panel.hint("rebalance", "file_year")
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("file_year")
@@ -200,8 +216,9 @@ def build_municipal_panel(
     ``<store_dir>/manifest`` the current publications per file year and
     ``<store_dir>/rejected`` the rejected files.
     """
-    versions = workbook_versions(vde_raw, federal_units)
-    panel = municipal_panel(vde_raw, federal_units, catalog, aliases, versions)
+    cells = build_cell_dictionary(vde_raw, federal_units, catalog, aliases)
+    versions = workbook_versions(vde_raw, federal_units, cells)
+    panel = municipal_panel(vde_raw, federal_units, catalog, aliases, versions, cells)
     write_panel(panel, f"{store_dir}/panel")
     panel_manifest_rows(versions).write.mode("overwrite").parquet(f"{store_dir}/manifest")
     rejected_workbook_files(versions).write.mode("overwrite").parquet(f"{store_dir}/rejected")

@@ -25,6 +25,8 @@ def response_objects(sidra_files: DataFrame, landed_files: DataFrame) -> DataFra
     """``(path, level, D1C, D1N, V, D3C)``: every object of every valid response."""
     valid = broadcast_bounded(valid_population_paths(landed_files, sidra_files))
     bodies = sidra_files.join(valid, "path", "left_semi")
+    # Responses are few and large: spread them so each is parsed by its own task.
+    bodies = bodies.repartition(sidra_files.sparkSession.sparkContext.defaultParallelism, "path")
     parsed = bodies.select(
         "path", "level", F.from_json("body", f"ARRAY<STRUCT<{_OBJECT_FIELDS}>>").alias("objs")
     )
