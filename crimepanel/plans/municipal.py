@@ -197,11 +197,33 @@ def write_panel(panel: DataFrame, path: str, mode: str = "overwrite") -> None:
     )
 
 
+def write_manifest(manifest: DataFrame, store_dir: str) -> None:
+    """Write manifest rows partitioned by file_year; only the years present are replaced."""
+    (
+        manifest.coalesce(1).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("file_year")
+        .parquet(f"{store_dir}/manifest")
+    )
+
+
 def read_panel(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored panel back with its published column order."""
+    """Read panel files back with the published column order."""
     return spark.read.parquet(path).select(*PANEL_COLUMNS)
 
 
+def read_stored_panel(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The stored panel as its manifest describes it.
+
+    Only file years with at least one accepted current file are read, so a year
+    whose files all became rejected disappears without deleting its old files.
+    """
+    manifest = spark.read.parquet(f"{store_dir}/manifest")
+    live = manifest.where(~F.col("rejected")).select(F.col("file_year").cast("int").alias("file_year")).distinct()
+    panel = read_panel(spark, f"{store_dir}/panel")
+    return panel.join(F.broadcast(live), "file_year", "left_semi").select(*PANEL_COLUMNS)
+
+
 def build_municipal_panel(
     spark: SparkSession,
     vde_raw: DataFrame,
@@ -220,9 +242,9 @@ def build_municipal_panel(
     versions = workbook_versions(vde_raw, federal_units, cells)
     panel = municipal_panel(vde_raw, federal_units, catalog, aliases, versions, cells)
     write_panel(panel, f"{store_dir}/panel")
-    panel_manifest_rows(versions).write.mode("overwrite").parquet(f"{store_dir}/manifest")
+    write_manifest(panel_manifest_rows(versions), store_dir)
     rejected_workbook_files(versions).write.mode("overwrite").parquet(f"{store_dir}/rejected")
-    return read_panel(spark, f"{store_dir}/panel")
+    return read_stored_panel(spark, store_dir)
 
 
 def panel_manifest(versions: DataFrame, panel: DataFrame) -> DataFrame:

@@ -1,0 +1,53 @@
+"""Refreshing a stored municipal panel after files are republished.
+
+The publisher revises a year by republishing its workbook under the same name.
+The stored manifest records, per file year, which publications the panel was
+built from.  A refresh compares those (file, publication time) pairs with the
+current ones, rebuilds only the file years that differ and overwrites just
+their partitions (dynamic partition overwrite), then replaces the manifest.
+A rerun with nothing changed writes nothing.  If a refresh stops between the
+panel write and the manifest write, the next run sees the same difference and
+rebuilds the same years again, so the result is the same.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from crimepanel.operators.cell_dictionary import build_cell_dictionary
+from crimepanel.plans import municipal as M
+
+_PAIR = ["file_year", "source_file", "published_at"]
+
+
+def changed_file_years(stored_manifest: DataFrame, current_manifest: DataFrame) -> list[int]:
+    """File years whose set of current publications differs between two manifests."""
+    old = stored_manifest.select(F.col("file_year").cast("int").alias("file_year"), "source_file", "published_at")
+    new = current_manifest.select(F.col("file_year").cast("int").alias("file_year"), "source_file", "published_at")
+    differing = old.exceptAll(new).unionByName(new.exceptAll(old)).select("file_year").distinct()
+    return sorted(r["file_year"] for r in differing.collect())
+
+
+def refresh_municipal_panel(
+    spark: SparkSession,
+    vde_raw: DataFrame,
+    federal_units: DataFrame,
+    catalog: DataFrame,
+    aliases: DataFrame,
+    store_dir: str,
+) -> tuple[DataFrame, list[int]]:
+    """Bring the panel stored under ``store_dir`` up to date; return it and the rebuilt file years."""
+    cells = build_cell_dictionary(vde_raw, federal_units, catalog, aliases)
+    versions = M.workbook_versions(vde_raw, federal_units, cells)
+    current = M.panel_manifest_rows(versions)
+    stored = spark.read.parquet(f"{store_dir}/manifest")
+    years = changed_file_years(stored, current)
+    if not years:
+        return M.read_stored_panel(spark, store_dir), []
+    rows = vde_raw.where(F.col("file_year").isin(years))
+    panel = M.municipal_panel(rows, federal_units, catalog, aliases, versions, cells)
+    M.write_panel(panel.where(F.col("file_year").isin(years)), f"{store_dir}/panel")
+    M.write_manifest(current, store_dir)
+    M.rejected_workbook_files(versions).write.mode("overwrite").parquet(f"{store_dir}/rejected")
+    return M.read_stored_panel(spark, store_dir), years

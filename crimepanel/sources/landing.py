@@ -32,7 +32,12 @@ def population_body_verdicts(sidra_files: DataFrame) -> DataFrame:
 
 
 def validate_landed_files(landed_files: DataFrame, sidra_files: DataFrame) -> DataFrame:
-    """``(path, ok, reason)`` for every landed file; the first failing rule gives the reason.
+    """``(path, ok, reason)`` for every landed file; the first failing rule gives the reason."""
+    return landed_file_verdicts(landed_files, sidra_files).select("path", "ok", "reason")
+
+
+def landed_file_verdicts(landed_files: DataFrame, sidra_files: DataFrame) -> DataFrame:
+    """``(path, ok, reason, modified_at)`` for every landed file; works on a stream of listing rows too.
 
     Rules: a ``.part`` path is partial; a file below 64 bytes (population
     responses) or 1,024 bytes (anything else) is too small; an ``.xlsx`` not
@@ -49,7 +54,7 @@ def validate_landed_files(landed_files: DataFrame, sidra_files: DataFrame) -> Da
         .when(F.col("path").endswith(".xlsx") & ~F.hex("head").startswith(ZIP_MAGIC_HEX), F.lit(NOT_ZIP))
         .when(is_pop & ~F.col("body_ok"), F.lit(BAD_JSON))
     )
-    return j.select("path", reason.isNull().alias("ok"), reason.alias("reason"))
+    return j.select("path", reason.isNull().alias("ok"), reason.alias("reason"), "modified_at")
 
 
 def valid_population_paths(landed_files: DataFrame, sidra_files: DataFrame) -> DataFrame:
