@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crimepanel.functions.cleaning import reference_month
-from crimepanel.operators.dimensions import broadcast_bounded
+from crimepanel.operators.dimensions import broadcast_bounded, remember_rows
 from crimepanel.operators.harmonize import harmonize_typologies, resolve_states
 
 STATE_CELL, LABEL_CELL, DATE_CELL = "uf", "evento", "data_referencia"
@@ -51,30 +51,41 @@ def build_cell_dictionary(vde_raw: DataFrame, federal_units: DataFrame, catalog:
         F.when(F.col("kind") == LABEL_CELL, F.col("measure")).alias("measure"),
         F.when(F.col("kind") == LABEL_CELL, F.col("known")).alias("known"),
     )
-    return out.checkpoint() if checkpoint else out
+    if not checkpoint:
+        return out
+    stored = out.checkpoint()
+    # One small aggregate sizes all three lookups taken from the stored dictionary.
+    sizes = {r["kind"]: r["n"] for r in stored.groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()}
+    for kind, lookup in ((STATE_CELL, _state_cells), (DATE_CELL, _date_cells), (LABEL_CELL, _label_cells)):
+        remember_rows(lookup(stored), sizes.get(kind, 0))
+    return stored
 
 
-def state_map(cells: DataFrame) -> DataFrame:
-    return broadcast_bounded(
-        cells.where(F.col("kind") == STATE_CELL).select(F.col("raw").alias("__uf_raw"), "state"), MAX_CELLS
+def _state_cells(cells: DataFrame) -> DataFrame:
+    return cells.where(F.col("kind") == STATE_CELL).select(F.col("raw").alias("__uf_raw"), "state")
+
+
+def _date_cells(cells: DataFrame) -> DataFrame:
+    return cells.where(F.col("kind") == DATE_CELL).select(F.col("raw").alias("__date_raw"), F.col("month").alias("date"))
+
+
+def _label_cells(cells: DataFrame) -> DataFrame:
+    return cells.where(F.col("kind") == LABEL_CELL).select(
+        F.col("file_year").alias("__label_year"), F.col("raw").alias("__label_raw"),
+        "typology", "category", "measure", "known",
     )
 
 
+def state_map(cells: DataFrame) -> DataFrame:
+    return broadcast_bounded(_state_cells(cells), MAX_CELLS)
+
+
 def date_map(cells: DataFrame) -> DataFrame:
-    return broadcast_bounded(
-        cells.where(F.col("kind") == DATE_CELL).select(F.col("raw").alias("__date_raw"), F.col("month").alias("date")),
-        MAX_CELLS,
-    )
+    return broadcast_bounded(_date_cells(cells), MAX_CELLS)
 
 
 def label_map(cells: DataFrame) -> DataFrame:
-    return broadcast_bounded(
-        cells.where(F.col("kind") == LABEL_CELL).select(
-            F.col("file_year").alias("__label_year"), F.col("raw").alias("__label_raw"),
-            "typology", "category", "measure", "known",
-        ),
-        MAX_CELLS,
-    )
+    return broadcast_bounded(_label_cells(cells), MAX_CELLS)
 
 
 def with_state_and_date(rows: DataFrame, cells: DataFrame) -> DataFrame:

@@ -16,14 +16,41 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_ROWS = 2_000_000
 DEFAULT_MAX_BYTES = 256 * 1024 * 1024
 
+# Row counts already measured, keyed by the canonical plan and the files it
+# reads.  Several joins of one job (and later jobs of the same session) probe
+# the same lookup; its size is measured once.  New or rewritten files change
+# the key, so a stale count is never reused.
+_KNOWN_ROWS: dict[tuple, int] = {}
+_MAX_REMEMBERED = 10_000
+
+
+def _plan_key(df: DataFrame) -> tuple:
+    return df.semanticHash(), tuple(sorted(df.inputFiles()))
+
+
+def remember_rows(df: DataFrame, rows: int) -> None:
+    """Record the measured row count (or an upper bound) of ``df`` for later size checks."""
+    if len(_KNOWN_ROWS) >= _MAX_REMEMBERED:
+        _KNOWN_ROWS.clear()
+    _KNOWN_ROWS[_plan_key(df)] = rows
+
+
+def bounded_rows(df: DataFrame, max_rows: int) -> int:
+    """Rows of ``df``, counted up to ``max_rows + 1`` unless already known."""
+    key = _plan_key(df)
+    if key not in _KNOWN_ROWS:
+        remember_rows(df, df.limit(max_rows + 1).count())
+        key = _plan_key(df)
+    return _KNOWN_ROWS[key]
+
 
 def broadcast_bounded(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap on a large table.
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap on a large
+    table, and runs once per distinct plan and input files.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if bounded_rows(df, max_rows) <= max_rows else df
 
 
 def broadcast_bounded_bytes(

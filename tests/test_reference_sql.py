@@ -3,6 +3,7 @@
 import pytest
 
 from crimepanel import jobs
+from crimepanel.functions import cells_sql as C
 from crimepanel.plans import municipal_sql as S
 from tests.compare import assert_same_rows
 
@@ -25,6 +26,27 @@ CASES = [
 ]
 
 
+CELL_CASES = [
+    ("normalize_key", C.NORMALIZE_KEY_SQL),
+    ("clean_counts", C.CLEAN_COUNTS_SQL),
+    ("clean_weights", C.CLEAN_WEIGHTS_SQL),
+    ("reference_month", C.REFERENCE_MONTH_SQL),
+    ("resolve_states", C.RESOLVE_STATES_SQL),
+    ("harmonize_typologies", C.HARMONIZE_TYPOLOGIES_SQL),
+    ("harmonize_classic", C.HARMONIZE_CLASSIC_SQL),
+    ("date_from_month_name", C.DATE_FROM_MONTH_NAME_SQL),
+    ("list_typologies", C.LIST_TYPOLOGIES_SQL),
+    ("inventory_landed_files", C.INVENTORY_LANDED_FILES_SQL),
+]
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,sql", CELL_CASES, ids=[c[0] for c in CELL_CASES])
+def test_cell_job_matches_sql(spark, data_dir, folder_name, name, sql):
+    folder = f"{data_dir}/{folder_name}"
+    assert_same_rows(getattr(jobs, name)(spark, folder), folder, sql)
+
+
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 def test_municipal_panel_matches_sql(spark, data_dir, folder_name):
     folder = f"{data_dir}/{folder_name}"
