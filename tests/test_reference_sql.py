@@ -5,7 +5,10 @@ import pytest
 from crimepanel import jobs
 from crimepanel.functions import cells_sql as C
 from crimepanel.plans import municipal_sql as S
-from tests.compare import assert_same_rows
+from crimepanel.plans import state_sql as ST
+from crimepanel.plans.state import StatePanelError
+from crimepanel.sources import population_sql as PS
+from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = [
     ("current_workbook_rows", S.CURRENT_WORKBOOK_ROWS_SQL),
@@ -37,6 +40,17 @@ CELL_CASES = [
     ("date_from_month_name", C.DATE_FROM_MONTH_NAME_SQL),
     ("list_typologies", C.LIST_TYPOLOGIES_SQL),
     ("inventory_landed_files", C.INVENTORY_LANDED_FILES_SQL),
+    ("validate_landed_files", PS.VALIDATE_LANDED_FILES_SQL),
+    ("load_population", PS.LOAD_POPULATION_SQL),
+    ("population_for_years", PS.POPULATION_FOR_YEARS_SQL),
+    ("attach_state_geometry", ST.ATTACH_STATE_GEOMETRY_SQL),
+    ("query_state_yearly_rated", ST.QUERY_STATE_YEARLY_RATED_SQL),
+    ("query_state_monthly", ST.QUERY_STATE_MONTHLY_SQL),
+]
+
+STATE_CASES = [
+    ("build_state_panel", ST.STATE_PANEL_SQL),
+    ("add_state_rate", ST.ADD_STATE_RATE_SQL),
 ]
 
 
@@ -60,3 +74,15 @@ def test_job_matches_sql(spark, sf001, name, sql):
 
 def test_export_reads_back_identically(spark, sf001):
     assert_same_rows(jobs.export_panel_csv(spark, sf001), sf001, S.MUNICIPAL_PANEL_SQL)
+
+
+@pytest.mark.parametrize("name,sql", STATE_CASES, ids=[c[0] for c in STATE_CASES])
+def test_state_job_matches_sql(spark, sf001, name, sql):
+    assert_same_rows(getattr(jobs, name)(spark, sf001), sf001, sql)
+
+
+def test_state_panel_fails_exactly_when_rows_cannot_be_mapped(spark, odd):
+    _, problems = duckdb_rows(odd, ST.STATE_PANEL_PROBLEMS_SQL)
+    assert problems, "the odd tables hold unmappable state rows"
+    with pytest.raises(StatePanelError):
+        jobs.build_state_panel(spark, odd)
