@@ -14,8 +14,8 @@ _MONTHS = ["janeiro", "fevereiro", "marco", "abril", "maio", "junho",
            "julho", "agosto", "setembro", "outubro", "novembro", "dezembro"]
 _MONTH_VALUES = ", ".join(f"('{m}', {i})" for i, m in enumerate(_MONTHS, start=1))
 
-_STATE_PANEL = f""",
-{STATE_KEYS_CTE.strip()},
+# The state series after the state keys: vocabulary, panel, population, boundaries, yearly sums.
+STATE_SERIES_CTES = f"""
 months(name, n) AS (VALUES {_MONTH_VALUES}),
 state_aliases AS (
   SELECT {fold('alias')} AS k, arg_min(typology, alias_id) AS typology
@@ -47,7 +47,7 @@ state_yearly AS (
   SELECT CAST(year(date) AS INTEGER) AS year, state, typology, category, measure, CAST(sum(value) AS DOUBLE) AS value
   FROM state_panel GROUP BY ALL)"""
 
-STATE_CTE = POPULATION_CTE + STAND_IN_CTE + _STATE_PANEL
+STATE_CTE = POPULATION_CTE + STAND_IN_CTE + ",\n" + STATE_KEYS_CTE.strip() + "," + STATE_SERIES_CTES
 
 STATE_PANEL_SQL = STATE_CTE + """
 SELECT date, state, typology, category, measure, value FROM state_panel"""

@@ -80,8 +80,8 @@ def split_place_label(sidra_files: DataFrame, landed_files: DataFrame, federal_u
 
 
 def municipal_places(population: DataFrame, federal_units: DataFrame) -> DataFrame:
-    """Municipality rows of the population with bare name, name key and state from the code."""
-    rows = population.where(F.col("level") == "municipality")
+    """Municipality rows with a seven-digit code, with bare name, name key and state from the code."""
+    rows = population.where((F.col("level") == "municipality") & F.col("code").rlike("^[0-9]{7}$"))
     named = rows.withColumn("name", split_place_name("label"))
     placed = place_of_code(named, "code", federal_units).where(F.col("state").isNotNull())
     return placed.withColumn("name_key", normalize_key("name")).withColumn("code_num", F.col("code").try_cast("bigint"))

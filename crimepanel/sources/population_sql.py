@@ -43,7 +43,9 @@ population AS (
   FROM fields
   WHERE d1c IS NOT NULL AND d1n IS NOT NULL AND d3c IS NOT NULL AND regexp_full_match(v, '[0-9]+'))"""
 
-POPULATION_CTE = "WITH " + _VALID_RESPONSES.strip()
+# The CTEs without their WITH, for queries that add them to others.
+POPULATION_CTES = _VALID_RESPONSES.strip()
+POPULATION_CTE = "WITH " + POPULATION_CTES
 
 LOAD_POPULATION_SQL = POPULATION_CTE + """
 SELECT * FROM population"""

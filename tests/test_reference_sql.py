@@ -4,6 +4,8 @@ import pytest
 
 from crimepanel import jobs
 from crimepanel.functions import cells_sql as C
+from crimepanel.operators import audit_sql as A
+from crimepanel.operators import enrich_sql as EN
 from crimepanel.plans import municipal_sql as S
 from crimepanel.plans import state_sql as ST
 from crimepanel.plans.state import StatePanelError
@@ -46,11 +48,22 @@ CELL_CASES = [
     ("attach_state_geometry", ST.ATTACH_STATE_GEOMETRY_SQL),
     ("query_state_yearly_rated", ST.QUERY_STATE_YEARLY_RATED_SQL),
     ("query_state_monthly", ST.QUERY_STATE_MONTHLY_SQL),
+    ("split_place_label", EN.SPLIT_PLACE_LABEL_SQL),
+    ("build_municipality_registry", EN.BUILD_MUNICIPALITY_REGISTRY_SQL),
+    ("add_municipal_rate", EN.ADD_MUNICIPAL_RATE_SQL),
+    ("add_municipality_code", EN.ADD_MUNICIPALITY_CODE_SQL),
+    ("rank_by_rate", EN.RANK_BY_RATE_SQL),
+    ("rollup_to_state", EN.ROLLUP_TO_STATE_SQL),
+    ("audit_municipal_panel", A.AUDIT_MUNICIPAL_PANEL_SQL),
+    ("audit_summary", A.AUDIT_SUMMARY_SQL),
+    ("top_discrepancies", A.TOP_DISCREPANCIES_SQL),
+    ("one_sided_groups", A.ONE_SIDED_GROUPS_SQL),
 ]
 
 STATE_CASES = [
     ("build_state_panel", ST.STATE_PANEL_SQL),
     ("add_state_rate", ST.ADD_STATE_RATE_SQL),
+    ("audit_state_panel", A.AUDIT_STATE_PANEL_SQL),
 ]
 
 
