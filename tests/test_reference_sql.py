@@ -54,6 +54,12 @@ CELL_CASES = [
     ("add_municipality_code", EN.ADD_MUNICIPALITY_CODE_SQL),
     ("rank_by_rate", EN.RANK_BY_RATE_SQL),
     ("rollup_to_state", EN.ROLLUP_TO_STATE_SQL),
+    ("load_boundaries", EN.LOAD_BOUNDARIES_SQL),
+    ("municipal_population_by_year", EN.MUNICIPAL_POPULATION_BY_YEAR_SQL),
+    ("attach_municipal_geometry", EN.ATTACH_MUNICIPAL_GEOMETRY_SQL),
+    ("unmatched_lookups", EN.UNMATCHED_LOOKUPS_SQL),
+    ("query_municipal_yearly_rated", EN.QUERY_MUNICIPAL_YEARLY_RATED_SQL),
+    ("filter_panel_by_municipality_codes", EN.FILTER_PANEL_BY_MUNICIPALITY_CODES_SQL),
     ("audit_municipal_panel", A.AUDIT_MUNICIPAL_PANEL_SQL),
     ("audit_summary", A.AUDIT_SUMMARY_SQL),
     ("top_discrepancies", A.TOP_DISCREPANCIES_SQL),
