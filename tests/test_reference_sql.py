@@ -28,6 +28,8 @@ CASES = [
     ("filter_panel_by_typologies", S.FILTER_PANEL_BY_TYPOLOGIES_SQL),
     ("filter_panel_by_municipality_names", S.FILTER_PANEL_BY_MUNICIPALITY_NAMES_SQL),
     ("query_municipal_monthly", S.QUERY_MUNICIPAL_MONTHLY_SQL),
+    ("select_value", S.SELECT_VALUE_SQL),
+    ("panel_manifest", S.PANEL_MANIFEST_SQL),
 ]
 
 
