@@ -27,18 +27,26 @@ def _same(a: str, b: str, cols: list[str]) -> str:
 _M_KEYS = ["file_year", "state", "municipality", "date", "typology"]
 _S_KEYS = ["state", "date", "typology"]
 
-AUDIT_CTE = ENRICH_CTE + f""",
+def municipal_reconciliation(panel: str) -> str:
+    """CTEs ``m_raw``, ``m_panel``, ``m_keys`` and ``audit_municipal`` against the panel CTE named ``panel``.
+
+    Needs the CTEs of the municipal panel SQL (``row_values`` for the raw side).
+    """
+    return f"""
 m_raw AS (
   SELECT CAST(file_year AS INTEGER) AS file_year, state, {trim_ws('municipio')} AS municipality, ref_date AS date,
          typ AS typology, sum(coalesce(v, 0)) AS rv
   FROM row_values WHERE state IS NOT NULL AND ref_date IS NOT NULL GROUP BY ALL),
 m_panel AS (
-  SELECT file_year, state, municipality, date, typology, sum(coalesce(value, 0)) AS pv FROM panel GROUP BY ALL),
+  SELECT file_year, state, municipality, date, typology, sum(coalesce(value, 0)) AS pv FROM {panel} GROUP BY ALL),
 m_keys AS (SELECT {', '.join(_M_KEYS)} FROM m_raw UNION SELECT {', '.join(_M_KEYS)} FROM m_panel),
 audit_municipal AS (
   SELECT k.*, CAST(coalesce(r.rv, 0) AS DOUBLE) AS raw_value, CAST(coalesce(p.pv, 0) AS DOUBLE) AS panel_value,
          CAST({_diff('r.rv', 'p.pv')} AS DOUBLE) AS diff, {_status('r.rv', 'p.pv')} AS status
-  FROM m_keys k LEFT JOIN m_raw r ON {_same('r', 'k', _M_KEYS)} LEFT JOIN m_panel p ON {_same('p', 'k', _M_KEYS)}),
+  FROM m_keys k LEFT JOIN m_raw r ON {_same('r', 'k', _M_KEYS)} LEFT JOIN m_panel p ON {_same('p', 'k', _M_KEYS)})"""
+
+
+AUDIT_CTE = ENRICH_CTE + ",\n" + municipal_reconciliation("panel").strip() + f""",
 s_raw AS (
   SELECT s.state, try_cast(make_date(CAST({counts('c.ano')} AS BIGINT), m.n, 1) AS DATE) AS date,
          coalesce(a.typology, n.typology, 'UNKNOWN: ' || {trim_ws('c.tipo_crime')}) AS typology,
