@@ -206,6 +206,12 @@ def municipal_population_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return P.municipal_population_by_year(spark, ctx.population(), ctx.t.federal_units, REPORT_FIRST_YEAR, REPORT_LAST_YEAR)
 
 
+def state_population_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Every federal unit's population for each year from 2014 to 2024, with the stand-in year used."""
+    ctx = Context(spark, folder)
+    return P.state_population_by_year(spark, ctx.population(), ctx.t.federal_units, REPORT_FIRST_YEAR, REPORT_LAST_YEAR)
+
+
 def load_boundaries(spark: SparkSession, folder: str) -> DataFrame:
     return Context(spark, folder).boundaries()
 
@@ -268,6 +274,11 @@ def rollup_yearly(spark: SparkSession, folder: str) -> DataFrame:
     return Context(spark, folder).yearly()
 
 
+def rollup_yearly_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """State totals per calendar year kept apart by publishing file year, late rows marked."""
+    return rollups.rollup_yearly_by_file(Context(spark, folder).panel())
+
+
 def monthly_series(spark: SparkSession, folder: str) -> DataFrame:
     return rollups.monthly_series(Context(spark, folder).panel())
 

@@ -119,3 +119,10 @@ chosen AS (
    AND p.year = (SELECT max(year) FROM population WHERE level = 'municipality')
   ORDER BY p.population DESC, r.code LIMIT 3)
 SELECT p.* FROM panel p JOIN chosen c ON c.name_key = {fold('p.municipality')} AND c.state = p.state"""
+
+STATE_POPULATION_BY_YEAR_SQL = ENRICH_CTE + """
+SELECT u.abbreviation AS state, CAST(g.year AS INTEGER) AS year, CAST(s.population_year AS INTEGER) AS population_year,
+       CAST(sp.population AS BIGINT) AS population
+FROM (SELECT DISTINCT abbreviation FROM federal_units) u CROSS JOIN range(2014, 2025) g(year)
+LEFT JOIN state_stand_in s ON s.year = g.year
+LEFT JOIN state_population sp ON sp.year = s.population_year AND sp.state = u.abbreviation"""

@@ -63,3 +63,21 @@ def totals_by_measure(panel: DataFrame) -> DataFrame:
 def rollup_to_state_values(yearly: DataFrame) -> DataFrame:
     """Yearly municipal values summed to the state, state-total and null places included."""
     return yearly.groupBy("year", "state", "typology", "measure").agg(F.sum("value").cast("double").alias("value"))
+
+
+def rollup_yearly_by_file(panel: DataFrame) -> DataFrame:
+    """State totals per calendar year kept apart by the file year that published them.
+
+    A file may carry rows dated in earlier years (late registrations); ``late``
+    marks totals whose calendar year differs from their file year, so a user can
+    see how much of a year arrived in later files before trusting a yearly sum.
+    """
+    keyed = panel.withColumn("year", F.year("date").cast("int"))
+    out = keyed.groupBy("file_year", "year", "state", "typology", "measure").agg(
+        F.sum("value").cast("double").alias("value"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+    return out.select(
+        "file_year", "year", "state", "typology", "measure", "value", "rows",
+        (F.col("year") != F.col("file_year")).alias("late"),
+    )

@@ -159,3 +159,8 @@ LEFT JOIN (SELECT file_year, count(*) AS rejected_files FROM (
              FROM current_rows r JOIN current_versions v USING (source_file, published_at)
              WHERE v.bad_state > 0 OR v.bad_date > 0) GROUP BY 1) j USING (file_year)
 LEFT JOIN (SELECT file_year, count(*) AS panel_rows FROM panel GROUP BY 1) p USING (file_year)"""
+
+ROLLUP_YEARLY_BY_FILE_SQL = MUNICIPAL_PANEL_CTE + """
+SELECT file_year, CAST(year(date) AS INTEGER) AS year, state, typology, measure,
+       CAST(sum(value) AS DOUBLE) AS value, CAST(count(*) AS BIGINT) AS rows, year(date) <> file_year AS late
+FROM panel GROUP BY ALL"""

@@ -181,3 +181,25 @@ def municipal_population_by_year(
         "name_key", "state", F.col("year").cast("int").alias("year"), F.col("population_year").cast("int").alias("population_year"),
         F.col("code").cast("bigint").alias("code"), F.col("population").cast("bigint").alias("population"),
     )
+
+
+def state_population_by_year(
+    spark: SparkSession, population: DataFrame, federal_units: DataFrame, first_year: int, last_year: int
+) -> DataFrame:
+    """``(state, year, population_year, population)`` for every federal unit and year in range.
+
+    The state counterpart of :func:`municipal_population_by_year`: the stand-in
+    year is chosen as for rates, and population is null when no state row of
+    that year names the unit.
+    """
+    years = population_for_years(spark, population, first_year, last_year).where(F.col("level") == "state")
+    grid = federal_units.select(F.col("abbreviation").alias("state")).distinct().withColumn(
+        "year", F.explode(F.sequence(F.lit(first_year), F.lit(last_year)))
+    )
+    grid = grid.join(F.broadcast(years.select("year", "population_year")), "year", "left")
+    pops = broadcast_bounded(state_population(population, federal_units)).withColumnRenamed("year", "population_year")
+    j = grid.join(pops, ["population_year", "state"], "left")
+    return j.select(
+        "state", F.col("year").cast("int").alias("year"), F.col("population_year").cast("int").alias("population_year"),
+        F.col("population").cast("bigint").alias("population"),
+    )
