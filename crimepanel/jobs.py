@@ -453,6 +453,18 @@ def query_municipal_yearly_rated(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def query_municipal_by_code(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly figures with rates of the three most populous registry places, asked by seven-digit code."""
+    ctx = Context(spark, folder)
+    fu, cat, al = ctx.vocab()
+    registry = ctx.registry()
+    codes = largest_registry_codes(ctx.population(), registry)
+    return query_municipal(
+        ctx.panel(), fu, cat, al, municipality=codes, granularity="year",
+        relative=True, population=ctx.population(), registry=registry,
+    )
+
+
 def query_state_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly vehicle robberies of Pernambuco and São Paulo from the closed state series."""
     ctx = Context(spark, folder)

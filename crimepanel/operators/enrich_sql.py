@@ -126,3 +126,13 @@ SELECT u.abbreviation AS state, CAST(g.year AS INTEGER) AS year, CAST(s.populati
 FROM (SELECT DISTINCT abbreviation FROM federal_units) u CROSS JOIN range(2014, 2025) g(year)
 LEFT JOIN state_stand_in s ON s.year = g.year
 LEFT JOIN state_population sp ON sp.year = s.population_year AND sp.state = u.abbreviation"""
+
+QUERY_MUNICIPAL_BY_CODE_SQL = ENRICH_CTE + f""",
+chosen AS (
+  SELECT r.name_key, r.state FROM registry r
+  JOIN population p ON p.level = 'municipality' AND try_cast(p.code AS BIGINT) = r.code
+   AND p.year = (SELECT max(year) FROM population WHERE level = 'municipality')
+  ORDER BY p.population DESC, r.code LIMIT 3)
+SELECT m.year, m.state, m.municipality, m.typology, m.category, m.measure, m.value, m.female, m.male, m.unspecified,
+       m.rate_100k
+FROM municipal_rates m JOIN chosen c ON c.name_key = {fold('m.municipality')} AND c.state = m.state"""

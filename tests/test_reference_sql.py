@@ -58,6 +58,7 @@ CELL_CASES = [
     ("rollup_to_state", EN.ROLLUP_TO_STATE_SQL),
     ("load_boundaries", EN.LOAD_BOUNDARIES_SQL),
     ("state_population_by_year", EN.STATE_POPULATION_BY_YEAR_SQL),
+    ("query_municipal_by_code", EN.QUERY_MUNICIPAL_BY_CODE_SQL),
     ("rollup_yearly_by_file", S.ROLLUP_YEARLY_BY_FILE_SQL),
     ("municipal_population_by_year", EN.MUNICIPAL_POPULATION_BY_YEAR_SQL),
     ("attach_municipal_geometry", EN.ATTACH_MUNICIPAL_GEOMETRY_SQL),
