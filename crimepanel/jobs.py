@@ -268,6 +268,12 @@ def build_state_panel(spark: SparkSession, folder: str) -> DataFrame:
     return S.build_state_panel(spark, t.classic_raw, t.federal_units, t.indicator_catalog, t.indicator_aliases, store)
 
 
+def state_panel_problems(spark: SparkSession, folder: str) -> DataFrame:
+    """State workbook rows a strict state panel build rejects, with the part that fails."""
+    t = Landed(spark, folder)
+    return S.rejected_state_rows(t.classic_raw, t.federal_units, t.indicator_catalog, t.indicator_aliases)
+
+
 # Rollups and enrichment.
 
 def rollup_yearly(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,6 +39,23 @@ def state_panel_problems(panel: DataFrame) -> DataFrame:
     return panel.where(F.col("state").isNull() | F.col("typology").isNull() | F.col("date").isNull())
 
 
+def rejected_state_rows(classic_raw: DataFrame, federal_units: DataFrame, catalog: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Workbook rows a strict build rejects, as stored, with which part cannot be read.
+
+    Explains a failed state panel build without a pass per fault: one narrow
+    scan resolves every part and keeps only the failing rows.
+    """
+    rows = harmonize_classic(resolve_states(classic_raw, "uf", federal_units), catalog, aliases)
+    dated = rows.withColumn("date", month_from_name("ano", "mes"))
+    bad = dated.where(F.col("state").isNull() | F.col("typology").isNull() | F.col("date").isNull())
+    return bad.select(
+        *classic_raw.columns,
+        F.col("state").isNull().alias("unmapped_state"),
+        F.col("typology").isNull().alias("unmapped_indicator"),
+        F.col("date").isNull().alias("unreadable_date"),
+    )
+
+
 def build_state_panel(
     spark: SparkSession,
     classic_raw: DataFrame,

@@ -78,3 +78,16 @@ LEFT JOIN state_stand_in s ON s.year = y.year
 LEFT JOIN state_population sp ON sp.year = s.population_year AND sp.state = y.state
 LEFT JOIN state_mesh g ON g.state = y.state
 WHERE y.year BETWEEN 2015 AND 2022"""
+
+STATE_PANEL_REJECTED_ROWS_SQL = STATE_CTE + f"""
+SELECT c.source_file, c.uf, c.tipo_crime, c.ano, c.mes, c.ocorrencias,
+       s.state IS NULL AS unmapped_state,
+       coalesce(a.typology, n.typology) IS NULL AS unmapped_indicator,
+       try_cast(make_date(CAST({counts('c.ano')} AS BIGINT), m.n, 1) AS DATE) IS NULL AS unreadable_date
+FROM classic_raw c
+LEFT JOIN state_keys s ON s.state_key = {fold('c.uf')}
+LEFT JOIN months m ON m.name = {fold('c.mes')}
+LEFT JOIN state_aliases a ON a.k = {fold('c.tipo_crime')}
+LEFT JOIN state_names n ON n.k = {fold('c.tipo_crime')}
+WHERE s.state IS NULL OR coalesce(a.typology, n.typology) IS NULL
+   OR try_cast(make_date(CAST({counts('c.ano')} AS BIGINT), m.n, 1) AS DATE) IS NULL"""

@@ -50,6 +50,7 @@ CELL_CASES = [
     ("attach_state_geometry", ST.ATTACH_STATE_GEOMETRY_SQL),
     ("query_state_yearly_rated", ST.QUERY_STATE_YEARLY_RATED_SQL),
     ("query_state_monthly", ST.QUERY_STATE_MONTHLY_SQL),
+    ("state_panel_problems", ST.STATE_PANEL_REJECTED_ROWS_SQL),
     ("split_place_label", EN.SPLIT_PLACE_LABEL_SQL),
     ("build_municipality_registry", EN.BUILD_MUNICIPALITY_REGISTRY_SQL),
     ("add_municipal_rate", EN.ADD_MUNICIPAL_RATE_SQL),
