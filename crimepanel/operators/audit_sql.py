@@ -46,6 +46,21 @@ audit_municipal AS (
   FROM m_keys k LEFT JOIN m_raw r ON {_same('r', 'k', _M_KEYS)} LEFT JOIN m_panel p ON {_same('p', 'k', _M_KEYS)})"""
 
 
+def state_reconciliation(panel: str, name: str = "audit_state") -> str:
+    """CTEs ``<name>_panel``, ``<name>_keys`` and ``<name>`` against the state panel CTE named ``panel``.
+
+    Needs ``s_raw`` (the raw side, defined with the audit CTEs).
+    """
+    return f"""
+{name}_panel AS (SELECT state, date, typology, sum(coalesce(value, 0)) AS pv FROM {panel} GROUP BY ALL),
+{name}_keys AS (SELECT {', '.join(_S_KEYS)} FROM s_raw UNION SELECT {', '.join(_S_KEYS)} FROM {name}_panel),
+{name} AS (
+  SELECT k.*, CAST(coalesce(r.rv, 0) AS DOUBLE) AS raw_value, CAST(coalesce(p.pv, 0) AS DOUBLE) AS panel_value,
+         CAST({_diff('r.rv', 'p.pv')} AS DOUBLE) AS diff, {_status('r.rv', 'p.pv')} AS status
+  FROM {name}_keys k LEFT JOIN s_raw r ON {_same('r', 'k', _S_KEYS)}
+  LEFT JOIN {name}_panel p ON {_same('p', 'k', _S_KEYS)})"""
+
+
 AUDIT_CTE = ENRICH_CTE + ",\n" + municipal_reconciliation("panel").strip() + f""",
 s_raw AS (
   SELECT s.state, try_cast(make_date(CAST({counts('c.ano')} AS BIGINT), m.n, 1) AS DATE) AS date,
@@ -57,12 +72,7 @@ s_raw AS (
   LEFT JOIN state_aliases a ON a.k = {fold('c.tipo_crime')}
   LEFT JOIN state_names n ON n.k = {fold('c.tipo_crime')}
   GROUP BY ALL HAVING s.state IS NOT NULL AND date IS NOT NULL),
-s_panel AS (SELECT state, date, typology, sum(coalesce(value, 0)) AS pv FROM state_panel GROUP BY ALL),
-s_keys AS (SELECT {', '.join(_S_KEYS)} FROM s_raw UNION SELECT {', '.join(_S_KEYS)} FROM s_panel),
-audit_state AS (
-  SELECT k.*, CAST(coalesce(r.rv, 0) AS DOUBLE) AS raw_value, CAST(coalesce(p.pv, 0) AS DOUBLE) AS panel_value,
-         CAST({_diff('r.rv', 'p.pv')} AS DOUBLE) AS diff, {_status('r.rv', 'p.pv')} AS status
-  FROM s_keys k LEFT JOIN s_raw r ON {_same('r', 'k', _S_KEYS)} LEFT JOIN s_panel p ON {_same('p', 'k', _S_KEYS)}),
+{state_reconciliation("state_panel").strip()},
 reports AS (
   SELECT 'municipal' AS source, file_year AS year, state, municipality, date, typology,
          raw_value, panel_value, diff, status FROM audit_municipal
