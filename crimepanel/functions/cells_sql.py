@@ -87,10 +87,10 @@ FROM canon"""
 # Portuguese month names in calendar order, as the state workbook spells them folded.
 _MONTHS = ["janeiro", "fevereiro", "marco", "abril", "maio", "junho",
            "julho", "agosto", "setembro", "outubro", "novembro", "dezembro"]
-_MONTH_VALUES = ", ".join(f"('{m}', {i})" for i, m in enumerate(_MONTHS, start=1))
+MONTH_VALUES = ", ".join(f"('{m}', {i})" for i, m in enumerate(_MONTHS, start=1))
 
 DATE_FROM_MONTH_NAME_SQL = f"""
-WITH months(name, n) AS (VALUES {_MONTH_VALUES}),
+WITH months(name, n) AS (VALUES {MONTH_VALUES}),
 pairs AS (SELECT DISTINCT ano, mes FROM classic_raw)
 SELECT p.ano, p.mes, try_cast(make_date(CAST({counts('p.ano')} AS BIGINT), m.n, 1) AS DATE) AS month
 FROM pairs p LEFT JOIN months m ON m.name = {fold('p.mes')}"""

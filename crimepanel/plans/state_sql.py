@@ -5,18 +5,13 @@ named after them), written independently of the Spark plan, and serves as its
 test oracle.
 """
 
-from crimepanel.functions.cells_sql import STATE_KEYS_CTE
+from crimepanel.functions.cells_sql import MONTH_VALUES, STATE_KEYS_CTE
 from crimepanel.functions.sql_expressions import counts, fold
 from crimepanel.sources.population_sql import POPULATION_CTE, STAND_IN_CTE
 
-# Portuguese month names in calendar order, folded.
-_MONTHS = ["janeiro", "fevereiro", "marco", "abril", "maio", "junho",
-           "julho", "agosto", "setembro", "outubro", "novembro", "dezembro"]
-_MONTH_VALUES = ", ".join(f"('{m}', {i})" for i, m in enumerate(_MONTHS, start=1))
-
 # The state series after the state keys: vocabulary, panel, population, boundaries, yearly sums.
 STATE_SERIES_CTES = f"""
-months(name, n) AS (VALUES {_MONTH_VALUES}),
+months(name, n) AS (VALUES {MONTH_VALUES}),
 state_aliases AS (
   SELECT {fold('alias')} AS k, arg_min(typology, alias_id) AS typology
   FROM indicator_aliases WHERE series = 'state' AND file_year IS NULL GROUP BY ALL),
