@@ -22,6 +22,8 @@ DEFAULT_MAX_BYTES = 256 * 1024 * 1024
 # the key, so a stale count is never reused.
 _KNOWN_ROWS: dict[tuple, int] = {}
 _MAX_REMEMBERED = 10_000
+# Rows and total text length of wide lookups, keyed like ``_KNOWN_ROWS`` plus the text column.
+_KNOWN_SIZES: dict[tuple, tuple[int, int]] = {}
 
 
 def _plan_key(df: DataFrame) -> tuple:
@@ -56,7 +58,15 @@ def broadcast_bounded(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFr
 def broadcast_bounded_bytes(
     df: DataFrame, text_col: str, max_rows: int = DEFAULT_MAX_ROWS, max_bytes: int = DEFAULT_MAX_BYTES
 ) -> DataFrame:
-    """Like :func:`broadcast_bounded`, also bounding the total length of a wide text column."""
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.length(text_col)).alias("b")).first()
-    n, b = stats["n"], stats["b"] or 0
+    """Like :func:`broadcast_bounded`, also bounding the total length of a wide text column.
+
+    Rows and text length are measured together, once per plan and input files.
+    """
+    key = _plan_key(df) + (text_col,)
+    if key not in _KNOWN_SIZES:
+        stats = df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.length(text_col)).alias("b")).first()
+        if len(_KNOWN_SIZES) >= _MAX_REMEMBERED:
+            _KNOWN_SIZES.clear()
+        _KNOWN_SIZES[key] = (stats["n"], stats["b"] or 0)
+    n, b = _KNOWN_SIZES[key]
     return F.broadcast(df) if n <= max_rows and b <= max_bytes else df
