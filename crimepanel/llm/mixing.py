@@ -68,7 +68,7 @@ def mix(
 
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
     targets = targets.withColumn("blocks", F.ceil(F.col("source_size") / block)).withColumn(
-        "slots", F.coalesce(F.round(F.col("target") * F.col("blocks") / F.col("source_size")), F.lit(0)).cast("long")
+        "slots", F.coalesce(F.round(F.try_divide(F.col("target") * F.col("blocks"), "source_size")), F.lit(0)).cast("long")
     )
     before = Window.partitionBy("source").orderBy("strand").rowsBetween(Window.unboundedPreceding, -1)
     strands = (
@@ -100,7 +100,8 @@ def mix(
     )
     slot = F.col("slot")
     slots = (
-        strands.where("nr < slots")
+        # Few rows become many slots here, so they are dealt out by number, not by size.
+        strands.where("nr < slots").repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "nr")
         .withColumn("slot", F.explode(F.sequence(F.col("nr").cast("long"), F.col("slots") - 1, F.lit(STRANDS).cast("long"))))
         .select(
             "of",
