@@ -75,7 +75,7 @@ class Context:
 
     def state_panel(self) -> DataFrame:
         fu, cat, al = self.vocab()
-        return S.state_panel(self.t.classic_raw, fu, cat, al)
+        return S.checked_state_panel(self.t.classic_raw, fu, cat, al)
 
     def population(self) -> DataFrame:
         """Parsed population, checkpointed once: it feeds several lookups of one job."""
@@ -216,6 +216,13 @@ def load_boundaries(spark: SparkSession, folder: str) -> DataFrame:
     return Context(spark, folder).boundaries()
 
 
+def boundary_files_without_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed boundary files left out of every map because features lack their area code."""
+    return B.boundary_files_lacking_codarea(Landed(spark, folder).mesh_features).select(
+        "source_file", "features", F.col("features_without_codarea").alias("features_without_code")
+    )
+
+
 def validate_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     t = Landed(spark, folder)
     return LD.validate_landed_files(t.landed_files, t.sidra_files)

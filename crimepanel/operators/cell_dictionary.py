@@ -18,12 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crimepanel.functions.cleaning import reference_month
-from crimepanel.operators.dimensions import broadcast_bounded, remember_rows
+from crimepanel.operators.dimensions import broadcast_small
 from crimepanel.operators.harmonize import harmonize_typologies, resolve_states
+from crimepanel.session import scratch_table_dir
 
 STATE_CELL, LABEL_CELL, DATE_CELL = "uf", "evento", "data_referencia"
-MAX_CELLS = 5_000_000
-
 
 def build_cell_dictionary(vde_raw: DataFrame, federal_units: DataFrame, catalog: DataFrame, aliases: DataFrame,
                           checkpoint: bool = True) -> DataFrame:
@@ -53,12 +52,10 @@ def build_cell_dictionary(vde_raw: DataFrame, federal_units: DataFrame, catalog:
     )
     if not checkpoint:
         return out
-    stored = out.checkpoint()
-    # One small aggregate sizes all three lookups taken from the stored dictionary.
-    sizes = {r["kind"]: r["n"] for r in stored.groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()}
-    for kind, lookup in ((STATE_CELL, _state_cells), (DATE_CELL, _date_cells), (LABEL_CELL, _label_cells)):
-        remember_rows(lookup(stored), sizes.get(kind, 0))
-    return stored
+    # A written table has a known size, by which the joins with it are planned.
+    path = scratch_table_dir(vde_raw.sparkSession, "cells")
+    out.write.parquet(path)
+    return vde_raw.sparkSession.read.parquet(path)
 
 
 def _state_cells(cells: DataFrame) -> DataFrame:
@@ -77,15 +74,15 @@ def _label_cells(cells: DataFrame) -> DataFrame:
 
 
 def state_map(cells: DataFrame) -> DataFrame:
-    return broadcast_bounded(_state_cells(cells), MAX_CELLS)
+    return broadcast_small(_state_cells(cells))
 
 
 def date_map(cells: DataFrame) -> DataFrame:
-    return broadcast_bounded(_date_cells(cells), MAX_CELLS)
+    return broadcast_small(_date_cells(cells))
 
 
 def label_map(cells: DataFrame) -> DataFrame:
-    return broadcast_bounded(_label_cells(cells), MAX_CELLS)
+    return broadcast_small(_label_cells(cells))
 
 
 def with_state_and_date(rows: DataFrame, cells: DataFrame) -> DataFrame:

@@ -1,72 +1,19 @@
-"""Size-checked broadcasting of dimension tables.
-
-Dimensions here (states, indicator vocabulary, population, registry, meshes,
-file versions) are small next to the workbook rows, but their size is checked
-before a broadcast hint is given: a dimension that turns out larger than the
-bound is joined with an ordinary shuffle join instead, where adaptive execution
-can still split skewed partitions.
-"""
+"""Broadcasting of lookup tables whose size the plan already knows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Default bounds for a broadcast side.
-DEFAULT_MAX_ROWS = 2_000_000
-DEFAULT_MAX_BYTES = 256 * 1024 * 1024
-
-# Row counts already measured, keyed by the canonical plan and the files it
-# reads.  Several joins of one job (and later jobs of the same session) probe
-# the same lookup; its size is measured once.  New or rewritten files change
-# the key, so a stale count is never reused.
-_KNOWN_ROWS: dict[tuple, int] = {}
-_MAX_REMEMBERED = 10_000
-# Rows and total text length of wide lookups, keyed like ``_KNOWN_ROWS`` plus the text column.
-_KNOWN_SIZES: dict[tuple, tuple[int, int]] = {}
-
-
-def _plan_key(df: DataFrame) -> tuple:
-    return df.semanticHash(), tuple(sorted(df.inputFiles()))
-
-
-def remember_rows(df: DataFrame, rows: int) -> None:
-    """Record the measured row count (or an upper bound) of ``df`` for later size checks."""
-    if len(_KNOWN_ROWS) >= _MAX_REMEMBERED:
-        _KNOWN_ROWS.clear()
-    _KNOWN_ROWS[_plan_key(df)] = rows
-
-
-def bounded_rows(df: DataFrame, max_rows: int) -> int:
-    """Rows of ``df``, counted up to ``max_rows + 1`` unless already known."""
-    key = _plan_key(df)
-    if key not in _KNOWN_ROWS:
-        remember_rows(df, df.limit(max_rows + 1).count())
-        key = _plan_key(df)
-    return _KNOWN_ROWS[key]
-
-
-def broadcast_bounded(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap on a large
-    table, and runs once per distinct plan and input files.
-    """
-    return F.broadcast(df) if bounded_rows(df, max_rows) <= max_rows else df
+#: Largest lookup, by Spark's own estimate, that is sent to every executor.
+MAX_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_bounded_bytes(
-    df: DataFrame, text_col: str, max_rows: int = DEFAULT_MAX_ROWS, max_bytes: int = DEFAULT_MAX_BYTES
-) -> DataFrame:
-    """Like :func:`broadcast_bounded`, also bounding the total length of a wide text column.
+def broadcast_small(df: DataFrame) -> DataFrame:
+    """``broadcast(df)`` where the plan's statistics put it at 64 MiB or less, else ``df``.
 
-    Rows and text length are measured together, once per plan and input files.
+    Reading the estimate runs no job.  A larger table, or one of unknown size, is
+    left to adaptive execution, which picks a join from the sizes it measures.
     """
-    key = _plan_key(df) + (text_col,)
-    if key not in _KNOWN_SIZES:
-        stats = df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.length(text_col)).alias("b")).first()
-        if len(_KNOWN_SIZES) >= _MAX_REMEMBERED:
-            _KNOWN_SIZES.clear()
-        _KNOWN_SIZES[key] = (stats["n"], stats["b"] or 0)
-    n, b = _KNOWN_SIZES[key]
-    return F.broadcast(df) if n <= max_rows and b <= max_bytes else df
+    estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return F.broadcast(df) if estimate <= MAX_BYTES else df

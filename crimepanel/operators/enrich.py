@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crimepanel.functions.text import normalize_key
-from crimepanel.operators.dimensions import broadcast_bounded, broadcast_bounded_bytes
+from crimepanel.operators.dimensions import broadcast_small
 from crimepanel.sources.population import municipal_population, stand_in_table, state_population
 
 PER_INHABITANTS = 100_000.0
@@ -46,7 +46,7 @@ def add_state_rate(df: DataFrame, population: DataFrame, federal_units: DataFram
     Monthly rows use the annual population and are not annualized.
     """
     dated = with_population_year(df, population, "state")
-    pops = broadcast_bounded(
+    pops = broadcast_small(
         state_population(population, federal_units).select(
             F.col("year").alias("population_year"), F.col("state").alias("__pop_state"), F.col("population").alias("__population")
         )
@@ -63,7 +63,7 @@ def add_municipal_rate(df: DataFrame, population: DataFrame, federal_units: Data
     State-total rows and null municipalities find no population and get a null rate.
     """
     dated = with_population_year(df, population, "municipality")
-    pops = broadcast_bounded(
+    pops = broadcast_small(
         municipal_population(population, federal_units).select(
             F.col("year").alias("__pop_year"), F.col("name_key").alias("__pop_key"),
             F.col("state").alias("__pop_state"), F.col("population").alias("__population"),
@@ -87,7 +87,7 @@ def add_municipal_rate(df: DataFrame, population: DataFrame, federal_units: Data
 
 def add_municipality_code(df: DataFrame, registry: DataFrame) -> DataFrame:
     """Add ``municipality_code`` from the registry by folded municipality and state; null when none."""
-    reg = broadcast_bounded(
+    reg = broadcast_small(
         registry.select(
             F.col("name_key").alias("__reg_key"), F.col("state").alias("__reg_state"),
             F.col("code").cast("bigint").alias("municipality_code"),
@@ -98,12 +98,15 @@ def add_municipality_code(df: DataFrame, registry: DataFrame) -> DataFrame:
     return j.drop("__name_key", "__reg_key", "__reg_state")
 
 
+def _unique_areas(boundaries: DataFrame, level: str) -> DataFrame:
+    """One geometry per area code, the first in text order, so that no panel row is doubled."""
+    return boundaries.where(F.col("level") == level).groupBy("codarea").agg(F.min("geometry").alias("geometry"))
+
+
 def attach_municipal_geometry(df: DataFrame, boundaries: DataFrame) -> DataFrame:
     """Add ``geometry`` by ``municipality_code`` (as seven-digit text); a null code never matches."""
-    mesh = boundaries.where(F.col("level") == "municipality").select(
-        F.col("codarea").alias("__codarea"), "geometry"
-    )
-    mesh = broadcast_bounded_bytes(mesh, "geometry")
+    mesh = _unique_areas(boundaries, "municipality").withColumnRenamed("codarea", "__codarea")
+    mesh = broadcast_small(mesh)
     keyed = df.withColumn("__code7", F.lpad(F.col("municipality_code").cast("string"), 7, "0"))
     return keyed.join(mesh, keyed["__code7"] == mesh["__codarea"], "left").drop("__code7", "__codarea")
 
@@ -113,6 +116,6 @@ def attach_state_geometry(df: DataFrame, boundaries: DataFrame, federal_units: D
     units = federal_units.select(
         F.col("abbreviation").alias("__unit"), F.lpad(F.col("uf_code").cast("string"), 2, "0").alias("__uf2")
     )
-    mesh = boundaries.where(F.col("level") == "state").select(F.col("codarea").alias("__uf2"), "geometry")
-    state_mesh = broadcast_bounded_bytes(units.join(mesh, "__uf2").select("__unit", "geometry"), "geometry")
+    mesh = _unique_areas(boundaries, "state").withColumnRenamed("codarea", "__uf2")
+    state_mesh = broadcast_small(units.join(mesh, "__uf2").select("__unit", "geometry"))
     return df.join(state_mesh, df["state"] == state_mesh["__unit"], "left").drop("__unit")

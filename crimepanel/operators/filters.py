@@ -1,9 +1,8 @@
 """Tolerant panel filters.
 
 Each filter takes one value or a list; filters combine with AND.  Arguments are
-validated against the caller's vocabulary (states, catalog, aliases, registry);
-those vocabularies are small and bounded, so the folded keys are brought to the
-driver once to give precise errors.  The data itself is filtered lazily with
+looked up by their folded keys in the caller's vocabulary (states, catalog,
+aliases, registry), so only what was asked for comes back.  The data itself is filtered lazily with
 literal ``isin`` and date-range predicates that Parquet scans can push down.
 """
 
@@ -19,9 +18,6 @@ from crimepanel.functions.text import normalize_key, normalize_key_py
 from crimepanel.operators.harmonize import MUNICIPAL, global_label_lookup, state_lookup
 from crimepanel.vocabulary import CATEGORIES, MUNICIPAL_FIRST_YEAR, MUNICIPAL_LAST_YEAR
 
-# Most keys a vocabulary may have before it is too large to validate arguments against.
-MAX_VOCABULARY = 100_000
-
 
 def _as_list(value) -> list:
     if value is None:
@@ -78,14 +74,16 @@ def filter_years(panel: DataFrame, years, first_year: int = MUNICIPAL_FIRST_YEAR
 
 def resolve_state_arguments(states, federal_units: DataFrame) -> list[str]:
     """Map abbreviations or full names, in any case or accent, to abbreviations."""
-    lookup = {r["state_key"]: r["state"] for r in state_lookup(federal_units).limit(MAX_VOCABULARY).collect()}
+    items = _as_list(states)
+    keys = [normalize_key_py(s) for s in items if isinstance(s, str)]
+    lookup = {r["state_key"]: r["state"] for r in state_lookup(federal_units).where(F.col("state_key").isin(keys)).collect()}
     out = []
-    for s in _as_list(states):
+    for s in items:
         if not isinstance(s, str):
             raise ValueError(f"state must be text, got {s!r}")
         key = normalize_key_py(s)
         if key not in lookup:
-            valid = ", ".join(sorted(set(lookup.values())))
+            valid = ", ".join(sorted(r["abbreviation"] for r in federal_units.select("abbreviation").distinct().collect()))
             raise ValueError(f"unknown state {s!r}; valid abbreviations: {valid}")
         out.append(lookup[key])
     if not out:
@@ -99,18 +97,18 @@ def filter_states(panel: DataFrame, states, federal_units: DataFrame) -> DataFra
 
 def resolve_typology_arguments(typologies, catalog: DataFrame, aliases: DataFrame, series: str = MUNICIPAL) -> list[str]:
     """Map canonical names or year-free aliases (folded, exact) to canonical names."""
-    lookup = {
-        r["label_key"]: r["typology"]
-        for r in global_label_lookup(catalog, aliases, series).limit(MAX_VOCABULARY).collect()
-    }
+    items = _as_list(typologies)
+    keys = [normalize_key_py(t) for t in items if isinstance(t, str)]
+    known = global_label_lookup(catalog, aliases, series).where(F.col("label_key").isin(keys))
+    lookup = {r["label_key"]: r["typology"] for r in known.collect()}
     out = []
-    for t in _as_list(typologies):
+    for t in items:
         if not isinstance(t, str):
             raise ValueError(f"typology must be text, got {t!r}")
         key = normalize_key_py(t)
         if key not in lookup:
             options = "; ".join(sorted(r["typology"] for r in catalog.where(F.col("series") == series)
-                                       .select("typology").limit(MAX_VOCABULARY).collect()))
+                                       .select("typology").collect()))
             raise ValueError(f"unknown typology {t!r}; the {series} catalog lists: {options}")
         out.append(lookup[key])
     if not out:
@@ -170,7 +168,7 @@ def filter_municipality_codes(panel: DataFrame, codes, registry: DataFrame) -> D
         raise ValueError("expected municipality codes")
     wanted = sorted(set(cs))
     places = registry.where(F.col("code").isin(wanted)).select("name_key", "state", "code")
-    found = {r["code"] for r in places.select("code").limit(len(wanted) + 1).collect()}
+    found = {r["code"] for r in places.select("code").distinct().collect()}
     missing = [c for c in wanted if c not in found]
     if missing:
         raise ValueError(f"unknown municipality codes: {missing}")

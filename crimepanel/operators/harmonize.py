@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crimepanel.functions.text import normalize_key, strip_ws
-from crimepanel.operators.dimensions import broadcast_bounded
+from crimepanel.operators.dimensions import broadcast_small
 from crimepanel.vocabulary import UNKNOWN_CATEGORY
 
 MUNICIPAL = "municipal"
@@ -40,7 +40,7 @@ def resolve_states(df: DataFrame, col: str | Column, federal_units: DataFrame, o
     Null when nothing matches, blank text and nulls included.
     """
     c = F.col(col) if isinstance(col, str) else col
-    lookup = broadcast_bounded(state_lookup(federal_units)).withColumnRenamed("state", out)
+    lookup = broadcast_small(state_lookup(federal_units)).withColumnRenamed("state", out)
     keyed = df.withColumn("__state_key", normalize_key(c))
     return keyed.join(lookup, keyed["__state_key"] == lookup["state_key"], "left").drop("__state_key", "state_key")
 
@@ -104,16 +104,16 @@ def harmonize_typologies(
     glob = global_label_lookup(catalog, aliases, MUNICIPAL).withColumnRenamed("typology", "__t_glob")
     keyed = df.withColumn("__label_key", normalize_key(F.col(label_col)))
     joined = keyed.join(
-        broadcast_bounded(yearly),
+        broadcast_small(yearly),
         (keyed[year_col] == yearly["file_year"]) & (keyed["__label_key"] == yearly["label_key"]),
         "left",
     ).drop(yearly["file_year"]).drop("label_key")
     joined = joined.join(
-        broadcast_bounded(glob), joined["__label_key"] == glob["label_key"], "left"
+        broadcast_small(glob), joined["__label_key"] == glob["label_key"], "left"
     ).drop("label_key")
     canonical = F.coalesce(F.col("__t_year"), F.col("__t_glob"))
     joined = joined.withColumn("__canonical", canonical).drop("__t_year", "__t_glob", "__label_key")
-    a = broadcast_bounded(attrs).select(
+    a = broadcast_small(attrs).select(
         F.col("typology").alias("__canonical_t"), F.col("category").alias("__cat"), F.col("measure").alias("__meas")
     )
     joined = joined.join(a, joined["__canonical"] == a["__canonical_t"], "left")
@@ -136,7 +136,7 @@ def harmonize_classic(df: DataFrame, catalog: DataFrame, aliases: DataFrame, lab
     """
     glob = global_label_lookup(catalog, aliases, STATE).withColumnRenamed("typology", "__t")
     keyed = df.withColumn("__label_key", normalize_key(F.col(label_col)))
-    joined = keyed.join(broadcast_bounded(glob), keyed["__label_key"] == glob["label_key"], "left")
+    joined = keyed.join(broadcast_small(glob), keyed["__label_key"] == glob["label_key"], "left")
     matched = F.col("__t").isNotNull()
     return joined.select(
         *[c for c in df.columns],

@@ -3,33 +3,36 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-# Panel schema used to read exported files back.
-PANEL_SCHEMA = (
-    "file_year INT, date DATE, state STRING, municipality STRING, typology STRING, category STRING, "
-    "measure STRING, value DOUBLE, female BIGINT, male BIGINT, unspecified BIGINT"
-)
+from crimepanel.plans.municipal import PANEL_SCHEMA
 
 _CSV_OPTIONS = {
     "header": "true",
     "dateFormat": "yyyy-MM-dd",
     "nullValue": "",
-    "emptyValue": '""',
     "quoteAll": "false",
     "escapeQuotes": "true",
     "escape": '"',
     "multiLine": "true",
     "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
+#: Stands for quoted empty text while files are read, as Spark would take it for null; a private-use character.
+_EMPTY = "\ue000"
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write headed CSV files: dates as yyyy-mm-dd, null as an empty field, text quoted when needed."""
-    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**_CSV_OPTIONS, emptyValue='""').csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.options(**_CSV_OPTIONS).schema(schema).csv(path)
+    """Read files of :func:`write_csv` back: an empty field is null, a quoted empty one is empty text."""
+    rows = spark.read.options(**_CSV_OPTIONS, emptyValue=_EMPTY).schema(schema).csv(path)
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    return rows.withColumns({t: F.when(F.col(t) == _EMPTY, "").otherwise(F.col(t)) for t in texts})
 
 
 def export_panel_csv(spark: SparkSession, panel: DataFrame, path: str) -> DataFrame:

@@ -22,14 +22,16 @@ from pyspark.sql import functions as F
 from crimepanel.functions.cleaning import clean_counts, clean_weights, pick_value, reference_month, sex_sum
 from crimepanel.functions.text import strip_ws
 from crimepanel.operators.cell_dictionary import build_cell_dictionary, with_label, with_state_and_date
-from crimepanel.operators.dimensions import broadcast_bounded
+from crimepanel.operators.dimensions import broadcast_small
 from crimepanel.operators.harmonize import resolve_states
 from crimepanel.vocabulary import PANEL_KEYS
 
-# Publications (file × published_at) above which the version table is not broadcast.
-MAX_PUBLICATIONS = 1_000_000
-
 PANEL_COLUMNS = PANEL_KEYS + ["value", "female", "male", "unspecified"]
+#: Stored panels are read with it, as a store whose files were all rejected holds no file to infer it from.
+PANEL_SCHEMA = (
+    "file_year INT, date DATE, state STRING, municipality STRING, typology STRING, category STRING, "
+    "measure STRING, value DOUBLE, female BIGINT, male BIGINT, unspecified BIGINT"
+)
 
 
 def workbook_versions(vde_raw: DataFrame, federal_units: DataFrame, cells: DataFrame | None = None,
@@ -67,7 +69,7 @@ def _pick_versions(vde_raw: DataFrame, versions: DataFrame, accepted_only: bool)
     chosen = versions.where(F.col("is_current"))
     if accepted_only:
         chosen = chosen.where(~F.col("rejected"))
-    chosen = broadcast_bounded(chosen.select("source_file", "published_at"), MAX_PUBLICATIONS)
+    chosen = broadcast_small(chosen.select("source_file", "published_at"))
     return vde_raw.join(chosen, ["source_file", "published_at"], "left_semi")
 
 
@@ -198,18 +200,13 @@ def write_panel(panel: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def write_manifest(manifest: DataFrame, store_dir: str) -> None:
-    """Write manifest rows partitioned by file_year; only the years present are replaced."""
-    (
-        manifest.coalesce(1).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_year")
-        .parquet(f"{store_dir}/manifest")
-    )
+    """Replace the stored manifest by a complete one, so that files that left a year leave the manifest too."""
+    manifest.write.mode("overwrite").parquet(f"{store_dir}/manifest")
 
 
 def read_panel(spark: SparkSession, path: str) -> DataFrame:
     """Read panel files back with the published column order."""
-    return spark.read.parquet(path).select(*PANEL_COLUMNS)
+    return spark.read.schema(PANEL_SCHEMA).parquet(path).select(*PANEL_COLUMNS)
 
 
 def read_stored_panel(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -248,24 +245,21 @@ def build_municipal_panel(
 
 
 def panel_manifest(versions: DataFrame, panel: DataFrame) -> DataFrame:
-    """Per file year present in the workbook rows: files, last current publication, raw rows, rejected files and panel rows."""
-    years = versions.groupBy(F.col("file_year").cast("int").alias("file_year")).agg(
-        F.countDistinct("source_file").alias("files")
-    )
-    current = versions.where(F.col("is_current")).groupBy(F.col("file_year").cast("int").alias("file_year")).agg(
-        F.max("published_at").alias("last_published_at"),
-        F.sum("rows").alias("raw_rows"),
-        F.count_if(F.col("rejected")).alias("rejected_files"),
+    """Per file year present in the workbook rows: files, last current publication, raw rows, rejected files and panel rows.
+
+    A file belongs to every year it was ever published for; its current publication
+    counts in each of them, its rows only in the year they are in now.
+    """
+    year = F.col("file_year").cast("int").alias("file_year")
+    current = versions.where("is_current").select("source_file", F.col("published_at").alias("now"), "rejected")
+    years = versions.select(year, "source_file").distinct().join(current, "source_file").groupBy("file_year").agg(
+        F.count("*").alias("files"), F.max("now").alias("last_published_at"), F.count_if("rejected").alias("rejected_files")
     )
+    raw = versions.where("is_current").groupBy(year).agg(F.sum("rows").alias("raw_rows"))
     rows = panel.groupBy("file_year").agg(F.count(F.lit(1)).alias("panel_rows"))
-    out = years.join(current, "file_year", "left").join(rows, "file_year", "left")
-    return out.select(
-        "file_year",
-        F.col("files").cast("bigint").alias("files"),
-        "last_published_at",
-        F.coalesce("raw_rows", F.lit(0)).cast("bigint").alias("raw_rows"),
-        F.coalesce("rejected_files", F.lit(0)).cast("bigint").alias("rejected_files"),
-        F.coalesce("panel_rows", F.lit(0)).cast("bigint").alias("panel_rows"),
+    return years.join(raw, "file_year", "left").join(rows, "file_year", "left").select(
+        "file_year", "files", "last_published_at", F.coalesce("raw_rows", F.lit(0)).cast("bigint").alias("raw_rows"),
+        "rejected_files", F.coalesce("panel_rows", F.lit(0)).cast("bigint").alias("panel_rows"),
     )
 
 

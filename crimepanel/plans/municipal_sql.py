@@ -146,18 +146,14 @@ SELECT DISTINCT meas AS measure, total_vitima, total, total_peso, feminino, masc
 FROM row_values"""
 
 PANEL_MANIFEST_SQL = MUNICIPAL_PANEL_CTE + """
-SELECT y.file_year, y.files, c.last_published_at,
-       CAST(coalesce(c.raw_rows, 0) AS BIGINT) AS raw_rows,
-       CAST(coalesce(j.rejected_files, 0) AS BIGINT) AS rejected_files,
+SELECT y.file_year, y.files, y.last_published_at,
+       CAST(coalesce(c.raw_rows, 0) AS BIGINT) AS raw_rows, y.rejected_files,
        CAST(coalesce(p.panel_rows, 0) AS BIGINT) AS panel_rows
-FROM (SELECT CAST(file_year AS INTEGER) AS file_year, CAST(count(DISTINCT source_file) AS BIGINT) AS files
-      FROM vde_raw GROUP BY 1) y
-LEFT JOIN (SELECT CAST(file_year AS INTEGER) AS file_year, max(published_at) AS last_published_at, count(*) AS raw_rows
-           FROM current_rows GROUP BY 1) c USING (file_year)
-LEFT JOIN (SELECT file_year, count(*) AS rejected_files FROM (
-             SELECT DISTINCT CAST(r.file_year AS INTEGER) AS file_year, r.source_file
-             FROM current_rows r JOIN current_versions v USING (source_file, published_at)
-             WHERE v.bad_state > 0 OR v.bad_date > 0) GROUP BY 1) j USING (file_year)
+FROM (SELECT f.file_year, count(*) AS files, max(v.published_at) AS last_published_at,
+             count(*) FILTER (WHERE v.bad_state > 0 OR v.bad_date > 0) AS rejected_files
+      FROM (SELECT DISTINCT CAST(file_year AS INTEGER) AS file_year, source_file FROM vde_raw) f
+      JOIN current_versions v USING (source_file) GROUP BY 1) y
+LEFT JOIN (SELECT CAST(file_year AS INTEGER) AS file_year, count(*) AS raw_rows FROM current_rows GROUP BY 1) c USING (file_year)
 LEFT JOIN (SELECT file_year, count(*) AS panel_rows FROM panel GROUP BY 1) p USING (file_year)"""
 
 ROLLUP_YEARLY_BY_FILE_SQL = MUNICIPAL_PANEL_CTE + """

@@ -81,7 +81,7 @@ def query_municipal(
             raise ValueError("geometry needs the registry and the boundaries")
         out = enrich.attach_municipal_geometry(enrich.add_municipality_code(out, registry), boundaries)
         columns += ["municipality_code", "geometry"]
-    return out.select(*columns)
+    return out.select(*columns).orderBy("state", "municipality", "typology", columns[0])
 
 
 def rank_by_rate(rated_yearly: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ The publisher revises a year by republishing its workbook under the same name.
 The stored manifest records, per file year, which publications the panel was
 built from.  A refresh compares those (file, publication time) pairs with the
 current ones, rebuilds only the file years that differ and overwrites just
-their partitions (dynamic partition overwrite), then replaces the manifest.
+their partitions (dynamic partition overwrite), then replaces the whole manifest, so a file that moved to another year or was
+withdrawn leaves its old year.
 A rerun with nothing changed writes nothing.  If a refresh stops between the
 panel write and the manifest write, the next run sees the same difference and
 rebuilds the same years again, so the result is the same.

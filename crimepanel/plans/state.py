@@ -39,6 +39,14 @@ def state_panel_problems(panel: DataFrame) -> DataFrame:
     return panel.where(F.col("state").isNull() | F.col("typology").isNull() | F.col("date").isNull())
 
 
+def checked_state_panel(classic_raw: DataFrame, federal_units: DataFrame, catalog: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The state panel, once every workbook row is known to be readable; else :class:`StatePanelError`."""
+    panel = state_panel(classic_raw, federal_units, catalog, aliases)
+    if not state_panel_problems(panel).isEmpty():
+        raise StatePanelError("the state workbook has rows with an unmapped state, indicator, month or year")
+    return panel
+
+
 def rejected_state_rows(classic_raw: DataFrame, federal_units: DataFrame, catalog: DataFrame, aliases: DataFrame) -> DataFrame:
     """Workbook rows a strict build rejects, as stored, with which part cannot be read.
 
@@ -65,10 +73,7 @@ def build_state_panel(
     store_dir: str,
 ) -> DataFrame:
     """Check every row, then write the state panel as Parquet and return it as stored."""
-    panel = state_panel(classic_raw, federal_units, catalog, aliases)
-    bad = state_panel_problems(panel).limit(1).count()
-    if bad:
-        raise StatePanelError("the state workbook has rows with an unmapped state, indicator, month or year")
+    panel = checked_state_panel(classic_raw, federal_units, catalog, aliases)
     panel.write.mode("overwrite").parquet(f"{store_dir}/state_panel")
     return spark.read.parquet(f"{store_dir}/state_panel").select(*STATE_PANEL_COLUMNS)
 
@@ -93,4 +98,5 @@ def query_state(
         out = out.where(F.col("state").isin(resolve_state_arguments(state, federal_units)))
     if typology is not None:
         out = out.where(F.col("typology").isin(resolve_typology_arguments(typology, catalog, aliases, STATE)))
-    return apply_granularity(out, granularity, ["state", "typology", "category", "measure"])
+    out = apply_granularity(out, granularity, ["state", "typology", "category", "measure"])
+    return out.orderBy("state", "typology", "year" if granularity == "year" else "date")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,20 +30,14 @@ def get_spark(master: str | None = None, app_name: str = "crimepanel") -> SparkS
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
-
-    Read from the session.  Only when none is configured (a local run) is a
-    fresh folder made and registered, so that ``DataFrame.checkpoint`` works.
-    """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="crimepanel-ckpt-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    """The shared folder that ``spark.checkpoint.dir`` names; all executors must reach it."""
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        context.setCheckpointDir(configured)
+    return context.getCheckpointDir()
 
 
 def scratch_table_dir(spark: SparkSession, name: str) -> str:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crimepanel.operators.dimensions import broadcast_bounded
+from crimepanel.operators.dimensions import broadcast_small
 
 
 def boundary_files_lacking_codarea(mesh_features: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def load_boundaries(mesh_features: DataFrame) -> DataFrame:
 
     ``geometry_type`` is the GeoJSON ``type`` (Polygon and MultiPolygon are both kept).
     """
-    bad = broadcast_bounded(boundary_files_lacking_codarea(mesh_features).select("source_file"))
+    bad = broadcast_small(boundary_files_lacking_codarea(mesh_features).select("source_file"))
     usable = mesh_features.join(bad, "source_file", "left_anti")
     return usable.select(
         "level", "codarea", F.get_json_object("geometry", "$.type").alias("geometry_type"), "geometry"

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crimepanel.operators.dimensions import broadcast_bounded
+from crimepanel.operators.dimensions import broadcast_small
 from crimepanel.operators.ranking import global_rank
 
 # Smallest plausible size of a landed workbook and of a population response.
@@ -44,7 +44,7 @@ def landed_file_verdicts(landed_files: DataFrame, sidra_files: DataFrame) -> Dat
     starting with ``PK`` is not a zip; a population response without
     ``"D1C"`` or not ending with ``]`` is bad JSON.
     """
-    bodies = broadcast_bounded(population_body_verdicts(sidra_files).withColumn("is_population", F.lit(True)))
+    bodies = broadcast_small(population_body_verdicts(sidra_files).withColumn("is_population", F.lit(True)))
     j = landed_files.join(bodies, "path", "left")
     is_pop = F.coalesce(F.col("is_population"), F.lit(False))
     min_size = F.when(is_pop, F.lit(MIN_POPULATION_BYTES)).otherwise(F.lit(MIN_WORKBOOK_BYTES))
@@ -65,7 +65,7 @@ def valid_population_paths(landed_files: DataFrame, sidra_files: DataFrame) -> D
     """
     verdicts = validate_landed_files(landed_files, sidra_files).select("path", "ok")
     bodies = population_body_verdicts(sidra_files)
-    j = bodies.join(broadcast_bounded(verdicts), "path", "left")
+    j = bodies.join(broadcast_small(verdicts), "path", "left")
     valid = F.coalesce(F.col("ok"), F.col("body_ok"))
     return j.where(valid).select("path")
 

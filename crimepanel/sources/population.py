@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from crimepanel.functions.cleaning import split_place_name
 from crimepanel.functions.text import normalize_key
-from crimepanel.operators.dimensions import broadcast_bounded
+from crimepanel.operators.dimensions import broadcast_small
 from crimepanel.operators.harmonize import resolve_states
 from crimepanel.sources.landing import valid_population_paths
 from crimepanel.vocabulary import POPULATION_YEAR_OFFSETS
@@ -23,7 +23,7 @@ _OBJECT_FIELDS = "D1C STRING, D1N STRING, V STRING, D3C STRING"
 
 def response_objects(sidra_files: DataFrame, landed_files: DataFrame) -> DataFrame:
     """``(path, level, D1C, D1N, V, D3C)``: every object of every valid response."""
-    valid = broadcast_bounded(valid_population_paths(landed_files, sidra_files))
+    valid = broadcast_small(valid_population_paths(landed_files, sidra_files))
     bodies = sidra_files.join(valid, "path", "left_semi")
     # Responses are few and large: spread them so each is parsed by its own task.
     bodies = bodies.repartition(sidra_files.sparkSession.sparkContext.defaultParallelism, "path")
@@ -61,7 +61,7 @@ def _unit_codes(federal_units: DataFrame) -> DataFrame:
 
 def place_of_code(df: DataFrame, code_col: str, federal_units: DataFrame) -> DataFrame:
     """Add ``state``: the unit whose two-digit code starts the place code; null if none."""
-    units = broadcast_bounded(_unit_codes(federal_units))
+    units = broadcast_small(_unit_codes(federal_units))
     keyed = df.withColumn("__uf2", F.substring(F.col(code_col), 1, 2))
     return keyed.join(units, "__uf2", "left").drop("__uf2")
 
@@ -175,7 +175,7 @@ def municipal_population_by_year(
     years = population_for_years(spark, population, first_year, last_year).where(F.col("level") == "municipality")
     grid = registry.withColumn("year", F.explode(F.sequence(F.lit(first_year), F.lit(last_year))))
     grid = grid.join(F.broadcast(years.select("year", "population_year")), "year", "left")
-    pops = broadcast_bounded(municipal_population(population, federal_units)).withColumnRenamed("year", "population_year")
+    pops = broadcast_small(municipal_population(population, federal_units)).withColumnRenamed("year", "population_year")
     j = grid.join(pops, ["population_year", "name_key", "state"], "left")
     return j.select(
         "name_key", "state", F.col("year").cast("int").alias("year"), F.col("population_year").cast("int").alias("population_year"),
@@ -197,7 +197,7 @@ def state_population_by_year(
         "year", F.explode(F.sequence(F.lit(first_year), F.lit(last_year)))
     )
     grid = grid.join(F.broadcast(years.select("year", "population_year")), "year", "left")
-    pops = broadcast_bounded(state_population(population, federal_units)).withColumnRenamed("year", "population_year")
+    pops = broadcast_small(state_population(population, federal_units)).withColumnRenamed("year", "population_year")
     j = grid.join(pops, ["population_year", "state"], "left")
     return j.select(
         "state", F.col("year").cast("int").alias("year"), F.col("population_year").cast("int").alias("population_year"),

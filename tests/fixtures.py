@@ -87,30 +87,27 @@ def raw_row(uf, municipio, evento, data, total=None, total_vitima=None, total_pe
 
 def workbook_2023(spark: SparkSession) -> DataFrame:
     """A 2023 municipal workbook for PE, BA and SP with the cases the panel build must handle."""
-    recife = [55, 48, 60, 52, 49, 58, 61, 50, 47, 53, 56, 59]
-    petrolina = [8, 6, 9, 7, 5, 10, 8, 6, 7, 9, 8, 11]
     rows = []
-    for m, v in enumerate(recife, start=1):
-        rows.append(raw_row("PE", "Recife", "Homicídio doloso", f"2023-{m:02d}-01", total_vitima=str(v)))
-    for m, v in enumerate(petrolina, start=1):
-        rows.append(raw_row("pe", "Petrolina", "Homicídio doloso", f"01/{m:02d}/2023", total_vitima=str(v)))
+    for m in range(1, 13):
+        rows.append(raw_row("PE", "Serra Clara", "Homicídio doloso", f"2023-{m:02d}-01", total_vitima=str(30 + 2 * m)))
+        rows.append(raw_row("pe", "Porto Velado", "Homicídio doloso", f"01/{m:02d}/2023", total_vitima=str(3 + m % 4)))
     rows += [
-        raw_row("SP", "São Paulo", "Estupro", "2023-01-01", total_vitima="22", feminino="20", masculino="2"),
-        raw_row("SP", "São Paulo", "Estupro", "2023-01-01", total_vitima="6", feminino="5", masculino="1"),
-        raw_row("SP", "São Paulo", "Apreensão de Cocaína", "2023-03-01", total_peso="11,15"),
-        raw_row("BA", "Salvador", "Furto de veículo", "45108", total="7"),
-        raw_row("Bahia", "Feira de Santana", "roubo de veiculo automotor", "2023-05-01", total="58"),
-        raw_row("SP", "Campinas", "Estupro de vulnerável", "2023-02-01", total_vitima="4"),
-        raw_row("PE", "NÃO INFORMADO", "Roubo de carga", "2023-01-01", total="3"),
-        raw_row("PE", "NÃO INFORMADO", "Roubo de carga", "2023-02-01", total="4"),
-        raw_row("SP", "Campinas", "Indicador Novo Hipotético", "2023-04-01", total="42"),
-        raw_row("SP", "Campinas", "Arma de Fogo Apreendida", "2023-06-01", total="20", arma="Revólver"),
-        raw_row("SP", "Campinas", "Arma de Fogo Apreendida", "2023-06-01", total="3", arma="Pistola"),
-        raw_row("SP", "Campinas", "Pessoa Desaparecida", "2023-07-01", total="0", feminino="5", masculino="7", nao_informado="1"),
-        raw_row("SP", "Campinas", "Pessoa Desaparecida", "2023-08-01", total="0", total_vitima="0", feminino="5", masculino="7", nao_informado="1"),
-        raw_row("SP", "Campinas", "Pessoa Desaparecida", "2023-09-01", total_vitima="13"),
-        raw_row("SP", "Campinas", "Pessoa Localizada", "2023-07-01", feminino="2", masculino="3"),
-        raw_row("SP", "Campinas", "EMISSAO DE ALVARA DE LICENCA", "2023-07-01", total="9"),
+        raw_row("SP", "São Brandão", "Estupro", "2023-01-01", total_vitima="14", feminino="12", masculino="2"),
+        raw_row("SP", "São Brandão", "Estupro", "2023-01-01", total_vitima="9", feminino="6", masculino="3"),
+        raw_row("SP", "São Brandão", "Apreensão de Cocaína", "2023-03-01", total_peso="7,35"),
+        raw_row("BA", "Baía Alta", "Furto de veículo", "45170", total="12"),
+        raw_row("Bahia", "Lagoa Mansa", "roubo de veiculo automotor", "2023-05-01", total="31"),
+        raw_row("SP", "Vale Sereno", "Estupro de vulnerável", "2023-02-01", total_vitima="4"),
+        raw_row("PE", "NÃO INFORMADO", "Roubo de carga", "2023-01-01", total="6"),
+        raw_row("PE", "NÃO INFORMADO", "Roubo de carga", "2023-02-01", total="2"),
+        raw_row("SP", "Vale Sereno", "Indicador Inventado", "2023-04-01", total="17"),
+        raw_row("SP", "Vale Sereno", "Arma de Fogo Apreendida", "2023-06-01", total="9", arma="Revólver"),
+        raw_row("SP", "Vale Sereno", "Arma de Fogo Apreendida", "2023-06-01", total="4", arma="Pistola"),
+        raw_row("SP", "Vale Sereno", "Pessoa Desaparecida", "2023-07-01", total="0", feminino="4", masculino="3", nao_informado="2"),
+        raw_row("SP", "Vale Sereno", "Pessoa Desaparecida", "2023-08-01", total="0", total_vitima="0", feminino="4", masculino="3", nao_informado="2"),
+        raw_row("SP", "Vale Sereno", "Pessoa Desaparecida", "2023-09-01", total_vitima="9"),
+        raw_row("SP", "Vale Sereno", "Pessoa Localizada", "2023-07-01", feminino="6", masculino="1"),
+        raw_row("SP", "Vale Sereno", "EMISSAO DE ALVARA DE LICENCA", "2023-07-01", total="9"),
     ]
     return spark.createDataFrame(rows, RAW_SCHEMA)
 
@@ -128,11 +125,11 @@ def sidra_body(level_code: str, places: list[tuple[str, str, str]], year: str =
     return json.dumps(objs, ensure_ascii=False)
 
 
-STATE_PLACES = [("26", "Pernambuco", "9058931"), ("29", "Bahia", "14136417"), ("35", "São Paulo", "44420459")]
+STATE_PLACES = [("26", "Pernambuco", "1200300"), ("29", "Bahia", "2400600"), ("35", "São Paulo", "4800900")]
 MUNICIPAL_PLACES = [
-    ("2611606", "Recife (PE)", "1488920"), ("2611101", "Petrolina - PE", "386791"),
-    ("2604106", "Caruaru – PE", "378048"), ("2927408", "Salvador (BA)", "2418005"),
-    ("3550308", "São Paulo (SP)", "11451245"), ("2910800", "Feira de Santana", "..."),
+    ("2699001", "Serra Clara (PE)", "150000"), ("2699002", "Porto Velado - PE", "80000"),
+    ("2699003", "Monte Azulado – PE", "60000"), ("2999001", "Baía Alta (BA)", "90000"),
+    ("3599001", "São Brandão (SP)", "700000"), ("2999002", "Lagoa Mansa", "..."),
 ]
 
 

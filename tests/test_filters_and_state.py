@@ -32,14 +32,14 @@ def test_state_arguments(spark):
 
 def test_bad_arguments_are_errors(spark, panel):
     fu, cat, al = fx.units(spark), fx.catalog(spark), fx.aliases(spark)
-    for kwargs in [dict(state="ZZ"), dict(typology="nada"), dict(category="nada"), dict(category="other"),
-                   dict(year=1990), dict(year=2023.0), dict(granularity="day"), dict(municipality=[1, "Recife"])]:
+    for kwargs in [dict(state=["PE", "Atlântida"]), dict(typology="Roubo de nuvens"), dict(category="Victims"), dict(category=[]),
+                   dict(year="2023"), dict(year=[2023, 2090]), dict(granularity="week"), dict(municipality=["Serra Clara", 2699001])]:
         with pytest.raises(ValueError):
             query_municipal(panel, fu, cat, al, **kwargs)
 
 
 def test_years_choose_files_and_rows(spark):
-    late = fx.raw_row("PE", "Recife", "Estupro", "2022-12-01", total_vitima="2")
+    late = fx.raw_row("PE", "Serra Clara", "Estupro", "2022-12-01", total_vitima="2")
     raw = fx.workbook_2023(spark).unionByName(spark.createDataFrame([late], fx.RAW_SCHEMA))
     panel = M.municipal_panel(raw, fx.units(spark), fx.catalog(spark), fx.aliases(spark))
     assert filters.filter_years(panel, 2023).where(F.year("date") == 2022).count() == 0
@@ -50,7 +50,7 @@ def test_empty_results_explained_by_reports(spark, panel):
     from crimepanel.operators.quality import slice_vocabulary, state_total_coverage
 
     fu, cat, al = fx.units(spark), fx.catalog(spark), fx.aliases(spark)
-    assert query_municipal(panel, fu, cat, al, state="PE", municipality="Recife", typology="roubo de carga").count() == 0
+    assert query_municipal(panel, fu, cat, al, state="PE", municipality="Serra Clara", typology="roubo de carga").count() == 0
     cov = state_total_coverage(panel.where(F.col("state") == "PE")).where(F.col("typology") == "Roubo de carga").first()
     assert cov["has_state_total"] and cov["only_state_total"]
     vocab = slice_vocabulary(panel.where(F.col("state") == "PE")).first()
@@ -58,8 +58,8 @@ def test_empty_results_explained_by_reports(spark, panel):
 
 
 def test_municipality_names_match_folded(spark, panel):
-    out = filters.filter_municipality_names(panel, ["SAO  PAULO", "Lugar Inexistente"])
-    assert {r["municipality"] for r in out.collect()} == {"São Paulo"}
+    out = filters.filter_municipality_names(panel, ["SAO  BRANDAO", "Lugar Inexistente"])
+    assert {r["municipality"] for r in out.collect()} == {"São Brandão"}
 
 
 def test_state_series(spark, scratch):

@@ -18,9 +18,9 @@ def _population(spark, years=(2023,)):
 def test_load_population_drops_header_and_suppressed_values(spark):
     pop = _population(spark)
     rows = {(r["level"], r["code"]): r for r in pop.collect()}
-    assert rows[("state", "26")]["population"] == 9058931
-    assert rows[("municipality", "2611606")]["label"] == "Recife (PE)"
-    assert ("municipality", "2910800") not in rows
+    assert rows[("state", "26")]["population"] == 1200300
+    assert rows[("municipality", "2699001")]["label"] == "Serra Clara (PE)"
+    assert ("municipality", "2999002") not in rows
     assert all(r["year"] == 2023 for r in rows.values())
     assert len(rows) == 3 + 5
 
@@ -40,10 +40,10 @@ def test_invalid_responses_are_not_loaded(spark):
 def test_split_place_label_and_registry(spark):
     labels = P.split_place_label(fx.sidra_files(spark), fx.no_landed_files(spark), fx.units(spark))
     got = {r["code"]: (r["name"], r["state"]) for r in labels.collect()}
-    assert got["2611101"] == ("Petrolina", "PE") and got["2604106"] == ("Caruaru", "PE")
+    assert got["2699002"] == ("Porto Velado", "PE") and got["2699003"] == ("Monte Azulado", "PE")
     reg = P.build_municipality_registry(_population(spark), fx.units(spark))
     keys = {(r["name_key"], r["state"]): r["code"] for r in reg.collect()}
-    assert keys[("recife", "PE")] == 2611606 and keys[("sao paulo", "SP")] == 3550308
+    assert keys[("serra clara", "PE")] == 2699001 and keys[("sao brandao", "SP")] == 3599001
 
 
 def test_stand_in_years_follow_the_fallback_order(spark):
@@ -55,14 +55,14 @@ def test_stand_in_years_follow_the_fallback_order(spark):
     assert got[2014] == 2015 and got[2022] == 2021 and got[2023] == 2021
 
 
-def test_municipal_rate_recife(spark):
+def test_municipal_rate(spark):
     panel = M.municipal_panel(fx.workbook_2023(spark), fx.units(spark), fx.catalog(spark), fx.aliases(spark))
     yearly = rollup_yearly(panel)
     rated = enrich.add_municipal_rate(yearly, _population(spark), fx.units(spark))
     assert rated.count() == yearly.count()
-    (recife,) = rated.where((F.col("municipality") == "Recife")).collect()
-    assert recife["rate_100k"] == pytest.approx(648 / 1488920 * 100000)
-    assert recife["population_year"] == 2023
+    (place,) = rated.where((F.col("municipality") == "Serra Clara")).collect()
+    assert place["rate_100k"] == pytest.approx(516 / 150000 * 100000)
+    assert place["population_year"] == 2023
     totals = rated.where(F.col("municipality") == "NÃO INFORMADO").collect()
     assert totals and all(r["rate_100k"] is None for r in totals)
 
@@ -78,7 +78,7 @@ def test_state_rate_uses_state_population(spark):
     df = spark.createDataFrame([(dt.date(2023, 3, 1), "PE", 90.0), (dt.date(2023, 3, 1), "RJ", 5.0)],
                                "date DATE, state STRING, value DOUBLE")
     rows = {r["state"]: r for r in enrich.add_state_rate(df, _population(spark), fx.units(spark)).collect()}
-    assert rows["PE"]["rate_100k"] == pytest.approx(90 / 9058931 * 100000)
+    assert rows["PE"]["rate_100k"] == pytest.approx(90 / 1200300 * 100000)
     assert rows["RJ"]["rate_100k"] is None
 
 

@@ -47,9 +47,6 @@ CELL_CASES = [
     ("validate_landed_files", PS.VALIDATE_LANDED_FILES_SQL),
     ("load_population", PS.LOAD_POPULATION_SQL),
     ("population_for_years", PS.POPULATION_FOR_YEARS_SQL),
-    ("attach_state_geometry", ST.ATTACH_STATE_GEOMETRY_SQL),
-    ("query_state_yearly_rated", ST.QUERY_STATE_YEARLY_RATED_SQL),
-    ("query_state_monthly", ST.QUERY_STATE_MONTHLY_SQL),
     ("state_panel_problems", ST.STATE_PANEL_REJECTED_ROWS_SQL),
     ("split_place_label", EN.SPLIT_PLACE_LABEL_SQL),
     ("build_municipality_registry", EN.BUILD_MUNICIPALITY_REGISTRY_SQL),
@@ -67,15 +64,18 @@ CELL_CASES = [
     ("query_municipal_yearly_rated", EN.QUERY_MUNICIPAL_YEARLY_RATED_SQL),
     ("filter_panel_by_municipality_codes", EN.FILTER_PANEL_BY_MUNICIPALITY_CODES_SQL),
     ("audit_municipal_panel", A.AUDIT_MUNICIPAL_PANEL_SQL),
-    ("audit_summary", A.AUDIT_SUMMARY_SQL),
-    ("top_discrepancies", A.TOP_DISCREPANCIES_SQL),
-    ("one_sided_groups", A.ONE_SIDED_GROUPS_SQL),
 ]
 
 STATE_CASES = [
     ("build_state_panel", ST.STATE_PANEL_SQL),
     ("add_state_rate", ST.ADD_STATE_RATE_SQL),
     ("audit_state_panel", A.AUDIT_STATE_PANEL_SQL),
+    ("attach_state_geometry", ST.ATTACH_STATE_GEOMETRY_SQL),
+    ("query_state_yearly_rated", ST.QUERY_STATE_YEARLY_RATED_SQL),
+    ("query_state_monthly", ST.QUERY_STATE_MONTHLY_SQL),
+    ("audit_summary", A.AUDIT_SUMMARY_SQL),
+    ("top_discrepancies", A.TOP_DISCREPANCIES_SQL),
+    ("one_sided_groups", A.ONE_SIDED_GROUPS_SQL),
 ]
 
 
@@ -92,6 +92,10 @@ def test_municipal_panel_matches_sql(spark, data_dir, folder_name):
     assert_same_rows(jobs.build_municipal_panel(spark, folder), folder, S.MUNICIPAL_PANEL_SQL)
 
 
+def test_manifest_counts_files_that_left_a_year(spark, odd):
+    assert_same_rows(jobs.panel_manifest(spark, odd), odd, S.PANEL_MANIFEST_SQL)
+
+
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_sql(spark, sf001, name, sql):
     assert_same_rows(getattr(jobs, name)(spark, sf001), sf001, sql)
@@ -109,5 +113,6 @@ def test_state_job_matches_sql(spark, sf001, name, sql):
 def test_state_panel_fails_exactly_when_rows_cannot_be_mapped(spark, odd):
     _, problems = duckdb_rows(odd, ST.STATE_PANEL_PROBLEMS_SQL)
     assert problems, "the odd tables hold unmappable state rows"
-    with pytest.raises(StatePanelError):
-        jobs.build_state_panel(spark, odd)
+    for name, _ in STATE_CASES:
+        with pytest.raises(StatePanelError):
+            getattr(jobs, name)(spark, odd)
