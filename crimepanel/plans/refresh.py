@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 from crimepanel.operators.cell_dictionary import build_cell_dictionary
 from crimepanel.plans import municipal as M
 
-_PAIR = ["file_year", "source_file", "published_at"]
-
 
 def changed_file_years(stored_manifest: DataFrame, current_manifest: DataFrame) -> list[int]:
-    """File years whose set of current publications differs between two manifests."""
-    old = stored_manifest.select(F.col("file_year").cast("int").alias("file_year"), "source_file", "published_at")
-    new = current_manifest.select(F.col("file_year").cast("int").alias("file_year"), "source_file", "published_at")
+    """File years whose current publications differ between two manifests.
+
+    Row counts are compared too, as a publication may land in several parts.
+    """
+    columns = F.col("file_year").cast("int").alias("file_year"), "source_file", "published_at", "rows"
+    old, new = stored_manifest.select(*columns), current_manifest.select(*columns)
     differing = old.exceptAll(new).unionByName(new.exceptAll(old)).select("file_year").distinct()
     return sorted(r["file_year"] for r in differing.collect())
 

@@ -54,6 +54,13 @@ def test_stream_follows_a_file_to_another_year(spark, scratch):
     assert found(M.read_stored_panel(spark, scratch)) == [(2018, 7.0), (2019, 6.0), (2020, 1.0)]
 
 
+def test_stream_adds_the_rest_of_a_publication(spark, scratch):
+    vocabulary = fx.units(spark), fx.catalog(spark), fx.aliases(spark)
+    apply_workbook_batch(rows(spark, *FIRST), 0, scratch, *vocabulary)
+    apply_workbook_batch(rows(spark, ("a", 2018, 1, "PE", 30)), 1, scratch, *vocabulary)
+    assert found(M.read_stored_panel(spark, scratch)) == [(2018, 42.0), (2020, 1.0)]
+
+
 def test_a_store_may_start_with_refused_files_only(spark, scratch):
     panel = M.build_municipal_panel(
         spark, rows(spark, ("a", 2018, 1, "", 5)), fx.units(spark), fx.catalog(spark), fx.aliases(spark), scratch
