@@ -143,7 +143,8 @@ def quality(
     any trusted text all are kept, with a null perplexity.
     """
     wanted = trusted_ids.select(F.col(id).alias("__id")).distinct()
-    trusted = docs.join(wanted, docs[id] == F.col("__id"), "left_semi")
+    # The ids grow with the corpus, so they are never broadcast, however few there are.
+    trusted = docs.join(wanted.hint("merge"), docs[id] == F.col("__id"), "left_semi")
     models = train(trusted, text, lang)
     scored = docs.select(id, lang, perplexity(docs, models, text, lang).alias("perplexity")).checkpoint()
     named = scored.withColumn("model", model_name(models, lang))
