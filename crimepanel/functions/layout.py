@@ -21,7 +21,7 @@ from crimepanel.vocabulary import (
 
 
 class LayoutError(ValueError):
-    """A workbook lacks required columns."""
+    """A workbook lacks required columns, or several of its headers mean the same."""
 
 
 def fold_header(name: str) -> str:
@@ -32,6 +32,9 @@ def fold_header(name: str) -> str:
 def conform_layout(df: DataFrame, required: list[str], padded: list[str]) -> DataFrame:
     """Rename columns to their folded headers, check ``required`` and add absent ``padded`` ones as null text."""
     folded = [fold_header(c) for c in df.columns]
+    repeated = sorted({c for c in folded if folded.count(c) > 1})
+    if repeated:
+        raise LayoutError(f"several headers mean {repeated}; found {df.columns}")
     renamed = df.toDF(*folded)
     missing = [c for c in required if c not in folded]
     if missing:

@@ -17,14 +17,19 @@ from crimepanel.functions.cleaning import clean_weights as clean_weights_col
 from crimepanel.functions.cleaning import month_from_name, row_value
 from crimepanel.functions.cleaning import reference_month as reference_month_col
 from crimepanel.functions.text import normalize_key as normalize_key_col
-from crimepanel.functions.layout import conform_municipal_layout
-from crimepanel.operators import audit, enrich, filters, quality, rollups
+from crimepanel.functions.layout import stack_files
+from crimepanel.operators import audit, comparison, enrich, filters, quality, rollups
 from crimepanel.operators import harmonize as H
 from crimepanel.operators.cell_dictionary import build_cell_dictionary, with_label
 from crimepanel.plans import municipal as M
 from crimepanel.plans import state as S
 from crimepanel.plans.export import export_panel_csv as export_csv
 from crimepanel.plans.queries import query_municipal, rank_by_rate as rank_rows
+from crimepanel.plans.requests import answer_requests
+from crimepanel.plans.revisions import first_versions, panel_revisions, republished_years
+from crimepanel.plans.sheets import build_panel_from_sheets as build_from_sheets
+from crimepanel.plans.sheets import refused_sheet_layouts as refused_layouts
+from crimepanel.plans.store import stored_panel
 from crimepanel.session import scratch_table_dir
 from crimepanel.sources import boundaries as B
 from crimepanel.sources import landing as LD
@@ -32,6 +37,8 @@ from crimepanel.sources import population as P
 from crimepanel.sources.tables import Landed
 from crimepanel.vocabulary import MUNICIPAL_FIRST_YEAR, MUNICIPAL_LAST_YEAR
 
+# Tables that a municipal panel is made from.
+PANEL_TABLES = ["vde_raw", "federal_units", "indicator_catalog", "indicator_aliases"]
 # Years for which population stand-ins and per-year populations are reported.
 REPORT_FIRST_YEAR, REPORT_LAST_YEAR = 2014, 2024
 
@@ -67,8 +74,11 @@ class Context:
         return M.current_workbook_rows(self.t.vde_raw, self.t.federal_units, self.versions)
 
     def panel(self) -> DataFrame:
-        fu, cat, al = self.vocab()
-        return M.municipal_panel(self.t.vde_raw, fu, cat, al, self.versions, self.cells)
+        """The stored municipal panel, built first if this session has none for these tables as they are now."""
+        return stored_panel(
+            self.spark, [self.t.path(name) for name in PANEL_TABLES],
+            lambda store: M.build_municipal_panel(self.spark, self.t.vde_raw, *self.vocab(), store, self.versions, self.cells),
+        )
 
     def yearly(self) -> DataFrame:
         return rollups.rollup_yearly(self.panel())
@@ -176,8 +186,9 @@ def select_value(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conform_layout(spark: SparkSession, folder: str) -> DataFrame:
-    """Municipal workbook rows with folded headers, required columns checked and value columns padded."""
-    return conform_municipal_layout(Landed(spark, folder).vde_raw)
+    """Rows of both workbook series with folded headers, stacked by column name."""
+    t = Landed(spark, folder)
+    return stack_files([t.vde_raw.withColumn("series", F.lit(H.MUNICIPAL)), t.classic_raw.withColumn("series", F.lit(H.STATE))])
 
 
 # Population, registry and boundaries.
@@ -269,6 +280,28 @@ def export_panel_csv(spark: SparkSession, folder: str) -> DataFrame:
     return export_csv(spark, Context(spark, folder).panel(), out)
 
 
+def publication_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Panel figures that republished workbooks added, removed or revised since their first publication."""
+    ctx = Context(spark, folder)
+    years = F.broadcast(republished_years(ctx.versions))
+    rows = ctx.t.vde_raw.join(years, "file_year", "left_semi")
+    first = M.municipal_panel(rows, *ctx.vocab(), first_versions(ctx.versions), ctx.cells)
+    return panel_revisions(first, ctx.panel().join(years, "file_year", "left_semi"))
+
+
+def build_panel_from_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and store the panels of newly landed sheets whose headers drift; return the municipal one."""
+    ctx = Context(spark, folder)
+    store = scratch_table_dir(spark, "sheets")
+    return build_from_sheets(spark, ctx.t.table("sheet_layouts"), ctx.t.table("sheet_rows"), *ctx.vocab(), store)
+
+
+def refused_sheet_layouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed sheets whose headers can't be used, why, and how many rows that holds back."""
+    t = Landed(spark, folder)
+    return refused_layouts(t.table("sheet_layouts"), t.table("sheet_rows"))
+
+
 def build_state_panel(spark: SparkSession, folder: str) -> DataFrame:
     t = Landed(spark, folder)
     store = scratch_table_dir(spark, "state_panel")
@@ -413,6 +446,26 @@ def unmapped_indicators(spark: SparkSession, folder: str) -> DataFrame:
     return quality.unmapped_indicators(with_label(ctx.current_rows(), ctx.cells))
 
 
+def reporting_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Months each state left unreported, so that partial years aren't read as falling figures."""
+    return comparison.reporting_completeness(Context(spark, folder).panel())
+
+
+def breakdown_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly state figures by agent, weapon and age band, which the panel sums away."""
+    ctx = Context(spark, folder)
+    accepted = M.accepted_workbook_rows(ctx.t.vde_raw, ctx.t.federal_units, ctx.versions)
+    return comparison.breakdown_profile(
+        M.harmonized_rows(accepted, *ctx.vocab(), ctx.cells, keep=tuple(comparison.DIMENSIONS.values()))
+    )
+
+
+def compare_series_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the municipal and the state series disagree where both report."""
+    ctx = Context(spark, folder)
+    return comparison.compare_series_overlap(ctx.panel(), ctx.state_panel(), ctx.t.indicator_catalog)
+
+
 # Reconciliation.
 
 def audit_municipal_panel(spark: SparkSession, folder: str) -> DataFrame:
@@ -478,6 +531,20 @@ def query_municipal_by_code(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+REQUESTS = {
+    1: {"state": "pernambuco", "typology": "HOMICIDIO", "year": [2019, 2020]},
+    2: {"state": "sp", "municipality": "nova ITAPORA", "category": "victims"},
+    3: {"state": "Bahia", "category": "drugs", "year": 2021},
+    4: {"state": "Atlântida"},
+}
+
+
+def answer_request_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Several users' requests, one of them invalid, answered from the same stored panel."""
+    ctx = Context(spark, folder)
+    return answer_requests(ctx.panel(), *ctx.vocab(), ctx.population(), REQUESTS)
+
+
 def query_state_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly vehicle robberies of Pernambuco and São Paulo from the closed state series."""
     ctx = Context(spark, folder)
@@ -489,11 +556,10 @@ def query_state_yearly_rated(spark: SparkSession, folder: str) -> DataFrame:
     """Every state and indicator by year with rates per 100,000 and state boundaries."""
     ctx = Context(spark, folder)
     fu, cat, al = ctx.vocab()
-    yearly = S.query_state(ctx.state_panel(), fu, cat, al, granularity="year")
-    rated = enrich.add_state_rate(yearly, ctx.population(), fu)
-    out = enrich.attach_state_geometry(rated, ctx.boundaries(), fu)
-    return out.select("year", "state", "typology", "category", "measure", "value", "population_year",
-                      "rate_100k", "geometry")
+    return S.query_state(
+        ctx.state_panel(), fu, cat, al, granularity="year", relative=True, geometry=True,
+        population=ctx.population(), boundaries=ctx.boundaries(),
+    )
 
 
 def rank_by_rate(spark: SparkSession, folder: str) -> DataFrame:

@@ -102,12 +102,13 @@ def inferred_measure() -> F.Column:
 
 
 def harmonized_rows(rows: DataFrame, federal_units: DataFrame, catalog: DataFrame, aliases: DataFrame,
-                    cells: DataFrame | None = None) -> DataFrame:
+                    cells: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Workbook rows with state, month, indicator, measure and the row's value.
 
     Output columns: file_year, date, state, municipality, typology, category,
     measure, known, evento, value, female, male, unspecified.  State or date is
     null where the cell is unreadable; callers decide whether to reject or skip.
+    Raw columns named in ``keep`` come last, unchanged.
 
     State, date and label cells are looked up in the cell dictionary (built
     here when not given).  Value cells are cleaned in one projection and
@@ -132,12 +133,13 @@ def harmonized_rows(rows: DataFrame, federal_units: DataFrame, catalog: DataFram
         clean_counts("feminino").alias("female"),
         clean_counts("masculino").alias("male"),
         clean_counts("nao_informado").alias("unspecified"),
+        *keep,
     )
     by_sex = sex_sum(F.col("female"), F.col("male"), F.col("unspecified"))
     value = pick_value(F.col("measure"), F.col("__victims"), F.col("__total"), F.col("__kg"), by_sex)
     return cleaned.select(
         "file_year", "date", "state", "municipality", "typology", "category", "measure", "known", "evento",
-        value.alias("value"), "female", "male", "unspecified",
+        value.alias("value"), "female", "male", "unspecified", *keep,
     )
 
 
@@ -228,6 +230,8 @@ def build_municipal_panel(
     catalog: DataFrame,
     aliases: DataFrame,
     store_dir: str,
+    versions: DataFrame | None = None,
+    cells: DataFrame | None = None,
 ) -> DataFrame:
     """Build the panel, store it and its manifest under ``store_dir`` and return the stored panel.
 
@@ -235,8 +239,8 @@ def build_municipal_panel(
     ``<store_dir>/manifest`` the current publications per file year and
     ``<store_dir>/rejected`` the rejected files.
     """
-    cells = build_cell_dictionary(vde_raw, federal_units, catalog, aliases)
-    versions = workbook_versions(vde_raw, federal_units, cells)
+    cells = cells if cells is not None else build_cell_dictionary(vde_raw, federal_units, catalog, aliases)
+    versions = versions if versions is not None else workbook_versions(vde_raw, federal_units, cells)
     panel = municipal_panel(vde_raw, federal_units, catalog, aliases, versions, cells)
     write_panel(panel, f"{store_dir}/panel")
     write_manifest(panel_manifest_rows(versions), store_dir)

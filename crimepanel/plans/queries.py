@@ -39,12 +39,15 @@ def query_municipal(
     boundaries: DataFrame | None = None,
     first_year: int = MUNICIPAL_FIRST_YEAR,
     last_year: int = MUNICIPAL_LAST_YEAR,
+    population_year: bool = False,
+    ordered: bool = True,
 ) -> DataFrame:
     """Filter, roll up and enrich the municipal panel.
 
     ``year`` selects files and then rows, so a row dated in another year than
     its file is dropped unless both years are asked for.  Municipalities are
     names (folded match) or seven-digit codes (resolved through ``registry``).
+    ``population_year`` also shows which year's population a rate stands on.
     """
     if granularity not in ("month", "year"):
         raise ValueError(f"granularity must be 'month' or 'year', got {granularity!r}")
@@ -74,14 +77,15 @@ def query_municipal(
     if relative:
         if population is None:
             raise ValueError("rates need the population table")
-        out = enrich.add_municipal_rate(out, population, federal_units).drop("population_year")
-        columns.append("rate_100k")
+        out = enrich.add_municipal_rate(out, population, federal_units)
+        columns += ["population_year", "rate_100k"] if population_year else ["rate_100k"]
     if geometry:
         if registry is None or boundaries is None:
             raise ValueError("geometry needs the registry and the boundaries")
         out = enrich.attach_municipal_geometry(enrich.add_municipality_code(out, registry), boundaries)
         columns += ["municipality_code", "geometry"]
-    return out.select(*columns).orderBy("state", "municipality", "typology", columns[0])
+    out = out.select(*columns)
+    return out.orderBy("state", "municipality", "typology", columns[0]) if ordered else out
 
 
 def rank_by_rate(rated_yearly: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crimepanel.functions.cleaning import clean_counts, month_from_name
+from crimepanel.operators import enrich
 from crimepanel.operators.filters import dated_in_years, resolve_state_arguments, resolve_typology_arguments, resolve_years
 from crimepanel.operators.harmonize import STATE, harmonize_classic, resolve_states
 from crimepanel.operators.rollups import apply_granularity
@@ -87,8 +88,16 @@ def query_state(
     typology=None,
     year=None,
     granularity: str = "month",
+    relative: bool = False,
+    geometry: bool = False,
+    population: DataFrame | None = None,
+    boundaries: DataFrame | None = None,
 ) -> DataFrame:
-    """Filter the state panel as a user asks; no year means the whole 2015–2022 coverage."""
+    """Filter the state panel as a user asks; no year means the whole 2015–2022 coverage.
+
+    ``relative`` adds rates per 100,000 with the population year they stand on,
+    ``geometry`` the state's boundary.
+    """
     out = panel
     years = resolve_years(year, STATE_FIRST_YEAR, STATE_LAST_YEAR) if year is not None else list(
         range(STATE_FIRST_YEAR, STATE_LAST_YEAR + 1)
@@ -99,4 +108,16 @@ def query_state(
     if typology is not None:
         out = out.where(F.col("typology").isin(resolve_typology_arguments(typology, catalog, aliases, STATE)))
     out = apply_granularity(out, granularity, ["state", "typology", "category", "measure"])
-    return out.orderBy("state", "typology", "year" if granularity == "year" else "date")
+    time = "year" if granularity == "year" else "date"
+    columns = [time, "state", "typology", "category", "measure", "value"]
+    if relative:
+        if population is None:
+            raise ValueError("rates need the population table")
+        out = enrich.add_state_rate(out, population, federal_units)
+        columns += ["population_year", "rate_100k"]
+    if geometry:
+        if boundaries is None:
+            raise ValueError("geometry needs the boundaries")
+        out = enrich.attach_state_geometry(out, boundaries, federal_units)
+        columns.append("geometry")
+    return out.select(*columns).orderBy("state", "typology", time)

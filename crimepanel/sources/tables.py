@@ -12,10 +12,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crimepanel.functions.layout import conform_municipal_layout, conform_state_layout
+
+
+def table_path(folder: str, name: str) -> str:
+    return f"{folder.rstrip('/')}/{name}.parquet"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Lazily read ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(folder, name))
 
 
 @dataclass(frozen=True)
@@ -28,13 +34,18 @@ class Landed:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 
+    def path(self, name: str) -> str:
+        return table_path(self.folder, name)
+
     @property
     def vde_raw(self) -> DataFrame:
-        return self.table("vde_raw")
+        """Municipal workbook rows under their folded headers, absent value columns as nulls."""
+        return conform_municipal_layout(self.table("vde_raw"))
 
     @property
     def classic_raw(self) -> DataFrame:
-        return self.table("classic_raw")
+        """State workbook rows under their folded headers."""
+        return conform_state_layout(self.table("classic_raw"))
 
     @property
     def sidra_files(self) -> DataFrame:
