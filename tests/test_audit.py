@@ -26,8 +26,8 @@ def test_injected_faults_are_found(spark):
     dropped = panel.where(F.col("date") != dt.date(2023, 3, 1))
     shifted = dropped.withColumn(
         "value",
-        F.when(F.col("municipality") == "Recife", F.col("value") + 1)
-        .when(F.col("municipality") == "Petrolina", F.col("value") + 0.005)
+        F.when(F.col("municipality") == "Serra Clara", F.col("value") + 1)
+        .when(F.col("municipality") == "Porto Velado", F.col("value") + 0.005)
         .otherwise(F.col("value")),
     )
     extra = panel.where(F.col("typology") == "Estupro").withColumn("municipality", F.lit("LOCALIDADE FICTÍCIA"))
@@ -36,12 +36,12 @@ def test_injected_faults_are_found(spark):
     by_status = {}
     for r in report.collect():
         by_status.setdefault(r["status"], []).append(r)
-    assert {r["municipality"] for r in by_status["different"]} == {"Recife"}
+    assert {r["municipality"] for r in by_status["different"]} == {"Serra Clara"}
     assert all(r["diff"] == 1.0 for r in by_status["different"])
     assert {r["date"] for r in by_status["raw_only"]} == {dt.date(2023, 3, 1)}
     assert all(r["panel_value"] == 0 and r["diff"] == r["raw_value"] for r in by_status["raw_only"])
     (added,) = by_status["panel_only"]
-    assert added["municipality"] == "LOCALIDADE FICTÍCIA" and added["diff"] == -28 and added["raw_value"] == 0
+    assert added["municipality"] == "LOCALIDADE FICTÍCIA" and added["diff"] == -23 and added["raw_value"] == 0
     reports = audit.labelled_reports(report, report.limit(0).select("state", "date", "typology", "raw_value", "panel_value", "diff", "status"))
     summary = audit.audit_summary(reports).first()
     assert summary["different"] == len(by_status["different"]) and summary["panel_only"] == 1
