@@ -20,17 +20,21 @@ BLOCK = 2048
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that read unlike the trusted text of their language, and empty ones."""
-    _, models, limits = language_model.quality(docs, jobs.trusted_documents(spark, folder))
-    score = language_model.perplexity(docs, models)
-    return docs.where(language_model.within_limit(score, models, limits)).select(COLUMNS)
+    judged = language_model.quality(docs, jobs.trusted_documents(spark, folder))
+    return without(docs, judged.where(~F.col("keep")))
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` but for the dropped ids; these are written first, so that their known size decides the join."""
+    path = scratch_table_dir(docs.sparkSession, "dropped")
+    dropped.select("doc_id").write.parquet(path)
+    return docs.join(docs.sparkSession.read.parquet(path), "doc_id", "left_anti").select(COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
     groups = simhash.near_duplicates(docs, words=3, distance=3)
-    path = scratch_table_dir(spark, "copies")
-    groups.where("doc_id != component_id").select("doc_id").write.parquet(path)
-    return docs.join(spark.read.parquet(path), "doc_id", "left_anti").select(COLUMNS)
+    return without(docs, groups.where("doc_id != component_id"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -73,7 +73,7 @@ def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity of every document under a model of trusted text, and whether it is kept."""
-    return language_model.quality(_table(spark, folder, "documents"), trusted_documents(spark, folder))[0]
+    return language_model.quality(_table(spark, folder, "documents"), trusted_documents(spark, folder))
 
 
 def tokens_of_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Text quality from an interpolated modified Kneser-Ney model of trusted text.
 
-The model predicts each character from the two before it.  Characters fall into
-128 classes, so a language's model has a fixed size however much text it has seen.
+The model predicts each character from the three before it.  Its counts stay in
+distributed tables that grow with the trusted text.  Documents are scored in
+groups: a group asks once for each different run of four characters it holds, the
+questions are joined to the counts, and the answers go back to the group's texts.
 """
 
 from __future__ import annotations
@@ -10,158 +12,200 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CLASSES = 128
+#: Characters in a gram, each in 16 bits of a long, the last one lowest.
+ORDER = 4
+BITS = 16
 #: A language with less than this share of the trusted text shares one model with
 #: all others of its kind; so there are at most 33 models.
 OWN_MODEL = 1 / 32
 SHARED = "*"
+#: Of the trusted documents, one in so many sets the limits instead of being learned.
+HELD_OUT = 4
 
 
-def _classes() -> np.ndarray:
-    """Class of each code point: printable ASCII its own, white space one, all others by code point."""
-    table = (96 + np.arange(0x110000) % 32).astype(np.int32)
-    table[:33] = 32
-    table[33:127] = np.arange(33, 127)
-    return table
+def grams(text: str) -> np.ndarray:
+    """Each character with its three predecessors as one number; texts start after three zeros.
 
+    White space and control characters count as spaces.  Characters beyond the
+    first 65,536 share the number of one within.
+    """
+    codes = np.frombuffer(text.encode("utf-32-le", "replace"), dtype=np.uint32).astype(np.uint16)
+    line = np.concatenate([np.zeros(ORDER - 1, dtype=np.int64), np.maximum(codes, 32)])
+    found = line[ORDER - 1 :].copy()
+    for back in range(1, ORDER):
+        found |= line[ORDER - 1 - back : len(line) - back] << (BITS * back)
+    return found
 
-CLASS = _classes()
-START = 0
 
+def _grouped(docs: DataFrame, groups: int) -> DataFrame:
+    """``docs`` (``id``, ``text``, ``lang``) as compressed packs of rows with their ``group``, which depends on the id alone."""
 
-def trigrams(text: str) -> np.ndarray:
-    """Each character with its two predecessors as one number; texts start after two start signs."""
-    codes = np.frombuffer(text.encode("utf-32-le", "replace"), dtype=np.uint32)
-    line = np.concatenate([[START, START], CLASS[codes]])
-    return (line[:-2] * CLASSES + line[1:-1]) * CLASSES + line[2:]
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        options = pa.ipc.IpcWriteOptions(compression="zstd")
+        for batch in batches:
+            rows = pa.Table.from_batches([batch]).sort_by("group")
+            numbers, starts = np.unique(rows["group"].to_numpy(), return_index=True)
+            packs = []
+            for start, stop in zip(starts, [*starts[1:], len(rows)]):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+                    writer.write_table(rows.slice(start, stop - start).combine_chunks())
+                packs.append(sink.getvalue().to_pybytes())
+            yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), pa.array(packs, pa.binary())], ["group", "pack"])
 
+    return docs.withColumn("group", _group("id", groups)).mapInArrow(packed, "group int, pack binary")
 
-def count_trigrams(docs: DataFrame, text: str, lang: str) -> DataFrame:
-    """``lang``, ``gram`` and ``n`` over all texts; counted within each task first."""
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums: dict[str, np.ndarray] = {}
-        for batch in batches:
-            for value, name in zip(batch["text"], batch["lang"]):
-                if value:
-                    if name not in sums:
-                        if len(sums) >= 32:
-                            yield from map(_nonzero, sums, sums.values())
-                            sums.clear()
-                        sums[name] = np.zeros(CLASSES**3, dtype=np.int64)
-                    grams, n = np.unique(trigrams(value), return_counts=True)
-                    sums[name][grams] += n
-        yield from map(_nonzero, sums, sums.values())
+def _group(id: str, groups: int) -> Column:
+    return F.pmod(F.xxhash64(id), F.lit(groups)).cast("int")
 
-    rows = docs.select(F.col(text).alias("text"), F.coalesce(lang, F.lit(SHARED)).alias("lang"))
-    return rows.mapInPandas(counted, "lang string, gram int, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
+def _unpacked(packs: pd.DataFrame) -> Iterator[tuple]:
+    """``id``, ``text`` and ``lang`` of every row."""
+    for pack in packs["pack"]:
+        rows = pa.ipc.open_stream(pack).read_all()
+        yield from zip(*(rows[c].to_pylist() for c in ("id", "text", "lang")))
 
-def _nonzero(lang: str, sums: np.ndarray) -> pd.DataFrame:
-    at = np.flatnonzero(sums)
-    return pd.DataFrame({"lang": lang, "gram": at.astype(np.int32), "n": sums[at]})
 
+def count_grams(packs: DataFrame, learned: DataFrame) -> DataFrame:
+    """``group``, ``lang`` and every different ``gram`` of the group's texts, with its number ``n`` in learned ones.
 
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Natural logarithm of every class's probability after every two classes.
+    ``learned`` has the ``id`` and ``group`` of the documents to learn from.
+    """
 
-    Trigrams use their counts, pairs and single classes the number of different
-    classes seen before them.  Each order has its own three discounts, for counts
-    of one, two and more, and hands the discounted mass to the order below.
+    def counted(packed: pd.DataFrame, chosen: pd.DataFrame) -> pd.DataFrame:
+        known, found = set(chosen["id"]), {}
+        for id, text, lang in _unpacked(packed):
+            if text:
+                own, n = np.unique(grams(text), return_counts=True)
+                found.setdefault(lang or SHARED, []).append((own, n * (id in known)))
+        tables = []
+        for lang, parts in found.items():
+            gram, at = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
+            n = np.bincount(at, np.concatenate([p[1] for p in parts])).astype(np.int64)
+            tables.append(pd.DataFrame({"group": packed["group"].iat[0], "lang": lang, "gram": gram, "n": n}))
+        # Joined text columns come in chunks, which Spark doesn't take.
+        return pd.concat(tables).astype({"lang": object}) if tables else pd.DataFrame({"group": [], "lang": [], "gram": [], "n": []})
+
+    return packs.groupBy("group").cogroup(learned.groupBy("group")).applyInPandas(
+        counted, "group int, lang string, gram long, n long"
+    )
+
+
+def probabilities(counts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``model``, ``gram`` and ``p``, the probability of each wanted gram's last character after the others.
+
+    ``counts`` has ``model``, ``gram`` and ``n``.  Whole grams use their counts,
+    shorter ones the number of different characters seen before them.  Each length
+    has its own three discounts, for counts of one, two and more, and hands the
+    discounted mass to the length below.
     """
-    three = counts.reshape(CLASSES, CLASSES, CLASSES).astype(np.float64)
-    two = (three > 0).sum(axis=0).astype(np.float64)
-    one = (two > 0).sum(axis=0).astype(np.float64)
-    below = np.full(CLASSES, 1 / CLASSES)
-    for level in (one, two, three):
-        below = _interpolated(level, below)
-    return np.log(below).astype(np.float32).ravel()
-
-
-def _interpolated(counts: np.ndarray, below: np.ndarray) -> np.ndarray:
-    n = [max(1.0, float((counts == c).sum())) for c in (1, 2, 3, 4)]
-    share = n[0] / (n[0] + 2 * n[1])
-    discounts = np.clip([0.0, *(c - (c + 1) * share * n[c] / n[c - 1] for c in (1, 2, 3))], 0.05, [1, 0.95, 1.95, 2.95])
-    discounts[0] = 0
-    off = discounts[np.minimum(counts, 3).astype(np.int8)]
-    total = counts.sum(axis=-1, keepdims=True)
-    seen = total > 0
-    safe = np.where(seen, total, 1)
-    return np.where(seen, (counts - off) / safe + off.sum(axis=-1, keepdims=True) / safe * below, below)
-
-
-def train(trusted: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, np.ndarray]:
-    """A model per language of the trusted text, and ``"*"``, of all of it, for small, new and null languages."""
-    counts = count_trigrams(trusted, text, lang).checkpoint()
-    sizes = counts.groupBy("lang").agg(F.sum("n").alias("size"))
-    total = sizes.agg(F.sum("size")).first()[0] or 0
-    large = [r["lang"] for r in sizes.where(F.col("size") >= total * OWN_MODEL).collect() if r["lang"] != SHARED] if total else []
-    # At most 33 languages with a fixed number of trigrams each.
-    pooled = counts.groupBy("gram").agg(F.sum("n").alias("n")).select(F.lit(SHARED).alias("lang"), "gram", "n")
-    kept = counts.where(F.col("lang").isin(large)).unionByName(pooled).toPandas()
-    models = {}
-    for name, rows in kept.groupby("lang"):
-        dense = np.zeros(CLASSES**3)
-        dense[rows["gram"].to_numpy()] = rows["n"].to_numpy()
-        models[name] = kneser_ney(dense)
-    return models
-
-
-def perplexity(docs: DataFrame, models: dict[str, np.ndarray], text: str = "text", lang: str = "lang") -> Column:
-    """Column with each whole text's perplexity per character; null for null and empty texts."""
-    sent = docs.sparkSession.sparkContext.broadcast(models)
-
-    @F.pandas_udf("double")
-    def of(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        known = sent.value
-        for texts, langs in batches:
-            yield pd.Series([
-                float(np.exp(-known.get(name, known[SHARED])[trigrams(t)].mean(dtype=np.float64))) if t and known else None
-                for t, name in zip(texts, langs)
-            ], dtype="float64")
-
-    return of(docs[text], docs[lang])
-
-
-def model_name(models: dict[str, np.ndarray], lang: str = "lang") -> Column:
-    """The model that a row's language uses."""
-    return F.when(F.col(lang).isin([m for m in models if m != SHARED]), F.col(lang)).otherwise(SHARED)
+    levels = [counts]
+    for size in range(ORDER - 1, 0, -1):
+        shorter = F.col("gram").bitwiseAND(F.lit((1 << BITS * size) - 1)).alias("gram")
+        levels.insert(0, levels[0].groupBy("model", shorter).agg(F.count("*").alias("n")))
+    scored = wanted.select("model", "gram").withColumn("p", F.lit(2.0**-BITS))
+    for size, level in enumerate(levels, 1):
+        # One row a model, so at most 33.
+        kept = level.join(F.broadcast(_discounts(level)), "model").withColumn(
+            "off", F.get("discounts", F.least("n", F.lit(3)).cast("int") - 1)
+        )
+        own = kept.select("model", F.col("gram").alias("own"), (F.col("n") - F.col("off")).alias("rest"))
+        before = kept.groupBy("model", F.shiftrightunsigned("gram", BITS).alias("before")).agg(
+            F.sum("n").alias("total"), F.sum("off").alias("freed")
+        )
+        # Tables by single characters have at most 65,536 rows a model.
+        own, before = F.broadcast(own) if size == 1 else own, F.broadcast(before) if size <= 2 else before
+        last = F.col("gram") if size == ORDER else F.col("gram").bitwiseAND(F.lit((1 << BITS * size) - 1))
+        scored = (
+            scored.withColumns({"own": last, "before": F.shiftrightunsigned(last, BITS)})
+            .join(own, ["model", "own"], "left").join(before, ["model", "before"], "left")
+            .select("model", "gram", F.coalesce(
+                (F.coalesce("rest", F.lit(0.0)) + F.col("freed") * F.col("p")) / F.col("total"), "p"
+            ).alias("p"))
+        )
+    return scored
+
+
+def _discounts(level: DataFrame) -> DataFrame:
+    """Per model, what to take off counts of one, two and more, from how many grams occur one to four times."""
+    times = [F.greatest(F.lit(1), F.count_if(F.col("n") == c)) for c in (1, 2, 3, 4)]
+    share = times[0] / (times[0] + 2 * times[1])
+    off = [F.greatest(F.lit(0.05), F.least(F.lit(c - 0.05), c - (c + 1) * share * times[c] / times[c - 1])) for c in (1, 2, 3)]
+    return level.groupBy("model").agg(F.array(*off).alias("discounts"))
 
 
 def quality(
-    docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.995, id: str = "doc_id", text: str = "text", lang: str = "lang"
-) -> tuple[DataFrame, dict[str, np.ndarray], dict[str, float]]:
+    docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.995, slack: float = 1.5, group_rows: int = 8192,
+    id: str = "doc_id", text: str = "text", lang: str = "lang",
+) -> DataFrame:
     """Score every text by a model of the trusted ones and judge it by its language's limit.
 
-    ``trusted_ids`` lists the ids of trusted documents.  A language's limit is the
-    perplexity that the ``quantile`` share of its trusted texts stays within.
-    Returns a table with ``id``, ``lang``, ``perplexity`` and ``keep``, the models and
-    the limits.  Texts above the limit, and null and empty ones, aren't kept; without
-    any trusted text all are kept, with a null perplexity.
+    ``trusted_ids`` lists the ids of trusted documents.  Three quarters of them are
+    learned; a language's limit is the perplexity per character that the
+    ``quantile`` share of the others stays within, but at least ``slack`` times
+    their median, as few documents say little about the extremes.  Small, new and
+    null languages use the model of all trusted text, and a model without a limit
+    the highest one.
+
+    Returns ``id``, ``lang``, ``perplexity`` and ``keep`` for every row.  Texts above
+    the limit, and null and empty ones, aren't kept; without any trusted text all
+    are kept, with a null perplexity.  Other columns of ``docs`` are not read.
     """
-    wanted = trusted_ids.select(F.col(id).alias("__id")).distinct()
-    # The ids grow with the corpus, so they are never broadcast, however few there are.
-    trusted = docs.join(wanted.hint("merge"), docs[id] == F.col("__id"), "left_semi")
-    models = train(trusted, text, lang)
-    scored = docs.select(id, lang, perplexity(docs, models, text, lang).alias("perplexity")).checkpoint()
-    named = scored.withColumn("model", model_name(models, lang))
+    rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
+    groups = max(1, -(-docs.count() // group_rows))
+    trusted = trusted_ids.select(F.col(id).cast(docs.schema[id].dataType).alias("id")).distinct()
+    held_out = F.pmod(F.xxhash64("id", F.lit("limit")), F.lit(HELD_OUT)) == 0
+    packs = _grouped(rows, groups)
+    counts = count_grams(packs, trusted.where(~held_out).withColumn("group", _group("id", groups))).checkpoint()
+
+    sizes = counts.groupBy("lang").agg(F.sum("n").alias("size")).where("size > 0")
+    total = sizes.agg(F.sum("size")).first()[0]
+    if not total:
+        return docs.select(id, lang, F.lit(None).cast("double").alias("perplexity"), F.lit(True).alias("keep"))
+    # At most 32 languages reach this share.
+    large = [r["lang"] for r in sizes.where(F.col("size") >= total * OWN_MODEL).collect() if r["lang"] != SHARED]
+    model = F.when(F.col("lang").isin(large), F.col("lang")).otherwise(SHARED)
+
+    asked = counts.select("group", model.alias("model"), "gram").distinct()
+    seen = counts.where("n > 0")
+    learned = (
+        seen.where(F.col("lang").isin(large)).select(F.col("lang").alias("model"), "gram", "n")
+        .unionByName(seen.select(F.lit(SHARED).alias("model"), "gram", "n"))
+        .groupBy("model", "gram").agg(F.sum("n").alias("n")).checkpoint()
+    )
+    known = probabilities(learned, asked.select("model", "gram").distinct())
+    answers = asked.join(known, ["model", "gram"]).select("group", "model", "gram", F.log("p").cast("float").alias("log_p"))
+
+    def scored(packed: pd.DataFrame, answered: pd.DataFrame) -> pd.DataFrame:
+        tables = {
+            name: (part["gram"].to_numpy(), part["log_p"].to_numpy()) for name, part in answered.sort_values("gram").groupby("model")
+        }
+        found = []
+        for own, value, name in _unpacked(packed):
+            score = None
+            if value:
+                gram, log_p = tables[name if name in large else SHARED]
+                score = float(np.exp(-log_p[np.searchsorted(gram, grams(value))].mean(dtype=np.float64)))
+            found.append((own, name, score))
+        return pd.DataFrame(found, columns=["id", "lang", "perplexity"])
+
+    schema = f"id {docs.schema[id].dataType.simpleString()}, lang string, perplexity double"
+    judged = packs.groupBy("group").cogroup(answers.groupBy("group")).applyInPandas(scored, schema).checkpoint()
     limits = {
         r["model"]: r["most"]
-        for r in named.join(wanted, scored[id] == F.col("__id"), "left_semi")
-        .groupBy("model").agg(F.percentile_approx("perplexity", quantile, 10_000).alias("most")).collect()
+        for r in judged.join(trusted.where(held_out), "id", "left_semi").groupBy(model.alias("model"))
+        .agg(F.greatest(
+            F.percentile_approx("perplexity", quantile, 10_000), slack * F.percentile_approx("perplexity", 0.5, 10_000)
+        ).alias("most")).where("most is not null").collect()
     }
-    return scored.withColumn("keep", within_limit(F.col("perplexity"), models, limits, lang)), models, limits
-
-
-def within_limit(score: Column, models: dict[str, np.ndarray], limits: dict[str, float], lang: str = "lang") -> Column:
-    """Whether a perplexity is within its language's limit; a language without a limit uses the highest."""
-    if not models:
-        return F.lit(True)
-    known = {name: most for name, most in limits.items() if most is not None}
-    limit = F.lit(max(known.values(), default=float("inf")))
-    for name, most in known.items():
-        limit = F.when(model_name(models, lang) == name, F.lit(most)).otherwise(limit)
-    return F.coalesce(score <= limit, F.lit(False))
+    limit = F.lit(max(limits.values(), default=float("inf")))
+    for name, most in limits.items():
+        limit = F.when(model == name, F.lit(most)).otherwise(limit)
+    return judged.select(
+        F.col("id").alias(id), F.col("lang").alias(lang), "perplexity", F.coalesce(F.col("perplexity") <= limit, F.lit(False)).alias("keep")
+    )

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -164,12 +165,49 @@ def test_quality_keeps_clean_texts(spark):
     rows += [(1000 + i, "".join(random.Random(i).choice("#$%&@!|~^") for _ in range(300)), "en") for i in range(10)]
     rows += [(2000, None, "en"), (2001, "", None)]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    judged, models, _ = language_model.quality(table, table.where("doc_id < 100").select("doc_id"))
+    judged = language_model.quality(table, table.where("doc_id < 100").select("doc_id"), group_rows=50)
     kept = {r.doc_id: r.keep for r in judged.collect()}
     assert len(kept) == len(rows) and not any(kept[i] for i in kept if i >= 1000)
     assert sum(kept[i] for i in range(200)) >= 195
-    assert np.allclose(np.exp(models["en"].astype(float)).reshape(-1, language_model.CLASSES).sum(axis=1), 1, atol=1e-4)
-    assert all(r.keep for r in language_model.quality(table, table.select("doc_id").limit(0))[0].collect())
+    assert all(r.keep for r in language_model.quality(table, table.select("doc_id").limit(0)).collect())
+    assert language_model.quality(table.limit(0), table.select("doc_id")).count() == 0
+
+
+def test_probabilities_sum_to_one_and_follow_the_formula(spark):
+    """Every character after a seen, a half-seen and an unseen beginning, and pairs of one model by hand."""
+    counted = Counter(g for i in range(20) for g in language_model.grams(prose(i)).tolist())
+    counts = spark.createDataFrame([("m", g, n) for g, n in counted.items()], "model string, gram long, n long")
+    seen = int(language_model.grams("river")[3]) >> 16
+    begins = [seen, ord("#") << 32 | seen & 0xFFFFFFFF, ord("#") * (1 << 32 | 1 << 16 | 1)]
+    wanted = spark.range(1 << 16).select(
+        F.lit("m").alias("model"), F.explode(F.array(*(F.lit(b << 16) + F.col("id") for b in begins))).alias("gram")
+    )
+    known = language_model.probabilities(counts, wanted)
+    sums = known.groupBy(F.shiftrightunsigned("gram", 16).alias("b")).agg(F.sum("p").alias("p"), F.count("*").alias("n")).collect()
+    assert len(sums) == 3 and all(abs(r.p - 1) < 1e-9 and r.n == 1 << 16 for r in sums)
+
+    def by_hand(gram, levels):
+        if not levels:
+            return 2.0**-16
+        mask = (1 << 16 * len(levels)) - 1
+        level, below = levels[-1], by_hand(gram, levels[:-1])
+        times = [max(1, sum(n == c for n in level.values())) for c in (1, 2, 3, 4)]
+        share = times[0] / (times[0] + 2 * times[1])
+        off = [min(c - 0.05, max(0.05, c - (c + 1) * share * times[c] / times[c - 1])) for c in (1, 2, 3)]
+        after = {g: n for g, n in level.items() if g >> 16 == (gram & mask) >> 16}
+        if not after:
+            return below
+        freed = sum(off[min(n, 3) - 1] for n in after.values())
+        own = after.get(gram & mask, 0)
+        return ((own - off[min(own, 3) - 1] if own else 0) + freed * below) / sum(after.values())
+
+    levels = [counted]
+    for size in (3, 2, 1):
+        levels.insert(0, Counter(g & (1 << 16 * size) - 1 for g in levels[0]))
+    some = [*list(counted)[:5], begins[1] << 16 | ord("a"), begins[2] << 16 | ord("e")]
+    asked = spark.createDataFrame([("m", g) for g in some], "model string, gram long")
+    for r in language_model.probabilities(counts, asked).collect():
+        assert abs(r.p / by_hand(r.gram, levels) - 1) < 1e-9
 
 
 def test_words_are_split_at_ascii_white_space_only():
