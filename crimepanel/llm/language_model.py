@@ -88,8 +88,7 @@ def count_grams(packs: DataFrame, learned: DataFrame) -> DataFrame:
             gram, at = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
             n = np.bincount(at, np.concatenate([p[1] for p in parts])).astype(np.int64)
             tables.append(pd.DataFrame({"group": packed["group"].iat[0], "lang": lang, "gram": gram, "n": n}))
-        # Joined text columns come in chunks, which Spark doesn't take.
-        return pd.concat(tables).astype({"lang": object}) if tables else pd.DataFrame({"group": [], "lang": [], "gram": [], "n": []})
+        return pd.concat(tables) if tables else pd.DataFrame()
 
     return packs.groupBy("group").cogroup(learned.groupBy("group")).applyInPandas(
         counted, "group int, lang string, gram long, n long"
@@ -192,7 +191,7 @@ def quality(
                 gram, log_p = tables[name if name in large else SHARED]
                 score = float(np.exp(-log_p[np.searchsorted(gram, grams(value))].mean(dtype=np.float64)))
             found.append((own, name, score))
-        return pd.DataFrame(found, columns=["id", "lang", "perplexity"])
+        return pd.DataFrame(found, columns=["id", "lang", "perplexity"], dtype=object)
 
     schema = f"id {docs.schema[id].dataType.simpleString()}, lang string, perplexity double"
     judged = packs.groupBy("group").cogroup(answers.groupBy("group")).applyInPandas(scored, schema).checkpoint()
