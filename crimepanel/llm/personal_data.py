@@ -92,9 +92,9 @@ def revealing_terms(
 ) -> DataFrame:
     """Spans of terms that reveal an identifier near them: ``row``, ``action``, ``start``, ``stop``.
 
-    The evidence for a pair of identifier and term is the number of different
-    contexts they share, so copies of a text count once; fewer than ``contexts``
-    are no evidence.  ``action`` is ``removed`` where a term gives away at least the
+    All shares are shares of documents, copies included.  The evidence for a pair
+    of identifier and term is the number of different contexts they share, so copies
+    of a text count once there; fewer than ``contexts`` are no evidence.  ``action`` is ``removed`` where a term gives away at least the
     ``remove`` share of the identifier's information, else ``generalised`` from
     ``generalise`` on.
     """
@@ -106,13 +106,14 @@ def revealing_terms(
 
     mentions = docs.select(F.col(row).alias("row"), F.col(text).alias("text")).mapInPandas(mentioned, MENTIONS).checkpoint()
     pairs = (
-        mentions.select("entity", "term", "context").distinct()
-        .groupBy("entity", "term").agg(F.count("*").alias("both")).where(F.col("both") >= contexts)
+        mentions.groupBy("entity", "term")
+        .agg(F.countDistinct("row").alias("both"), F.countDistinct("context").alias("contexts"))
+        .where(F.col("contexts") >= contexts)
         .checkpoint()
     )
     if pairs.isEmpty():
         return mentions.select("row", F.lit("").alias("action"), "start", "stop").limit(0)
-    uses = mentions.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("uses"))
+    uses = mentions.groupBy("entity").agg(F.countDistinct("row").alias("uses"))
     total = docs.count()
     # p(entity | term) / p(entity), in bits, over the bits of the entity.
     gained = F.log2(F.least(F.lit(1.0), F.col("both") / F.col("texts")) * total / F.col("uses"))

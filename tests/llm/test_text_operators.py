@@ -149,6 +149,14 @@ def test_terms_that_reveal_an_identifier_are_masked(spark):
     assert len(found) == len(rows) and len(found[0].identifiers) == 1 and found[0].terms and not found[100].terms
 
 
+def test_copies_do_not_hide_a_revealing_term(spark):
+    """The name and the address are made up for the test."""
+    texts = [f"{prose(i, 9)} zebulon ann@home.org {prose(i + 50, 9)}" for i in range(3)]
+    rows = list(enumerate(texts + texts[:1] * 60 + [prose(i + 100, 30) for i in range(700)]))
+    clean = personal_data.sanitise(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert clean.where("text like '%zebulon%'").count() == 0
+
+
 def test_toxicity_on_held_out_texts(spark):
     # The marked words stand in for insults.
     rows = [(i, prose(i, 60) + (f" {['blorgh', 'snarf'][i % 4 // 2]}" if i % 2 else "") + f" {prose(i + 9999, 20)}", i % 2) for i in range(2000)]
