@@ -29,7 +29,8 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 TERM = re.compile(r"[^\W_]{3,}")
 #: Terms counted by a task before it hands its counts on.
 HELD_TERMS = 1_000_000
-MENTIONS = "row long, entity long, context long, term string, start int, stop int"
+MENTIONS = "entity long, context long, term string, texts long"
+SPANS = "array<struct<kind string, start int, stop int>>"
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -67,18 +68,35 @@ def identifiers(text: str | None) -> list[tuple[str, int, int]]:
     return found
 
 
-def _mentions(row: int, text: str, spans: list[tuple[str, int, int]], window: int) -> Iterator[tuple]:
-    """The terms within ``window`` terms of each identifier, outside all identifiers."""
+def _terms(text: str, spans: list[tuple[str, int, int]]) -> list[re.Match]:
+    """The terms of a text outside its identifiers."""
     covered = sorted((start, stop) for _, start, stop in spans)
-    terms = [m for m in TERM.finditer(text) if not _overlaps(m.span(), covered)]
+    return [m for m in TERM.finditer(text) if not _overlaps(m.span(), covered)]
+
+
+def _distinct_terms(text: str | None) -> set[str]:
+    """The terms of a text outside its identifiers, in small letters."""
+    spans = identifiers(text)
+    return {t.lower() for t in ({m[0] for m in _terms(text, spans)} if spans else set(TERM.findall(text or "")))}
+
+
+def _mentions(text: str, spans: list[tuple[str, int, int]], window: int) -> Iterator[tuple]:
+    """Each identifier's contexts and the terms in them, at most ``window`` terms away.
+
+    The empty term stands for the identifier alone.  ``texts`` is 1 where the text
+    has the pair for the first time, so that its sum counts texts.
+    """
+    terms = _terms(text, spans)
     starts = [m.start() for m in terms]
+    seen = set()
     for kind, start, stop in spans:
         value = text[start:stop].lower() if kind in ("email", "ip") else re.sub("[^0-9]", "", text[start:stop])
-        near = terms[max(0, bisect_left(starts, start) - window) : bisect_left(starts, stop) + window]
+        near = [m[0].lower() for m in terms[max(0, bisect_left(starts, start) - window) : bisect_left(starts, stop) + window]]
         entity = xxhash.xxh64_intdigest(f"{kind}:{value}".encode()) - (1 << 63)
-        context = xxhash.xxh64_intdigest(" ".join(m[0].lower() for m in near).encode()) - (1 << 63)
-        for m in near:
-            yield row, entity, context, m[0].lower(), m.start(), m.end()
+        context = xxhash.xxh64_intdigest(" ".join(near).encode()) - (1 << 63)
+        for term in {"", *near}:
+            yield entity, context, term, int((entity, term) not in seen)
+            seen.add((entity, term))
 
 
 def _overlaps(span: tuple[int, int], covered: list[tuple[int, int]]) -> bool:
@@ -88,85 +106,104 @@ def _overlaps(span: tuple[int, int], covered: list[tuple[int, int]]) -> bool:
 
 
 def revealing_terms(
-    docs: DataFrame, window: int = 5, contexts: int = 3, generalise: float = 0.8, remove: float = 0.95, text: str = "text", row: str = "row"
+    docs: DataFrame, window: int = 5, contexts: int = 3, generalise: float = 0.8, remove: float = 0.95, text: str = "text"
 ) -> DataFrame:
-    """Spans of terms that reveal an identifier near them: ``row``, ``action``, ``start``, ``stop``.
-
-    All shares are shares of documents, copies included.  The evidence for a pair
-    of identifier and term is the number of different contexts they share, so copies
-    of a text count once there; fewer than ``contexts`` are no evidence.  ``action`` is ``removed`` where a term gives away at least the
-    ``remove`` share of the identifier's information, else ``generalised`` from
-    ``generalise`` on.
+    """Terms that reveal an identifier wherever they stand: ``term`` and ``action``.
+
+    What a term reveals is estimated from the identifier's mentions, ``window`` terms
+    to each side.  All shares are shares of documents, copies included.  The evidence
+    for a pair of identifier and term is the number of different contexts they share,
+    so copies of a text count once there; fewer than ``contexts`` are no evidence.
+    ``action`` is ``removed`` where a term gives away at least the ``remove`` share of
+    an identifier's information, else ``generalised`` from ``generalise`` on.
     """
 
     def mentioned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [m for r, t in zip(batch["row"], batch["text"]) if (s := identifiers(t)) for m in _mentions(r, t, s, window)]
-            yield pd.DataFrame(rows, columns=["row", "entity", "context", "term", "start", "stop"])
-
-    mentions = docs.select(F.col(row).alias("row"), F.col(text).alias("text")).mapInPandas(mentioned, MENTIONS).checkpoint()
-    pairs = (
-        mentions.groupBy("entity", "term")
-        .agg(F.countDistinct("row").alias("both"), F.countDistinct("context").alias("contexts"))
-        .where(F.col("contexts") >= contexts)
-        .checkpoint()
+            rows = [m for t in batch["text"] if (s := identifiers(t)) for m in _mentions(t, s, window)]
+            yield pd.DataFrame(rows, columns=["entity", "context", "term", "texts"])
+
+    counted = _written(
+        docs.select(F.col(text).alias("text")).mapInPandas(mentioned, MENTIONS)
+        .groupBy("entity", "term", "context").agg(F.sum("texts").alias("texts"))
+        .groupBy("entity", "term").agg(F.sum("texts").alias("both"), F.count("*").alias("contexts"))
+        .where(F.col("contexts") >= contexts),
+        "identifier-contexts",
     )
-    if pairs.isEmpty():
-        return mentions.select("row", F.lit("").alias("action"), "start", "stop").limit(0)
-    uses = mentions.groupBy("entity").agg(F.countDistinct("row").alias("uses"))
+    pairs = counted.where("term != ''")
+    uses = counted.where("term = ''").select("entity", F.col("both").alias("uses"))
     total = docs.count()
     # p(entity | term) / p(entity), in bits, over the bits of the entity.
-    gained = F.log2(F.least(F.lit(1.0), F.col("both") / F.col("texts")) * total / F.col("uses"))
-    judged = (
-        pairs.join(uses, "entity").join(term_frequencies(docs, text), "term")
+    gained = F.log2(F.col("both") / F.col("texts") * total / F.col("uses"))
+    return (
+        pairs.join(uses, "entity").join(term_frequencies(docs, pairs.select("term").distinct(), text), "term")
         .withColumn("share", gained / F.log2(F.lit(float(total + 1)) / F.col("uses")))
         .where(F.col("share") >= generalise)
-        .select("entity", "term", F.when(F.col("share") >= remove, "removed").otherwise("generalised").alias("action"))
-    )
-    return mentions.join(judged, ["entity", "term"]).groupBy("row", "start", "stop").agg(F.max("action").alias("action")).select(
-        "row", "action", "start", "stop"
+        .groupBy("term").agg(F.max(F.when(F.col("share") >= remove, "removed").otherwise("generalised")).alias("action"))
     )
 
 
-def term_frequencies(docs: DataFrame, text: str = "text") -> DataFrame:
-    """In how many texts each term occurs; tasks add up their own texts first."""
+def term_frequencies(docs: DataFrame, terms: DataFrame, text: str = "text") -> DataFrame:
+    """In how many texts each of the ``terms`` occurs outside identifiers; tasks add up their own texts first."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: Counter[str] = Counter()
         for batch in batches:
             for value in batch["text"]:
-                held.update(set(TERM.findall((value or "").lower())))
+                held.update(_distinct_terms(value))
                 if len(held) >= HELD_TERMS:
                     yield pd.DataFrame(held.items(), columns=["term", "texts"])
                     held.clear()
         yield pd.DataFrame(held.items(), columns=["term", "texts"])
 
     rows = docs.select(F.col(text).alias("text")).mapInPandas(counted, "term string, texts long")
-    return rows.groupBy("term").agg(F.sum("texts").alias("texts"))
+    return rows.join(terms, "term", "left_semi").groupBy("term").agg(F.sum("texts").alias("texts"))
 
 
 def find_personal_data(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document ``id`` and its ``identifiers`` and ``terms``: arrays of kind, start and end in code points.
 
-    Null and empty texts have none; an empty table gives an empty result.  Rows
-    with equal ids are told apart only by their own identifiers: they share terms.
+    Null and empty texts have none; an empty table gives an empty result.
     """
 
-    @F.pandas_udf("array<struct<kind string, start int, stop int>>")
-    def spans(batch: pd.Series) -> pd.Series:
-        return pd.Series([[dict(kind=k, start=a, stop=b) for k, a, b in identifiers(t)] for t in batch], dtype=object)
+    @F.pandas_udf(f"struct<identifiers {SPANS}, terms {SPANS}>")
+    def spans(texts: pd.Series, actions: pd.Series) -> pd.DataFrame:
+        found = [identifiers(t) for t in texts]
+        terms = [_revealing(t, s, own) for t, s, own in zip(texts, found, actions)]
+        listed = ([[dict(kind=k, start=a, stop=b) for k, a, b in s] for s in column] for column in (found, terms))
+        return pd.DataFrame(dict(zip(("identifiers", "terms"), (pd.Series(c, dtype=object) for c in listed))))
 
-    return docs.select(F.col(id), spans(docs[text]).alias("identifiers")).join(
-        _terms_by_row(docs, id, text), id, "left"
-    ).withColumn("terms", F.coalesce("terms", F.array().cast("array<struct<kind:string,start:int,stop:int>>")))
+    found = _with_actions(docs.select(id, text), id, text).select(id, spans(text, "__actions").alias("found"))
+    return found.select(id, "found.identifiers", "found.terms")
 
 
-def _terms_by_row(docs: DataFrame, id: str, text: str) -> DataFrame:
-    """Revealing terms per id, as a written table: its known size lets Spark choose how to join it."""
-    path = scratch_table_dir(docs.sparkSession, "revealing-terms")
-    span = F.struct(F.col("action").alias("kind"), "start", "stop")
-    revealing_terms(docs, text=text, row=id).groupBy("row").agg(F.sort_array(F.collect_set(span)).alias("terms")).write.parquet(path)
-    return docs.sparkSession.read.parquet(path).withColumnRenamed("row", id)
+def _with_actions(docs: DataFrame, id: str, text: str) -> DataFrame:
+    """``docs`` with ``__actions``: the revealing terms that each text has, as ``kind:term``; null for none."""
+
+    @F.pandas_udf("array<string>")
+    def terms(batch: pd.Series) -> pd.Series:
+        return pd.Series([list(_distinct_terms(t)) for t in batch], dtype=object)
+
+    revealing = _written(revealing_terms(docs, text=text), "revealing-terms")
+    held = docs.select(F.col(id).alias("__id"), F.explode(terms(text)).alias("term")).join(revealing, "term")
+    actions = held.groupBy("__id").agg(F.collect_set(F.concat_ws(":", "action", "term")).alias("__actions"))
+    found = _written(actions, "documents-with-revealing-terms")
+    return docs.join(found, docs[id].eqNullSafe(found["__id"]), "left").drop("__id")
+
+
+def _written(table: DataFrame, name: str) -> DataFrame:
+    """The table written and read again: its known size lets Spark choose how to join it."""
+    path = scratch_table_dir(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
+def _revealing(text: str | None, spans: list[tuple[str, int, int]], actions) -> list[tuple[str, int, int]]:
+    """``(kind, start, end)`` of every place of the revealing terms in a text."""
+    if actions is None or not len(actions):
+        return []
+    kinds = {term: kind for kind, term in (a.split(":", 1) for a in actions)}
+    return [(kinds[term], *m.span()) for m in _terms(text or "", spans) if (term := m[0].lower()) in kinds]
 
 
 def sanitise(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -176,19 +213,18 @@ def sanitise(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFra
     """
 
     @F.pandas_udf("string")
-    def masked(texts: pd.Series, terms: pd.Series) -> pd.Series:
-        return pd.Series([_masked(t, own) for t, own in zip(texts, terms)], dtype=object)
+    def masked(texts: pd.Series, actions: pd.Series) -> pd.Series:
+        return pd.Series([_masked(t, own) for t, own in zip(texts, actions)], dtype=object)
 
-    found = _terms_by_row(docs, id, text).withColumnsRenamed({id: "__id", "terms": "__terms"})
-    joined = docs.join(found, docs[id] == F.col("__id"), "left")
-    return joined.withColumn(text, masked(F.col(text), F.col("__terms"))).drop("__id", "__terms")
+    return _with_actions(docs, id, text).withColumn(text, masked(text, "__actions")).drop("__actions")
 
 
-def _masked(text: str | None, terms) -> str | None:
+def _masked(text: str | None, actions) -> str | None:
     if not text:
         return text
-    spans = [(a, b, f"[{kind.upper()}]") for kind, a, b in identifiers(text)]
-    spans += [(t["start"], t["stop"], "" if t["kind"] == "removed" else "[TERM]") for t in (terms if terms is not None else ())]
+    found = identifiers(text)
+    spans = [(a, b, f"[{kind.upper()}]") for kind, a, b in found]
+    spans += [(a, b, "" if kind == "removed" else "[TERM]") for kind, a, b in _revealing(text, found, actions)]
     parts, at = [], 0
     for start, stop, label in sorted(spans):
         if start >= at:

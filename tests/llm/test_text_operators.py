@@ -157,6 +157,16 @@ def test_copies_do_not_hide_a_revealing_term(spark):
     assert clean.where("text like '%zebulon%'").count() == 0
 
 
+def test_revealing_terms_are_masked_wherever_they_stand(spark):
+    """The name and the address are made up for the test."""
+    texts = [f"Zebulon {prose(i, 20)} zebulon ann@home.org {prose(i + 50, 9)}" for i in range(6)]
+    rows = list(enumerate([*texts, f"{prose(90, 9)} ZEBULON {prose(91, 9)}", *(prose(i + 100, 30) for i in range(500))]))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert personal_data.sanitise(table).where("lower(text) like '%zebulon%'").count() == 0
+    found = {r.doc_id: [rows[r.doc_id][1][t.start : t.stop] for t in r.terms] for r in personal_data.find_personal_data(table).collect()}
+    assert found[0] == ["Zebulon", "zebulon"] and found[6] == ["ZEBULON"] and not found[7]
+
+
 def test_toxicity_on_held_out_texts(spark):
     # The marked words stand in for insults.
     rows = [(i, prose(i, 60) + (f" {['blorgh', 'snarf'][i % 4 // 2]}" if i % 2 else "") + f" {prose(i + 9999, 20)}", i % 2) for i in range(2000)]
