@@ -106,14 +106,15 @@ def _overlaps(span: tuple[int, int], covered: list[tuple[int, int]]) -> bool:
 
 
 def revealing_terms(
-    docs: DataFrame, window: int = 5, contexts: int = 3, generalise: float = 0.8, remove: float = 0.95, text: str = "text"
+    docs: DataFrame, window: int = 5, generalise: float = 0.8, remove: float = 0.95, text: str = "text"
 ) -> DataFrame:
     """Terms that reveal an identifier wherever they stand: ``term`` and ``action``.
 
     What a term reveals is estimated from the identifier's mentions, ``window`` terms
-    to each side.  All shares are shares of documents, copies included.  The evidence
-    for a pair of identifier and term is the number of different contexts they share,
-    so copies of a text count once there; fewer than ``contexts`` are no evidence.
+    to each side.  All shares are shares of documents, copies included.  How often the
+    identifier comes with the term is estimated with one of their different contexts
+    left out: a single context, however often copied, shows nothing, and two are
+    enough for a term found nowhere else.
     ``action`` is ``removed`` where a term gives away at least the ``remove`` share of
     an identifier's information, else ``generalised`` from ``generalise`` on.
     """
@@ -127,14 +128,16 @@ def revealing_terms(
         docs.select(F.col(text).alias("text")).mapInPandas(mentioned, MENTIONS)
         .groupBy("entity", "term", "context").agg(F.sum("texts").alias("texts"))
         .groupBy("entity", "term").agg(F.sum("texts").alias("both"), F.count("*").alias("contexts"))
-        .where(F.col("contexts") >= contexts),
+        .where("contexts > 1"),
         "identifier-contexts",
     )
     pairs = counted.where("term != ''")
     uses = counted.where("term = ''").select("entity", F.col("both").alias("uses"))
     total = docs.count()
+    # both / texts without the documents of a context of mean size.
+    likely = F.col("both") * (F.col("contexts") - 1) / (F.col("texts") * F.col("contexts") - F.col("both"))
     # p(entity | term) / p(entity), in bits, over the bits of the entity.
-    gained = F.log2(F.col("both") / F.col("texts") * total / F.col("uses"))
+    gained = F.log2(likely * total / F.col("uses"))
     return (
         pairs.join(uses, "entity").join(term_frequencies(docs, pairs.select("term").distinct(), text), "term")
         .withColumn("share", gained / F.log2(F.lit(float(total + 1)) / F.col("uses")))

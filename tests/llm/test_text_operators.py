@@ -167,6 +167,16 @@ def test_revealing_terms_are_masked_wherever_they_stand(spark):
     assert found[0] == ["Zebulon", "zebulon"] and found[6] == ["ZEBULON"] and not found[7]
 
 
+def test_two_contexts_are_enough_for_a_term_found_nowhere_else(spark):
+    """The names and addresses are made up for the test."""
+    texts = [f"{prose(i, 9)} zebulon ann@home.org {prose(i + 50, 9)}" for i in range(2)]
+    texts += [f"{prose(7, 9)} quibble bob@home.org {prose(8, 9)}"] * 3 + [prose(i + 100, 30) for i in range(500)]
+    clean = personal_data.sanitise(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert clean.where("text like '%zebulon%'").count() == 0
+    assert clean.where("text like '%quibble [EMAIL]%'").count() == 3
+    assert clean.where("doc_id >= 5").exceptAll(clean.sparkSession.createDataFrame(list(enumerate(texts))[5:], clean.schema)).count() == 0
+
+
 def test_toxicity_on_held_out_texts(spark):
     # The marked words stand in for insults.
     rows = [(i, prose(i, 60) + (f" {['blorgh', 'snarf'][i % 4 // 2]}" if i % 2 else "") + f" {prose(i + 9999, 20)}", i % 2) for i in range(2000)]
