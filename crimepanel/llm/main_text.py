@@ -35,6 +35,7 @@ CLOSES = {
     "option": ({"option"}, {"select"}),
 }
 PARAGRAPHS = frozenset("p pre td blockquote li dd".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 class Node:
@@ -138,24 +139,58 @@ def _lengths(node: Node) -> tuple[int, int, int]:
     return total, linked, commas
 
 
+def _whole(best: Node, holders: list[Node]) -> Node:
+    """The nearest article or main element around ``best``, else the nearest element around all ``holders``."""
+    around = [best]
+    while around[-1].parent:
+        around.append(around[-1].parent)
+    for node in around:
+        if node.tag in ("article", "main"):
+            return node
+    place = {node: i for i, node in enumerate(around)}
+    seen, top = set(), 0
+    for node in holders:
+        while node not in place and node not in seen:
+            seen.add(node)
+            node = node.parent
+        top = max(top, place.get(node, 0))
+    return around[top]
+
+
+def _leave_out_links(best: Node, whole: Node) -> None:
+    """Mark groups beside ``best`` that are mostly links as outside, up to ``whole``; headings and paragraphs stay."""
+    node = best
+    while node is not whole:
+        for other in node.parent.children:
+            if isinstance(other, Node) and other is not node and other.tag in BLOCKS - PARAGRAPHS - HEADINGS:
+                size, linked, _ = _lengths(other)
+                other.outside = other.outside or linked > size / 2
+        node = node.parent
+
+
 def main_text(html: str | None) -> str:
-    """The article of a page: its best-scored container and the siblings that belong to it.
+    """The article of a page: all of the element that holds its best-scored container, and what belongs to it.
 
     A paragraph gives points for its length and commas, all to its parent, half to
     its grandparent, a third to the next; a container's points are discounted by
-    the share of its text that is links.  Siblings stay if they score a fifth as
-    well or are long paragraphs with few links.  Pages without a paragraph give all
+    the share of its text that is links.  The article is the article or main element
+    around the best container, else what holds all paragraphs; short parts of it stay,
+    groups of links don't.  Its siblings stay if they score a fifth as well as the best
+    container or are long paragraphs with few links.  Pages without a paragraph give all
     text outside menus and the like; null and empty pages give an empty text.
     """
     tree = Tree()
     tree.feed(html or "")
     tree.close()
     scored: list[Node] = []
+    holders: list[Node] = []
     for part in _walk(tree.root):
         if not isinstance(part, Node) or part.outside or part.tag not in PARAGRAPHS:
             continue
         size, linked, commas = _lengths(part)
         points = (1 + commas + min(size / 100, 3)) * (1 - linked / size) if size else 0
+        if points:
+            holders.append(part.parent)
         above, share = part.parent, 1
         while above and share <= 3 and points:
             if above.tag in BLOCKS:
@@ -172,16 +207,18 @@ def main_text(html: str | None) -> str:
         return node.score * (1 - linked / size) if size else 0.0
 
     best = max(scored, key=discounted)
-    if not best.parent:
-        return " ".join(_blocks([best]))
     least = max(10.0, discounted(best) / 5)
+    whole = _whole(best, holders)
+    _leave_out_links(best, whole)
+    if not whole.parent:
+        return " ".join(_blocks([whole]))
     kept = []
-    for sibling in best.parent.children:
+    for sibling in whole.parent.children:
         if isinstance(sibling, str) or sibling.outside:
             continue
         size, linked, _ = _lengths(sibling)
         long = sibling.tag == "p" and size >= 80 and linked < size / 4
-        if sibling is best or discounted(sibling) >= least or long or sibling.tag in ("h1", "h2") and not linked:
+        if sibling is whole or discounted(sibling) >= least or long or sibling.tag in ("h1", "h2") and not linked:
             kept.append(sibling)
     return " ".join(_blocks(kept))
 

@@ -123,6 +123,16 @@ def test_main_text_leaves_the_frame_out():
     assert main_text("<div>" * 3000 + "<p>deep</p>") == "deep"
 
 
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_main_text_keeps_short_parts_of_the_article(tag):
+    long = "".join(f"<p>{prose(i, 50)}</p>" for i in range(10))
+    page = f"""<body><nav><a href=/>Home</a></nav><h1>Title</h1><{tag}>Lead.<section>{long}</section><h3>Aside</h3><p>Short.</p>
+    <section><h2><a href=#b>Second</a></h2><p>One brief paragraph.</p></section><pre>x = 1</pre><blockquote>Said.</blockquote>
+    <ul><li><a href=/1>More news</a><li><a href=/2>Other news</a></ul></{tag}><footer>c</footer></body>"""
+    text = " ".join(prose(i, 50) for i in range(10))
+    assert main_text(page) == f"Title Lead. {text} Aside Short. Second One brief paragraph. x = 1 Said."
+
+
 def test_main_text_keeps_every_row(spark):
     pages = spark.createDataFrame([(1, None), (2, "<p>a</p>"), (2, "<p>a</p>")], "page_id long, html string")
     assert sorted(r[0] for r in pages.select(extract_main_text(pages)).collect()) == ["", "a", "a"]
