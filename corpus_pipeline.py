@@ -32,9 +32,21 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies, once if its row is repeated."""
     groups = simhash.near_duplicates(docs, words=3, distance=3)
-    return without(docs, groups.where("doc_id != component_id"))
+    return without_repeats(without(docs, groups.where("doc_id != component_id")), docs)
+
+
+def without_repeats(kept: DataFrame, docs: DataFrame) -> DataFrame:
+    """``kept`` with one row for each id and text; only ids that ``docs`` has more than once are compared."""
+    path = scratch_table_dir(docs.sparkSession, "repeated")
+    docs.groupBy("doc_id").count().where("count > 1").select("doc_id").write.parquet(path)
+    repeated = docs.sparkSession.read.parquet(path)
+    if repeated.isEmpty():
+        return kept
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(
+        kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    )
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
