@@ -56,9 +56,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take each source's share: documents may come twice, once or in part, in the order of the mix."""
-    return mixing.mixed_texts(docs, jobs.SOURCE_WEIGHTS, block=BLOCK).withColumn(
-        "n_chars", F.char_length("text").cast("long")
-    ).select(COLUMNS)
+    mixed = mixing.mixed_texts(docs, jobs.SOURCE_WEIGHTS, block=BLOCK).repartition("shard").sortWithinPartitions("shard", "place")
+    return mixed.withColumn("n_chars", F.char_length("text").cast("long")).select(COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -132,13 +132,13 @@ def mixed_texts(docs: DataFrame, weights: list[float], id: str = "doc_id", text:
     A document whose words are all taken keeps its text unchanged; else the parts
     taken are joined in order, their words separated by single spaces.  Documents
     that the mix leaves out don't appear.  Rows that share an id also share their
-    parts.
+    parts.  ``shard`` and ``place`` are added: where the mix puts the first part.
     """
     report, parts = mix(docs, weights, id=id, text=text, **options)
     sizes = report.groupBy(F.col(id).alias("__id")).agg(F.max("size").alias("__size"))
-    part = F.struct("first", "last")
+    part = F.struct("first", "last", "at")
     uses = (
-        parts.select(F.col(id).alias("__id"), "use", "first", "last").distinct()
+        parts.groupBy(F.col(id).alias("__id"), "use", "first", "last").agg(F.min(F.struct("shard", "place")).alias("at"))
         .groupBy("__id", "use").agg(F.sort_array(F.collect_list(part)).alias("__parts"))
         .groupBy("__id").agg(F.collect_list("__parts").alias("__uses"))
         .join(sizes, "__id")
@@ -150,5 +150,6 @@ def mixed_texts(docs: DataFrame, weights: list[float], id: str = "doc_id", text:
         docs.join(uses, docs[id] == F.col("__id"))
         .withColumn("__parts", F.explode("__uses"))
         .withColumn(text, F.when(taken == F.col("__size"), F.col(text)).otherwise(cut))
+        .withColumns({c: F.get("__parts", F.lit(0))["at"][c] for c in ("shard", "place")})
         .drop("__id", "__uses", "__parts", "__size")
     )
