@@ -14,6 +14,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 TERM = re.compile(r"[^\W_]{3,}")
 #: Terms counted by a task before it hands its counts on.
 HELD_TERMS = 1_000_000
+#: Texts whose terms are listed at once; their lists take several times the room of the texts.
+ROWS_AT_ONCE = 500
 MENTIONS = "entity long, context long, term string, texts long"
 SPANS = "array<struct<kind string, start int, stop int>>"
 
@@ -183,12 +186,16 @@ def find_personal_data(docs: DataFrame, id: str = "doc_id", text: str = "text")
 def _with_actions(docs: DataFrame, id: str, text: str) -> DataFrame:
     """``docs`` with ``__actions``: the revealing terms that each text has, as ``kind:term``; null for none."""
 
-    @F.pandas_udf("array<string>")
-    def terms(batch: pd.Series) -> pd.Series:
-        return pd.Series([list(_distinct_terms(t)) for t in batch], dtype=object)
+    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                ids, texts = batch.slice(at, ROWS_AT_ONCE).columns
+                found = pa.array([list(_distinct_terms(t)) for t in texts.to_pylist()], pa.list_(pa.string()))
+                yield pa.RecordBatch.from_arrays([ids, found], names=["__id", "terms"])
 
     revealing = _written(revealing_terms(docs, text=text), "revealing-terms")
-    held = docs.select(F.col(id).alias("__id"), F.explode(terms(text)).alias("term")).join(revealing, "term")
+    listed = docs.select(id, text).mapInArrow(terms, f"__id {docs.schema[id].dataType.simpleString()}, terms array<string>")
+    held = listed.select("__id", F.explode("terms").alias("term")).join(revealing, "term")
     actions = held.groupBy("__id").agg(F.collect_set(F.concat_ws(":", "action", "term")).alias("__actions"))
     found = _written(actions, "documents-with-revealing-terms")
     return docs.join(found, docs[id].eqNullSafe(found["__id"]), "left").drop("__id")
