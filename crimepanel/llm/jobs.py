@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crimepanel.llm import bottom_k, bpe, hash_ring, language_model, main_text as pages_text, mixing, permutation_index
-from crimepanel.llm import personal_data, simhash, toxicity as toxic_model
+from crimepanel.llm import bottom_k, bpe, exact_copies, hash_ring, k2_treap, language_model, main_text as pages_text, mixing
+from crimepanel.llm import permutation_index, personal_data, prefix_trie, simhash, toxicity as toxic_model
 
 SHARDS = 40
 QUERY_EVERY = 50
@@ -119,3 +119,24 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mix(_table(spark, folder, "documents"), SOURCE_WEIGHTS)[0].select(
         "doc_id", "size", "source_size", "target", "taken", "source"
     )
+
+
+def search_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents closest in words to each benchmark item, to find texts that give its answers away."""
+    return k2_treap.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=50)
+
+
+def exact_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents repeat the text of another one, white space aside, and which of them stays."""
+    return exact_copies.exact_copies(_table(spark, folder, "documents"))
+
+
+def shared_conversation_starts(spark: SparkSession, folder: str) -> DataFrame:
+    """The turns that conversations share once each took up to five first turns from its hundred's first one.
+
+    It tells how much of the text a model could keep from one conversation to the next.
+    """
+    conv = F.col("conv")
+    return prefix_trie.prefix_trie(
+        _table(spark, folder, "conversations"), head=F.crc32(conv.cast("string").cast("binary")) % 6, base=conv - conv % 100
+    )
