@@ -25,11 +25,11 @@ CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: The same for texts as bytes: capitals become small, all that separates terms a space.
 AS_TERMS = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 #: A block ends with the document that reaches one of these.
-BLOCK_DOCS, BLOCK_BYTES = 1 << 14, 1 << 23
-#: Queries that are searched together.
-PACK = 256
-#: Document ranges opened at once.
-WAVE = 1024
+BLOCK_DOCS, BLOCK_BYTES = 1 << 14, 1 << 22
+#: Queries that go to a block in one row, and those of them that are searched together.
+PACK, TOGETHER = 1024, 64
+#: Document ranges of each query that are opened at once.
+WAVE = 128
 INDEX = "ids binary, terms array<string>, found array<int>, masks binary, maxima binary"
 QUADRANTS = np.array([[bin(mask & ((1 << q) - 1)).count("1") for q in range(4)] for mask in range(16)], dtype=np.int64)
 
@@ -40,9 +40,10 @@ def build_index(docs: DataFrame, id: str = "doc_id", text: str = "text") -> tupl
     Documents with a null id, a null text or no term take no part.  A text of any
     length is indexed whole.
     """
-    terms = F.coalesce(F.regexp_count(text, F.lit(TERM)), F.lit(0))
-    known = docs.where(F.col(id).isNotNull())
-    total = known.select(terms.alias("n")).agg(F.count_if(F.col("n") > 0).alias("docs"), F.sum("n").cast("long").alias("terms")).first()
+    known = docs.where(F.col(id).isNotNull() & F.col(text).isNotNull()).select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
+    total = known.select("text").mapInArrow(_sizes, "docs long, terms long").agg(
+        F.sum("docs").alias("docs"), F.sum("terms").alias("terms")
+    ).first()
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, texts, size = [], [], 0
@@ -60,16 +61,22 @@ def build_index(docs: DataFrame, id: str = "doc_id", text: str = "text") -> tupl
             yield _block(ids, texts, total["docs"], total["terms"])
 
     path = scratch_table_dir(docs.sparkSession, "index")
-    known.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")).where("text is not null").mapInArrow(
-        blocks, INDEX
-    ).write.parquet(path)
-    return docs.sparkSession.read.schema(INDEX).parquet(path), total["docs"]
+    known.mapInArrow(blocks, INDEX).write.parquet(path)
+    return docs.sparkSession.read.schema(INDEX).parquet(path), total["docs"] or 0
+
+
+def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts of each batch have terms, and how many terms."""
+    for batch in batches:
+        sizes = [len(body.translate(AS_TERMS).split()) for body in batch["text"].cast(pa.binary()).to_pylist()]
+        yield pa.RecordBatch.from_pydict({"docs": [sum(map(bool, sizes))], "terms": [sum(sizes)]})
 
 
 def _block(ids: list[int], texts: list[list[bytes]], docs: int, terms: int) -> pa.RecordBatch:
-    # Columns in order of id, so that the first of several equal documents has the smallest.
-    order = np.argsort(np.array(ids, dtype=np.int64), kind="stable")
-    lengths = np.array([len(texts[i]) for i in order])
+    # Columns in order of length: terms weigh most in short documents, so the best ones are close together.
+    lengths = np.array([len(words) for words in texts])
+    order = np.argsort(lengths, kind="stable")
+    lengths = lengths[order]
     words = pa.array([w for i in order for w in texts[i]], pa.large_binary()).dictionary_encode()
     pairs, times = np.unique(
         words.indices.to_numpy().astype(np.int64) * len(ids) + np.repeat(np.arange(len(ids)), lengths), return_counts=True
@@ -87,10 +94,19 @@ def _block(ids: list[int], texts: list[list[bytes]], docs: int, terms: int) -> p
         pa.array([np.array(ids, dtype=np.int64)[order].tobytes()], pa.binary()),
         pa.array([words.dictionary.take(pa.array(by_frequency)).cast(pa.large_string()).to_pylist()], pa.list_(pa.string())),
         pa.array([found[by_frequency].astype(np.int32)], pa.list_(pa.int32())),
-        pa.array([masks.tobytes()], pa.binary()), pa.array([maxima.tobytes()], pa.binary()),
+        pa.array([_packed(masks)], pa.binary()), pa.array([_packed(maxima)], pa.binary()),
     ], ["ids", "terms", "found", "masks", "maxima"])
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Compressed, after the number of bytes."""
+    return len(numbers.tobytes()).to_bytes(8) + pa.compress(numbers.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd"), dtype=kind)
+
+
 def _spread(numbers: np.ndarray) -> np.ndarray:
     """The bits of each number with a zero before each."""
     n = numbers.astype(np.uint64)
@@ -125,7 +141,7 @@ class Treap:
 
     def __init__(self, ids: bytes, terms: pa.Array, masks: bytes, maxima: bytes):
         self.ids, self.terms = np.frombuffer(ids, dtype=np.int64), terms
-        self.masks, self.best = np.frombuffer(masks, dtype=np.uint8), -np.frombuffer(maxima, dtype=np.int32).astype(np.int64)
+        self.masks, self.best = _unpacked(masks, np.uint8), -_unpacked(maxima, np.int32).astype(np.int64)
         quarters = QUADRANTS[self.masks, 3] + (self.masks >> 3)
         #: Where the quarters of each square start; they follow each other in the order of their squares.
         self.first = 1 + np.concatenate([[0], np.cumsum(quarters)[:-1]])
@@ -135,47 +151,66 @@ class Treap:
             self.best[end : end + quarters[start:end].sum()] += np.repeat(self.best[start:end], quarters[start:end])
             start, end, self.levels = end, end + int(quarters[start:end].sum()), self.levels + 1
 
-    def search(self, terms: pa.Array, weights: np.ndarray, k: int, least: int) -> tuple[np.ndarray, np.ndarray]:
-        """Columns and scores of the ``k`` best documents, best first, but none below ``least`` or of score 0.
+    def search(self, items: list[tuple[list[str], list[int]]], k: int, least: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Ids and scores of each item's ``k`` best documents, best first, equal scores by id.
 
-        Among equal scores the first columns win.
+        An item is its terms and their weights.  Documents below ``least``, a score for
+        each item, are left out, as are those of score 0.
         """
-        rows = pc.index_in(terms, self.terms)
+        of = np.repeat(np.arange(len(items)), [len(terms) for terms, _ in items])
+        rows = pc.index_in(pa.array([t for terms, _ in items for t in terms], pa.string()), self.terms)
         held = rows.is_valid().to_numpy(zero_copy_only=False)
-        rows, weights = rows.drop_null().to_numpy().astype(np.int64), weights[held]
-        # A range: its level, first column, and for each term the square that its row passes (-1: none).
-        level, start = np.array([self.levels]), np.array([0])
-        squares, bound = np.zeros((1, len(rows)), dtype=np.int64), np.array([self.best[0] * weights.sum()])
-        columns, scores = np.array([], dtype=np.int64), np.array([], dtype=np.int64)
-        least = max(least, 1)
-        while len(bound):
-            if len(bound) > WAVE:
-                taken = np.zeros(len(bound), dtype=bool)
-                taken[np.argpartition(-bound, WAVE)[:WAVE]] = True
-            else:
-                taken = np.ones(len(bound), dtype=bool)
-            down, inside = level[taken] - 1, squares[taken]
-            mask = np.where(inside >= 0, self.masks[inside], 0)
-            first = self.first[inside]
-            below = (rows >> down[:, None] & 1) * 2
-            new = []
+        rows, weights = rows.drop_null().to_numpy().astype(np.int64), np.array([w for _, own in items for w in own], dtype=np.int64)[held]
+        least = np.maximum(least, 1)
+        # Open document ranges: item, level (of 2^level columns), first column and the score none of them exceeds.
+        item, level, start = np.arange(len(items)), np.full(len(items), self.levels), np.zeros(len(items), dtype=np.int64)
+        bound = np.full(len(items), np.iinfo(np.int64).max)
+        # Paths: the square in which a term's row passes a range; ranges that a term isn't in have no path of it.
+        within, square = of[held], np.zeros(held.sum(), dtype=np.int64)
+        found = [np.array([], dtype=np.int64)] * 3
+        while len(item):
+            # The best ranges of every item go first, so that the least score that counts rises early.
+            order = np.lexsort((-bound, item))
+            rank = np.arange(len(item)) - np.searchsorted(item[order], item[order])
+            taken = np.zeros(len(item), dtype=bool)
+            taken[order[rank < WAVE]] = True
+            number, halves = np.cumsum(taken) - 1, 2 * int(taken.sum())
+            moving = taken[within]
+            row, weight, inside, around = rows[moving], weights[moving], square[moving], number[within[moving]]
+            down = np.repeat(level[taken] - 1, 2)
+            mask, first, below = self.masks[inside], self.first[inside], (row >> down[2 * around] & 1) * 2
+            parts = []
             for side in (0, 1):
-                quarter = below + side
-                within = np.where(mask >> quarter & 1, first + QUADRANTS[mask, quarter], -1)
-                new.append((down, start[taken] + (side << down), within, np.where(within >= 0, self.best[within], 0) @ weights))
-            level, start, squares, bound = (
-                np.concatenate([old[~taken], *parts]) for old, parts in zip((level, start, squares, bound), zip(*new))
-            )
-            single = (level == 0) & (bound >= least)
+                there = (mask >> (below + side) & 1).astype(bool)
+                parts.append((2 * around[there] + side, row[there], weight[there], (first + QUADRANTS[mask, below + side])[there]))
+            half, row, weight, inside = map(np.concatenate, zip(*parts))
+            # Sums of whole numbers below 2^53 are exact in doubles.
+            most = np.bincount(half, weight * self.best[inside], halves).astype(np.int64)
+            new = np.repeat(item[taken], 2), down, np.repeat(start[taken], 2) + (np.tile([0, 1], halves // 2) << down), most
+
+            single = (new[1] == 0) & (most >= least[new[0]])
             if single.any():
-                columns, scores = np.concatenate([columns, start[single]]), np.concatenate([scores, bound[single]])
-                best = np.lexsort((columns, -scores))[:k]
-                columns, scores = columns[best], scores[best]
-                if len(scores) == k:
-                    least = max(least, int(scores[-1]))
-            open = (level > 0) & (bound >= least)
-            level, start, squares, bound = level[open], start[open], squares[open], bound[open]
-        return columns, scores
+                found = [np.concatenate(p) for p in zip(found, (new[0][single], most[single], self.ids[new[2][single]]))]
+                order = np.lexsort((found[2], -found[1], found[0]))
+                found = [p[order] for p in found]
+                rank = np.arange(len(order)) - np.searchsorted(found[0], found[0])
+                last = rank == k - 1
+                least[found[0][last]] = np.maximum(least[found[0][last]], found[1][last])
+                found = [p[rank < k] for p in found]
+
+            still = np.concatenate([~taken, new[1] > 0])
+            item, level, start, bound = (np.concatenate(p) for p in zip((item, level, start, bound), new))
+            still &= bound >= least[item]
+            place = np.cumsum(still) - 1
+            within = np.concatenate([within[~moving], half + len(taken)])
+            paths = still[within]
+            within = place[within[paths]]
+            rows, weights, square = (
+                np.concatenate(p)[paths] for p in ((rows[~moving], row), (weights[~moving], weight), (square[~moving], inside))
+            )
+            item, level, start, bound = item[still], level[still], start[still], bound[still]
+        cuts = np.searchsorted(found[0], np.arange(len(items) + 1))
+        return [(found[2][a:b], found[1][a:b]) for a, b in zip(cuts, cuts[1:])]
 
 
 def _packs(items: DataFrame, index: DataFrame, docs: int, id: str, text: str) -> DataFrame:
@@ -227,14 +262,14 @@ def search(
                 if batch["ids"][at] != held:
                     held = batch["ids"][at]
                     treap = Treap(held.as_py(), batch["terms"][at].values, batch["masks"][at].as_py(), batch["maxima"][at].as_py())
-                for item in batch["items"][at].as_py():
-                    own = item["item"]
-                    columns, scores = treap.search(pa.array(item["asked"]), np.array(item["weights"]), k, least.get(own, 0))
-                    if len(scores) == k:
-                        least[own] = int(scores[-1])
-                    if len(scores):
+                asked = batch["items"][at].as_py()
+                for items in (asked[n : n + TOGETHER] for n in range(0, len(asked), TOGETHER)):
+                    known = np.array([least.get(i["item"], 0) for i in items], dtype=np.int64)
+                    for item, (docs, scores) in zip(items, treap.search([(i["asked"], i["weights"]) for i in items], k, known)):
+                        if len(scores) == k:
+                            least[item["item"]] = int(scores[-1])
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array([own] * len(scores), pa.int64()), pa.array(treap.ids[columns]), pa.array(scores)], ["item", "doc", "score"]
+                            [pa.array([item["item"]] * len(scores), pa.int64()), pa.array(docs), pa.array(scores)], ["item", "doc", "score"]
                         )
 
     # A row for each block and pack: the queries are a stated set, asked of all documents block by block.
