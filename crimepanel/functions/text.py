@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import unicodedata
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Latin-1 Supplement, Latin Extended-A/B and Latin Extended Additional.
@@ -67,3 +67,8 @@ def normalize_key_py(text: str | None) -> str | None:
     s = text.lower()
     s = "".join(c for c in unicodedata.normalize("NFD", s) if not unicodedata.combining(c))
     return " ".join(s.split())
+
+
+def place_key(df: DataFrame) -> Column:
+    """The folded municipality of ``df``: as stored with it in ``name_key``, or worked out where it isn't."""
+    return F.col("name_key") if "name_key" in df.columns else normalize_key("municipality")

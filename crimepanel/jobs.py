@@ -9,6 +9,8 @@ live in ``crimepanel.operators``, ``crimepanel.sources`` and ``crimepanel.plans`
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +31,8 @@ from crimepanel.plans.requests import answer_requests
 from crimepanel.plans.revisions import first_versions, panel_revisions, republished_years
 from crimepanel.plans.sheets import build_panel_from_sheets as build_from_sheets
 from crimepanel.plans.sheets import refused_sheet_layouts as refused_layouts
-from crimepanel.plans.store import stored_panel
-from crimepanel.session import scratch_table_dir
+from crimepanel.plans.store import PanelStore, build_municipal_panel as build_panel, files_state
+from crimepanel.session import lasting_dir, scratch_table_dir, stored_table
 from crimepanel.sources import boundaries as B
 from crimepanel.sources import landing as LD
 from crimepanel.sources import population as P
@@ -50,6 +52,7 @@ class Context:
         self.spark = spark
         self.t = Landed(spark, folder)
         self._versions = None
+        self._store = None
         self._cells = None
         self._population = None
         self._registry = None
@@ -63,39 +66,46 @@ class Context:
 
     @property
     def versions(self) -> DataFrame:
+        """Every publication of a workbook file, as the panel's store knows them."""
         if self._versions is None:
-            self._versions = M.workbook_versions(self.t.vde_raw, self.t.federal_units, self.cells)
+            self._versions = stored_table(self.store().publications(), "versions")
         return self._versions
 
+    def store(self, dated: bool = False) -> PanelStore:
+        """The lasting panel store of these tables, brought up to date first; sessions share it."""
+        if self._store is None or dated:
+            place = hashlib.sha256(self.t.path("vde_raw").encode()).hexdigest()[:16]
+            self._store = PanelStore(self.spark, lasting_dir(self.spark, f"panels/{place}"))
+            state = files_state(self.spark, [self.t.path(name) for name in PANEL_TABLES])
+            self._store.refresh(self.t.vde_raw, *self.vocab(), tables=state, dated=dated)
+        return self._store
+
     def vocab(self):
         return self.t.federal_units, self.t.indicator_catalog, self.t.indicator_aliases
 
     def current_rows(self) -> DataFrame:
         return M.current_workbook_rows(self.t.vde_raw, self.t.federal_units, self.versions)
 
-    def panel(self) -> DataFrame:
-        """The stored municipal panel, built first if this session has none for these tables as they are now."""
-        return stored_panel(
-            self.spark, [self.t.path(name) for name in PANEL_TABLES],
-            lambda store: M.build_municipal_panel(self.spark, self.t.vde_raw, *self.vocab(), store, self.versions, self.cells),
-        )
+    def panel(self, keys: bool = False) -> DataFrame:
+        """The stored municipal panel; ``keys`` adds the folded municipality, by which places are looked up."""
+        return self.store().panel(keys=keys)
 
-    def yearly(self) -> DataFrame:
-        return rollups.rollup_yearly(self.panel())
+    def yearly(self, keys: bool = False) -> DataFrame:
+        return rollups.rollup_yearly(self.panel(keys))
 
     def state_panel(self) -> DataFrame:
         fu, cat, al = self.vocab()
         return S.checked_state_panel(self.t.classic_raw, fu, cat, al)
 
     def population(self) -> DataFrame:
-        """Parsed population, checkpointed once: it feeds several lookups of one job."""
+        """Parsed population, stored once: it feeds several lookups of one job."""
         if self._population is None:
-            self._population = P.load_population(self.t.sidra_files, self.t.landed_files).checkpoint()
+            self._population = stored_table(P.load_population(self.t.sidra_files, self.t.landed_files), "population")
         return self._population
 
     def registry(self) -> DataFrame:
         if self._registry is None:
-            self._registry = P.build_municipality_registry(self.population(), self.t.federal_units)
+            self._registry = stored_table(P.build_municipality_registry(self.population(), self.t.federal_units), "registry")
         return self._registry
 
     def boundaries(self) -> DataFrame:
@@ -262,7 +272,7 @@ def build_municipal_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store the municipal panel; return it as stored."""
     t = Landed(spark, folder)
     store = scratch_table_dir(spark, "municipal_panel")
-    return M.build_municipal_panel(spark, t.vde_raw, t.federal_units, t.indicator_catalog, t.indicator_aliases, store)
+    return build_panel(spark, t.vde_raw, t.federal_units, t.indicator_catalog, t.indicator_aliases, store)
 
 
 def panel_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -335,19 +345,19 @@ def totals_by_measure(spark: SparkSession, folder: str) -> DataFrame:
 
 def add_municipal_rate(spark: SparkSession, folder: str) -> DataFrame:
     ctx = Context(spark, folder)
-    out = enrich.add_municipal_rate(ctx.yearly(), ctx.population(), ctx.t.federal_units)
+    out = enrich.add_municipal_rate(ctx.yearly(keys=True), ctx.population(), ctx.t.federal_units)
     return out.select("year", "state", "municipality", "typology", "category", "measure", "value",
                       "population_year", "rate_100k")
 
 
 def add_municipality_code(spark: SparkSession, folder: str) -> DataFrame:
     ctx = Context(spark, folder)
-    return enrich.add_municipality_code(ctx.panel(), ctx.registry())
+    return enrich.add_municipality_code(ctx.panel(keys=True), ctx.registry()).drop("name_key")
 
 
 def attach_municipal_geometry(spark: SparkSession, folder: str) -> DataFrame:
     ctx = Context(spark, folder)
-    coded = enrich.add_municipality_code(ctx.yearly(), ctx.registry())
+    coded = enrich.add_municipality_code(ctx.yearly(keys=True), ctx.registry())
     out = enrich.attach_municipal_geometry(coded, ctx.boundaries())
     return out.select("year", "state", "municipality", "typology", "category", "measure", "value",
                       "municipality_code", "geometry")
@@ -400,7 +410,7 @@ def filter_panel_by_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_panel_by_municipality_names(spark: SparkSession, folder: str) -> DataFrame:
-    return _filtered(spark, folder, lambda c, p: filters.filter_municipality_names(p, ["NOVA ITAPORA", "Lugar Inexistente"]))
+    return _filtered(spark, folder, lambda c, p: filters.filter_municipality_names(c.panel(keys=True), ["NOVA ITAPORA", "Lugar Inexistente"]).drop("name_key"))
 
 
 def largest_registry_codes(population: DataFrame, registry: DataFrame, n: int = 3) -> list[int]:
@@ -417,7 +427,7 @@ def filter_panel_by_municipality_codes(spark: SparkSession, folder: str) -> Data
     ctx = Context(spark, folder)
     registry = ctx.registry()
     codes = largest_registry_codes(ctx.population(), registry)
-    return filters.filter_municipality_codes(ctx.panel(), codes, registry)
+    return filters.filter_municipality_codes(ctx.panel(keys=True), codes, registry).drop("name_key")
 
 
 # Quality reports.
@@ -436,7 +446,7 @@ def ambiguous_municipalities(spark: SparkSession, folder: str) -> DataFrame:
 
 def unmatched_lookups(spark: SparkSession, folder: str) -> DataFrame:
     ctx = Context(spark, folder)
-    rated = enrich.add_municipal_rate(ctx.yearly(), ctx.population(), ctx.t.federal_units, keep_population=True)
+    rated = enrich.add_municipal_rate(ctx.yearly(keys=True), ctx.population(), ctx.t.federal_units, keep_population=True)
     coded = enrich.add_municipality_code(rated, ctx.registry())
     return quality.unmatched_lookups(coded)
 
@@ -505,7 +515,7 @@ def query_municipal_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Pernambuco's monthly homicides in 2019 and 2020, asked with tolerant arguments."""
     ctx = Context(spark, folder)
     fu, cat, al = ctx.vocab()
-    return query_municipal(ctx.panel(), fu, cat, al, state="pernambuco", typology="HOMICIDIO", year=[2019, 2020])
+    return query_municipal(ctx.panel(keys=True), fu, cat, al, state="pernambuco", typology="HOMICIDIO", year=[2019, 2020])
 
 
 def query_municipal_yearly_rated(spark: SparkSession, folder: str) -> DataFrame:
@@ -513,7 +523,7 @@ def query_municipal_yearly_rated(spark: SparkSession, folder: str) -> DataFrame:
     ctx = Context(spark, folder)
     fu, cat, al = ctx.vocab()
     return query_municipal(
-        ctx.panel(), fu, cat, al, state="Bahia", category="victims", granularity="year",
+        ctx.panel(keys=True), fu, cat, al, state="Bahia", category="victims", granularity="year",
         relative=True, geometry=True, population=ctx.population(), registry=ctx.registry(),
         boundaries=ctx.boundaries(),
     )
@@ -526,7 +536,7 @@ def query_municipal_by_code(spark: SparkSession, folder: str) -> DataFrame:
     registry = ctx.registry()
     codes = largest_registry_codes(ctx.population(), registry)
     return query_municipal(
-        ctx.panel(), fu, cat, al, municipality=codes, granularity="year",
+        ctx.panel(keys=True), fu, cat, al, municipality=codes, granularity="year",
         relative=True, population=ctx.population(), registry=registry,
     )
 
@@ -542,7 +552,7 @@ REQUESTS = {
 def answer_request_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Several users' requests, one of them invalid, answered from the same stored panel."""
     ctx = Context(spark, folder)
-    return answer_requests(ctx.panel(), *ctx.vocab(), ctx.population(), REQUESTS)
+    return answer_requests(ctx.panel(keys=True), *ctx.vocab(), ctx.population(), REQUESTS)
 
 
 def query_state_monthly(spark: SparkSession, folder: str) -> DataFrame:
@@ -565,6 +575,6 @@ def query_state_yearly_rated(spark: SparkSession, folder: str) -> DataFrame:
 def rank_by_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Pernambuco's places ranked by yearly intentional-homicide rate within each year."""
     ctx = Context(spark, folder)
-    yearly = ctx.yearly().where((F.col("state") == "PE") & (F.col("typology") == "Homicídio doloso"))
+    yearly = ctx.yearly(keys=True).where((F.col("state") == "PE") & (F.col("typology") == "Homicídio doloso"))
     rated = enrich.add_municipal_rate(yearly, ctx.population(), ctx.t.federal_units)
     return rank_rows(rated)

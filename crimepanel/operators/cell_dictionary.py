@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from crimepanel.functions.cleaning import reference_month
 from crimepanel.operators.dimensions import broadcast_small
 from crimepanel.operators.harmonize import harmonize_typologies, resolve_states
-from crimepanel.session import scratch_table_dir
+from crimepanel.session import stored_table
 
 STATE_CELL, LABEL_CELL, DATE_CELL = "uf", "evento", "data_referencia"
 
@@ -50,12 +50,7 @@ def build_cell_dictionary(vde_raw: DataFrame, federal_units: DataFrame, catalog:
         F.when(F.col("kind") == LABEL_CELL, F.col("measure")).alias("measure"),
         F.when(F.col("kind") == LABEL_CELL, F.col("known")).alias("known"),
     )
-    if not checkpoint:
-        return out
-    # A written table has a known size, by which the joins with it are planned.
-    path = scratch_table_dir(vde_raw.sparkSession, "cells")
-    out.write.parquet(path)
-    return vde_raw.sparkSession.read.parquet(path)
+    return stored_table(out, "cells") if checkpoint else out
 
 
 def _state_cells(cells: DataFrame) -> DataFrame:

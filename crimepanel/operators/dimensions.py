@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crimepanel.session import stored_table
+
 #: Largest lookup, by Spark's own estimate, that is sent to every executor.
 MAX_BYTES = 64 * 1024 * 1024
 
@@ -17,3 +19,8 @@ def broadcast_small(df: DataFrame) -> DataFrame:
     """
     estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     return F.broadcast(df) if estimate <= MAX_BYTES else df
+
+
+def small_lookup(df: DataFrame, name: str) -> DataFrame:
+    """A lookup that joins or sums made: written first, as Spark's estimate for such a plan is far too high."""
+    return broadcast_small(stored_table(df, name))

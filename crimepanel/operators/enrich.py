@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crimepanel.functions.text import normalize_key
-from crimepanel.operators.dimensions import broadcast_small
+from crimepanel.functions.text import place_key
+from crimepanel.operators.dimensions import broadcast_small, small_lookup
 from crimepanel.sources.population import municipal_population, stand_in_table, state_population
 
 PER_INHABITANTS = 100_000.0
@@ -63,13 +63,13 @@ def add_municipal_rate(df: DataFrame, population: DataFrame, federal_units: Data
     State-total rows and null municipalities find no population and get a null rate.
     """
     dated = with_population_year(df, population, "municipality")
-    pops = broadcast_small(
+    pops = small_lookup(
         municipal_population(population, federal_units).select(
             F.col("year").alias("__pop_year"), F.col("name_key").alias("__pop_key"),
             F.col("state").alias("__pop_state"), F.col("population").alias("__population"),
-        )
+        ), "municipal_population",
     )
-    keyed = dated.withColumn("__name_key", normalize_key("municipality"))
+    keyed = dated.withColumn("__name_key", place_key(dated))
     j = keyed.join(
         pops,
         (keyed["population_year"] == pops["__pop_year"]) & (keyed["__name_key"] == pops["__pop_key"])
@@ -93,7 +93,7 @@ def add_municipality_code(df: DataFrame, registry: DataFrame) -> DataFrame:
             F.col("code").cast("bigint").alias("municipality_code"),
         )
     )
-    keyed = df.withColumn("__name_key", normalize_key("municipality"))
+    keyed = df.withColumn("__name_key", place_key(df))
     j = keyed.join(reg, (keyed["__name_key"] == reg["__reg_key"]) & (keyed["state"] == reg["__reg_state"]), "left")
     return j.drop("__name_key", "__reg_key", "__reg_state")
 

@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crimepanel.functions.text import normalize_key, normalize_key_py
+from crimepanel.functions.text import normalize_key_py, place_key
 from crimepanel.operators.harmonize import MUNICIPAL, global_label_lookup, state_lookup
 from crimepanel.vocabulary import CATEGORIES, MUNICIPAL_FIRST_YEAR, MUNICIPAL_LAST_YEAR
 
@@ -155,7 +155,7 @@ def filter_municipality_names(panel: DataFrame, names) -> DataFrame:
     if codes:
         raise ValueError("expected municipality names")
     keys = sorted({normalize_key_py(n) for n in ns})
-    return panel.where(normalize_key("municipality").isin(keys))
+    return panel.where(place_key(panel).isin(keys))
 
 
 def filter_municipality_codes(panel: DataFrame, codes, registry: DataFrame) -> DataFrame:
@@ -172,7 +172,7 @@ def filter_municipality_codes(panel: DataFrame, codes, registry: DataFrame) -> D
     missing = [c for c in wanted if c not in found]
     if missing:
         raise ValueError(f"unknown municipality codes: {missing}")
-    keyed = panel.withColumn("__name_key", normalize_key("municipality"))
+    keyed = panel.withColumn("__name_key", place_key(panel))
     pairs = F.broadcast(places.select(F.col("name_key").alias("__name_key"), F.col("state").alias("__state")))
     return keyed.join(
         pairs, (keyed["__name_key"] == pairs["__name_key"]) & (keyed["state"] == pairs["__state"]), "left_semi"

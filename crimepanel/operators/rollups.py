@@ -26,6 +26,8 @@ def apply_granularity(panel: DataFrame, granularity: str, keys: list[str]) -> Da
     if granularity != "year":
         raise ValueError(f"granularity must be 'month' or 'year', got {granularity!r}")
     with_sex = all(c in panel.columns for c in _SEX)
+    # The folded name follows from the municipality, so it splits no group.
+    keys = keys + ["name_key"] * ("name_key" in panel.columns)
     out = panel.groupBy(F.year("date").cast("int").alias("year"), *keys).agg(*_sums(panel, with_sex))
     return out
 

@@ -5,8 +5,8 @@ Plan shape, designed for many large yearly files:
 1. One narrow scan (``source_file``, ``published_at``, ``uf``,
    ``data_referencia``) aggregates per file publication: rows, rows with an
    unreadable state and rows with an unreadable date.  Partial aggregation
-   makes this a tiny table (one row per publication), which is checkpointed in
-   the shared checkpoint folder and broadcast after a size check.
+   makes this a tiny table (one row per publication), which is written to the
+   shared folder first, so that its known size lets every join broadcast it.
 2. The workbook rows are semi-joined to the accepted current publications
    (latest per file, no bad row).  No window over a file is needed, so a file
    holding a third of all rows never lands in one task.
@@ -16,7 +16,7 @@ Plan shape, designed for many large yearly files:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crimepanel.functions.cleaning import clean_counts, clean_weights, pick_value, reference_month, sex_sum
@@ -24,10 +24,10 @@ from crimepanel.functions.text import strip_ws
 from crimepanel.operators.cell_dictionary import build_cell_dictionary, with_label, with_state_and_date
 from crimepanel.operators.dimensions import broadcast_small
 from crimepanel.operators.harmonize import resolve_states
+from crimepanel.session import stored_table
 from crimepanel.vocabulary import PANEL_KEYS
 
 PANEL_COLUMNS = PANEL_KEYS + ["value", "female", "male", "unspecified"]
-#: Stored panels are read with it, as a store whose files were all rejected holds no file to infer it from.
 PANEL_SCHEMA = (
     "file_year INT, date DATE, state STRING, municipality STRING, typology STRING, category STRING, "
     "measure STRING, value DOUBLE, female BIGINT, male BIGINT, unspecified BIGINT"
@@ -54,15 +54,20 @@ def workbook_versions(vde_raw: DataFrame, federal_units: DataFrame, cells: DataF
         F.count_if(F.col("state").isNull()).alias("bad_state_rows"),
         F.count_if(F.col("date").isNull()).alias("bad_date_rows"),
     )
+    versions = judged_versions(per_version)
+    return stored_table(versions, "versions") if checkpoint else versions
+
+
+def judged_versions(per_version: DataFrame) -> DataFrame:
+    """Add ``is_current`` and ``rejected`` to one row per publication."""
     latest = per_version.groupBy("source_file").agg(F.max("published_at").alias("__latest"))
     versions = per_version.join(latest, "source_file").select(
         "source_file", "file_year", "published_at", "rows", "bad_state_rows", "bad_date_rows",
         (F.col("published_at") == F.col("__latest")).alias("is_current"),
     )
-    versions = versions.withColumn(
+    return versions.withColumn(
         "rejected", F.col("is_current") & ((F.col("bad_state_rows") > 0) | (F.col("bad_date_rows") > 0))
     )
-    return versions.checkpoint() if checkpoint else versions
 
 
 def _pick_versions(vde_raw: DataFrame, versions: DataFrame, accepted_only: bool) -> DataFrame:
@@ -179,75 +184,6 @@ def municipal_panel(
     )
 
 
-def panel_manifest_rows(versions: DataFrame) -> DataFrame:
-    """The stored manifest: one row per current publication with its file year."""
-    return versions.where(F.col("is_current")).select(
-        "file_year", "source_file", "published_at", "rows", "rejected"
-    )
-
-
-def write_panel(panel: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a panel as Parquet partitioned by file_year (dynamic partition overwrite).
-
-    A rebalance on file_year lets adaptive execution split a large year over
-    several tasks and merge small ones, so each year gets a few large files.
-    """
-    (
-        panel.hint("rebalance", "file_year")
-        .write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_year")
-        .parquet(path)
-    )
-
-
-def write_manifest(manifest: DataFrame, store_dir: str) -> None:
-    """Replace the stored manifest by a complete one, so that files that left a year leave the manifest too."""
-    manifest.write.mode("overwrite").parquet(f"{store_dir}/manifest")
-
-
-def read_panel(spark: SparkSession, path: str) -> DataFrame:
-    """Read panel files back with the published column order."""
-    return spark.read.schema(PANEL_SCHEMA).parquet(path).select(*PANEL_COLUMNS)
-
-
-def read_stored_panel(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The stored panel as its manifest describes it.
-
-    Only file years with at least one accepted current file are read, so a year
-    whose files all became rejected disappears without deleting its old files.
-    """
-    manifest = spark.read.parquet(f"{store_dir}/manifest")
-    live = manifest.where(~F.col("rejected")).select(F.col("file_year").cast("int").alias("file_year")).distinct()
-    panel = read_panel(spark, f"{store_dir}/panel")
-    return panel.join(F.broadcast(live), "file_year", "left_semi").select(*PANEL_COLUMNS)
-
-
-def build_municipal_panel(
-    spark: SparkSession,
-    vde_raw: DataFrame,
-    federal_units: DataFrame,
-    catalog: DataFrame,
-    aliases: DataFrame,
-    store_dir: str,
-    versions: DataFrame | None = None,
-    cells: DataFrame | None = None,
-) -> DataFrame:
-    """Build the panel, store it and its manifest under ``store_dir`` and return the stored panel.
-
-    ``<store_dir>/panel`` holds the panel partitioned by file_year,
-    ``<store_dir>/manifest`` the current publications per file year and
-    ``<store_dir>/rejected`` the rejected files.
-    """
-    cells = cells if cells is not None else build_cell_dictionary(vde_raw, federal_units, catalog, aliases)
-    versions = versions if versions is not None else workbook_versions(vde_raw, federal_units, cells)
-    panel = municipal_panel(vde_raw, federal_units, catalog, aliases, versions, cells)
-    write_panel(panel, f"{store_dir}/panel")
-    write_manifest(panel_manifest_rows(versions), store_dir)
-    rejected_workbook_files(versions).write.mode("overwrite").parquet(f"{store_dir}/rejected")
-    return read_stored_panel(spark, store_dir)
-
-
 def panel_manifest(versions: DataFrame, panel: DataFrame) -> DataFrame:
     """Per file year present in the workbook rows: files, last current publication, raw rows, rejected files and panel rows.
 

@@ -18,6 +18,8 @@ from crimepanel.vocabulary import MUNICIPAL_FIRST_YEAR, MUNICIPAL_LAST_YEAR
 MONTHLY_COLUMNS = ["date", "state", "municipality", "typology", "category", "measure",
                    "value", "female", "male", "unspecified"]
 YEARLY_COLUMNS = ["year"] + MONTHLY_COLUMNS[1:]
+MONTHLY_ORDER = ["state", "municipality", "typology", "date"]
+YEARLY_ORDER = ["state", "municipality", "typology", "category", "measure", "year"]
 
 
 def query_municipal(
@@ -73,7 +75,7 @@ def query_municipal(
         columns = list(YEARLY_COLUMNS)
     else:
         columns = list(MONTHLY_COLUMNS)
-    out = out.select(*columns)
+    out = out.select(*columns, *(c for c in ("name_key",) if c in out.columns))
     if relative:
         if population is None:
             raise ValueError("rates need the population table")
@@ -85,7 +87,7 @@ def query_municipal(
         out = enrich.attach_municipal_geometry(enrich.add_municipality_code(out, registry), boundaries)
         columns += ["municipality_code", "geometry"]
     out = out.select(*columns)
-    return out.orderBy("state", "municipality", "typology", columns[0]) if ordered else out
+    return out.orderBy(*(YEARLY_ORDER if granularity == "year" else MONTHLY_ORDER)) if ordered else out
 
 
 def rank_by_rate(rated_yearly: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from crimepanel.functions.text import normalize_key
 from crimepanel.operators.dimensions import broadcast_small
-from crimepanel.plans import municipal as M
 from crimepanel.plans import state as S
+from crimepanel.plans.store import build_municipal_panel
 from crimepanel.vocabulary import MUNICIPAL_REQUIRED, MUNICIPAL_VALUE_COLUMNS, STATE_REQUIRED
 
 
@@ -95,4 +95,4 @@ def build_panel_from_sheets(
     refused_sheet_layouts(sheet_layouts, sheet_rows).write.mode("overwrite").parquet(f"{store_dir}/refused_layouts")
     state = readable_state_rows(workbook_rows(sheet_layouts, sheet_rows, "state", STATE_REQUIRED), *vocabulary)
     S.build_state_panel(spark, state, *vocabulary, f"{store_dir}/state")
-    return M.build_municipal_panel(spark, municipal_rows(sheet_layouts, sheet_rows), *vocabulary, f"{store_dir}/municipal")
+    return build_municipal_panel(spark, municipal_rows(sheet_layouts, sheet_rows), *vocabulary, f"{store_dir}/municipal")

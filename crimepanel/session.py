@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def get_spark(master: str | None = None, app_name: str = "crimepanel") -> SparkSession:
@@ -44,3 +44,26 @@ def scratch_table_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint folder for a written table."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/crimepanel/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored_table(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back.
+
+    It is worked out once, survives lost executors, and has a known size, by which
+    Spark plans the joins with it.
+    """
+    path = scratch_table_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def lasting_dir(spark: SparkSession, name: str) -> str:
+    """A folder that all sessions with the same shared folder know by this name."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/crimepanel/{name}"
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder, wherever the shared folder lies.  Only for folders made by the caller itself."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from crimepanel.functions.cleaning import split_place_name
 from crimepanel.functions.text import normalize_key
-from crimepanel.operators.dimensions import broadcast_small
+from crimepanel.operators.dimensions import broadcast_small, small_lookup
 from crimepanel.operators.harmonize import resolve_states
 from crimepanel.sources.landing import valid_population_paths
 from crimepanel.vocabulary import POPULATION_YEAR_OFFSETS
@@ -175,7 +175,7 @@ def municipal_population_by_year(
     years = population_for_years(spark, population, first_year, last_year).where(F.col("level") == "municipality")
     grid = registry.withColumn("year", F.explode(F.sequence(F.lit(first_year), F.lit(last_year))))
     grid = grid.join(F.broadcast(years.select("year", "population_year")), "year", "left")
-    pops = broadcast_small(municipal_population(population, federal_units)).withColumnRenamed("year", "population_year")
+    pops = small_lookup(municipal_population(population, federal_units), "municipal_population").withColumnRenamed("year", "population_year")
     j = grid.join(pops, ["population_year", "name_key", "state"], "left")
     return j.select(
         "name_key", "state", F.col("year").cast("int").alias("year"), F.col("population_year").cast("int").alias("population_year"),

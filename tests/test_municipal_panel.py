@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from crimepanel.operators.rollups import rollup_yearly
 from crimepanel.plans import municipal as M
+from crimepanel.plans.store import PanelStore, build_municipal_panel
 from tests import fixtures as fx
 
 
@@ -93,7 +94,7 @@ def test_result_independent_of_partitioning(spark):
 
 def test_stored_panel_round_trip(spark, scratch):
     raw = fx.workbook_2023(spark)
-    stored = M.build_municipal_panel(spark, raw, fx.units(spark), fx.catalog(spark), fx.aliases(spark), scratch)
+    stored = build_municipal_panel(spark, raw, fx.units(spark), fx.catalog(spark), fx.aliases(spark), scratch)
     assert sorted(map(tuple, stored.collect()), key=repr) == sorted(map(tuple, _panel(spark, raw).collect()), key=repr)
-    manifest = spark.read.parquet(f"{scratch}/manifest").collect()
+    manifest = PanelStore(spark, scratch).publications().where("is_current").collect()
     assert [(r["file_year"], r["source_file"]) for r in manifest] == [(2023, "vde/municipal_2023_00.xlsx")]

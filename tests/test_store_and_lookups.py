@@ -9,7 +9,7 @@ from crimepanel.operators import enrich, filters
 from crimepanel.plans import municipal as M
 from crimepanel.plans.export import export_panel_csv
 from crimepanel.plans.queries import query_municipal
-from crimepanel.plans.refresh import refresh_municipal_panel
+from crimepanel.plans.store import PanelStore, build_municipal_panel
 from crimepanel.sources.boundaries import boundary_files_lacking_codarea
 from crimepanel.streaming.panel_stream import apply_workbook_batch
 from tests import fixtures as fx
@@ -39,11 +39,12 @@ def found(panel):
 @pytest.mark.parametrize("change", CHANGES)
 def test_refresh_equals_a_full_build(spark, scratch, change):
     vocabulary = fx.units(spark), fx.catalog(spark), fx.aliases(spark)
-    M.build_municipal_panel(spark, rows(spark, *FIRST), *vocabulary, scratch)
+    build_municipal_panel(spark, rows(spark, *FIRST), *vocabulary, scratch)
     now = rows(spark, *CHANGES[change])
-    panel, years = refresh_municipal_panel(spark, now, *vocabulary, scratch)
-    assert years and found(panel) == found(M.municipal_panel(now, *vocabulary))
-    assert refresh_municipal_panel(spark, now, *vocabulary, scratch)[1] == []
+    store = PanelStore(spark, scratch)
+    years = store.refresh(now, *vocabulary)
+    assert years and found(store.panel()) == found(M.municipal_panel(now, *vocabulary))
+    assert store.refresh(now, *vocabulary) == []
 
 
 def test_stream_follows_a_file_to_another_year(spark, scratch):
@@ -51,18 +52,18 @@ def test_stream_follows_a_file_to_another_year(spark, scratch):
     apply_workbook_batch(rows(spark, *FIRST), 0, scratch, *vocabulary)
     for _ in range(2):
         apply_workbook_batch(rows(spark, ("a", 2019, 2, "PE", 6)), 1, scratch, *vocabulary)
-    assert found(M.read_stored_panel(spark, scratch)) == [(2018, 7.0), (2019, 6.0), (2020, 1.0)]
+    assert found(PanelStore(spark, scratch).panel()) == [(2018, 7.0), (2019, 6.0), (2020, 1.0)]
 
 
 def test_stream_adds_the_rest_of_a_publication(spark, scratch):
     vocabulary = fx.units(spark), fx.catalog(spark), fx.aliases(spark)
     apply_workbook_batch(rows(spark, *FIRST), 0, scratch, *vocabulary)
     apply_workbook_batch(rows(spark, ("a", 2018, 1, "PE", 30)), 1, scratch, *vocabulary)
-    assert found(M.read_stored_panel(spark, scratch)) == [(2018, 42.0), (2020, 1.0)]
+    assert found(PanelStore(spark, scratch).panel()) == [(2018, 42.0), (2020, 1.0)]
 
 
 def test_a_store_may_start_with_refused_files_only(spark, scratch):
-    panel = M.build_municipal_panel(
+    panel = build_municipal_panel(
         spark, rows(spark, ("a", 2018, 1, "", 5)), fx.units(spark), fx.catalog(spark), fx.aliases(spark), scratch
     )
     assert panel.count() == 0
@@ -101,5 +102,6 @@ def test_boundary_files_without_codes(spark):
 def test_user_queries_are_sorted(spark, granularity, time):
     vocabulary = fx.units(spark), fx.catalog(spark), fx.aliases(spark)
     panel = M.municipal_panel(fx.workbook_2023(spark), *vocabulary).where(F.col("municipality").isNotNull())
-    got = [(r["state"], r["municipality"], r["typology"], r[time]) for r in query_municipal(panel, *vocabulary, granularity=granularity).collect()]
+    keys = ["state", "municipality", "typology", *["category", "measure"][: 2 * (time == "year")], time]
+    got = [tuple(r[k] for k in keys) for r in query_municipal(panel, *vocabulary, granularity=granularity).collect()]
     assert got == sorted(got) and len(got) > 10
