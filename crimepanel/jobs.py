@@ -20,12 +20,13 @@ from crimepanel.functions.cleaning import month_from_name, row_value
 from crimepanel.functions.cleaning import reference_month as reference_month_col
 from crimepanel.functions.text import normalize_key as normalize_key_col
 from crimepanel.functions.layout import stack_files
-from crimepanel.operators import audit, comparison, enrich, filters, quality, rollups
+from crimepanel.operators import audit, comparison, enrich, filters, name_matches, quality, rollups, series
 from crimepanel.operators import harmonize as H
 from crimepanel.operators.cell_dictionary import build_cell_dictionary, with_label
 from crimepanel.plans import municipal as M
 from crimepanel.plans import state as S
 from crimepanel.plans.export import export_panel_csv as export_csv
+from crimepanel.plans.export import publish_yearly_tables as publish_tables
 from crimepanel.plans.queries import query_municipal, rank_by_rate as rank_rows
 from crimepanel.plans.requests import answer_requests
 from crimepanel.plans.revisions import first_versions, panel_revisions, republished_years
@@ -290,6 +291,16 @@ def export_panel_csv(spark: SparkSession, folder: str) -> DataFrame:
     return export_csv(spark, Context(spark, folder).panel(), out)
 
 
+def publish_yearly_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly municipal figures with rates as one CSV file per state, ready for a spreadsheet."""
+    return publish_tables(spark, add_municipal_rate(spark, folder), scratch_table_dir(spark, "yearly_tables"))
+
+
+def keep_panel_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly state totals as they stood on each day with a publication, from panels that are kept."""
+    return Context(spark, folder).store(dated=True).version_totals()
+
+
 def publication_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Panel figures that republished workbooks added, removed or revised since their first publication."""
     ctx = Context(spark, folder)
@@ -456,6 +467,26 @@ def unmapped_indicators(spark: SparkSession, folder: str) -> DataFrame:
     return quality.unmapped_indicators(with_label(ctx.current_rows(), ctx.cells))
 
 
+def explain_empty_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Why a request for an indicator finds no rows, for every municipality and year."""
+    ctx = Context(spark, folder)
+    return quality.explain_empty_answers(
+        ctx.panel(keys=True), ctx.registry(), ctx.t.indicator_catalog, MUNICIPAL_FIRST_YEAR, REPORT_LAST_YEAR
+    )
+
+
+def suggest_name_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Closest known names for municipalities without a code and for unknown indicator labels."""
+    ctx = Context(spark, folder)
+    return name_matches.suggest_name_matches(ctx.panel(keys=True), ctx.registry(), ctx.t.indicator_catalog, ctx.t.indicator_aliases)
+
+
+def municipal_rolling_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """One monthly series for every municipality and indicator, with totals and rates over twelve months."""
+    ctx = Context(spark, folder)
+    return series.municipal_rolling_rates(ctx.panel(keys=True), ctx.registry(), ctx.population(), ctx.t.federal_units)
+
+
 def reporting_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Months each state left unreported, so that partial years aren't read as falling figures."""
     return comparison.reporting_completeness(Context(spark, folder).panel())

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crimepanel.functions.text import normalize_key, strip_ws
+from crimepanel.functions.text import normalize_key, place_key, strip_ws
+from crimepanel.operators.harmonize import MUNICIPAL
 from crimepanel.vocabulary import STATE_TOTAL_KEY
 
 
@@ -65,3 +66,30 @@ def unmapped_indicators(harmonized: DataFrame) -> DataFrame:
     return unknown.groupBy(F.col("file_year").cast("int").alias("file_year"), strip_ws(F.col("evento")).alias("label")).agg(
         F.count(F.lit(1)).alias("rows")
     )
+
+
+def explain_empty_answers(panel: DataFrame, registry: DataFrame, catalog: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """For every known place and year, which indicators it reported and why the others find no rows.
+
+    An indicator of the catalog is ``reported`` for the place, ``state_total_only`` if
+    only its state reported a total, or ``unreported``.  ``other_labels`` are labels of
+    the place that the catalog doesn't know: perhaps new spellings of a missing one.
+    Only rows dated in the year of their file count; a null or zero value counts too.
+    """
+    year = F.year("date").cast("int")
+    rows = panel.where((F.col("file_year") == year) & year.between(first_year, last_year)).select(
+        "state", place_key(panel).alias("name_key"), year.alias("year"), "typology", (F.col("category") == "other").alias("other")
+    ).distinct()
+    labels = lambda kept: F.collect_set(F.when(kept, F.col("typology")))
+    own = rows.groupBy("state", "name_key", "year").agg(labels(~F.col("other")).alias("own"), labels(F.col("other")).alias("others"))
+    totals = own.where(F.col("name_key") == STATE_TOTAL_KEY).select("state", "year", F.col("own").alias("totals"))
+    known = catalog.where(F.col("series") == MUNICIPAL).agg(F.sort_array(F.collect_set("typology")).alias("known"))
+    grid = registry.select("state", "name_key").distinct().withColumn("year", F.explode(F.sequence(F.lit(first_year), F.lit(last_year))))
+    none = F.array().cast("array<string>")
+    found = grid.join(own, ["state", "name_key", "year"], "left").join(totals, ["state", "year"], "left").join(F.broadcast(known))
+    found = found.withColumns({c: F.coalesce(c, none) for c in ("own", "others", "totals")})
+    return found.select(
+        "state", "name_key", "year", F.array_intersect("known", "own").alias("reported"),
+        F.array_except(F.array_intersect("known", "totals"), "own").alias("state_total_only"),
+        F.array_except(F.array_except("known", "own"), "totals").alias("unreported"), F.sort_array("others").alias("other_labels"),
+    )

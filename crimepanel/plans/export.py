@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crimepanel.plans.municipal import PANEL_SCHEMA
@@ -39,3 +39,24 @@ def export_panel_csv(spark: SparkSession, panel: DataFrame, path: str) -> DataFr
     """Write the panel as CSV under ``path`` and return the files read back with the panel schema."""
     write_csv(panel, path)
     return read_csv(spark, path, PANEL_SCHEMA)
+
+
+def publish_yearly_tables(spark: SparkSession, rated: DataFrame, path: str) -> DataFrame:
+    """Write yearly figures as one headed CSV file per state, and return the files' lines with their ``position``.
+
+    Lines are in published order: municipality (null last), typology, category,
+    measure and year.  A state's file is the work of one task, which sorts on disk.
+    """
+    order = [F.col("municipality").asc_nulls_last(), "typology", "category", "measure", "year"]
+    columns = [c for c in rated.columns if c != "state"]
+    (
+        # The state names the folder and is a column of the file as well.
+        rated.withColumn("of", F.col("state")).repartition("of").sortWithinPartitions("of", *order)
+        .select("of", "state", *columns).write.options(**_CSV_OPTIONS, emptyValue='""').partitionBy("of").csv(path)
+    )
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in rated.select("state", *columns).dtypes)
+    lines = read_csv(spark, path, schema + ", of string").withColumns({
+        "at": F.col("_metadata.file_block_start"), "line": F.monotonically_increasing_id()
+    })
+    place = F.row_number().over(Window.partitionBy("of").orderBy("at", "line"))
+    return lines.select("state", place.cast("long").alias("position"), *columns)

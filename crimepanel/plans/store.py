@@ -104,6 +104,21 @@ class PanelStore:
         """The days whose panels are kept."""
         return sorted({r["version"] for r in self._head() if r["version"]})
 
+    def version_totals(self) -> DataFrame:
+        """Yearly state totals of the panel of each day that is kept, by indicator and measure.
+
+        A stored year that several days share is summed once.
+        """
+        years = [(r["version"], r["file_year"], r["build"], self._folder(r)) for r in self._head() if r["version"] and r["build"]]
+        if not years:
+            return self.spark.createDataFrame([], "version date, year int, state string, typology string, measure string, value double")
+        keys = [F.year("date").cast("int").alias("year"), "state", "typology", "measure"]
+        sums = self._years(sorted({y[-1] for y in years})).groupBy("file_year", "build", *keys).agg(F.sum("value").alias("value"))
+        days = self.spark.createDataFrame([y[:3] for y in years], "version date, file_year int, build string")
+        return sums.join(F.broadcast(days), ["file_year", "build"]).groupBy("version", "year", "state", "typology", "measure").agg(
+            F.sum("value").alias("value")
+        )
+
     def publications(self) -> DataFrame:
         """Every known publication with its rows, bad rows, whether it is current and whether it is refused."""
         head = self._head()
