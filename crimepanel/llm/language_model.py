@@ -16,13 +16,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crimepanel.session import stored_table
+
 #: Characters in a gram, each in 16 bits of a long, the last one lowest.
 ORDER = 4
 BITS = 16
-#: A language with less than this share of the trusted text shares one model with
-#: all others of its kind; so there are at most 33 models.
-OWN_MODEL = 1 / 32
+#: Trusted characters from which a language has a model of its own; others use that of all trusted text.
+OWN_MODEL = 100_000
 SHARED = "*"
+#: Trusted documents held out from which a language has a limit of its own.
+OWN_LIMIT = 20
+#: Characters counted or scored at once; longer texts are taken in blocks.
+BLOCK = 1 << 20
 #: Of the trusted documents, one in so many sets the limits instead of being learned.
 HELD_OUT = 4
 
@@ -33,8 +38,20 @@ def grams(text: str) -> np.ndarray:
     White space and control characters count as spaces.  Characters beyond the
     first 65,536 share the number of one within.
     """
-    codes = np.frombuffer(text.encode("utf-32-le", "replace"), dtype=np.uint32).astype(np.uint16)
-    line = np.concatenate([np.zeros(ORDER - 1, dtype=np.int64), np.maximum(codes, 32)])
+    return np.concatenate([_grams(part) for part in _blocks(text)])
+
+
+def _blocks(text: str) -> Iterator[np.ndarray]:
+    """The characters of a text in blocks, each after the three characters before it."""
+    before = np.zeros(ORDER - 1, dtype=np.int64)
+    for start in range(0, len(text) or 1, BLOCK):
+        codes = np.frombuffer(text[start : start + BLOCK].encode("utf-32-le", "replace"), dtype=np.uint32).astype(np.uint16)
+        line = np.concatenate([before, np.maximum(codes, 32)])
+        before = line[len(line) - ORDER + 1 :]
+        yield line
+
+
+def _grams(line: np.ndarray) -> np.ndarray:
     found = line[ORDER - 1 :].copy()
     for back in range(1, ORDER):
         found |= line[ORDER - 1 - back : len(line) - back] << (BITS * back)
@@ -71,6 +88,15 @@ def _unpacked(packs: pd.DataFrame) -> Iterator[tuple]:
         yield from zip(*(rows[c].to_pylist() for c in ("id", "text", "lang")))
 
 
+def _shared(table: DataFrame, *by: str) -> DataFrame:
+    """``table`` dealt by some columns, for several uses in one plan that then work it out once.
+
+    Spark shares the dealt rows only among uses that ask for the same columns, which a
+    random condition that names all of them, and always holds, sees to.
+    """
+    return table.repartition(*by).where(F.rand(0) <= F.abs(F.hash(*table.columns).cast("long")) + 1)
+
+
 def count_grams(packs: DataFrame, learned: DataFrame) -> DataFrame:
     """``group``, ``lang`` and every different ``gram`` of the group's texts, with its number ``n`` in learned ones.
 
@@ -78,11 +104,20 @@ def count_grams(packs: DataFrame, learned: DataFrame) -> DataFrame:
     """
 
     def counted(packed: pd.DataFrame, chosen: pd.DataFrame) -> pd.DataFrame:
-        known, found = set(chosen["id"]), {}
+        known, waiting, found = set(chosen["id"]), {}, {}
+
+        def settle(lang: str, learn: bool) -> None:
+            gram, n = np.unique(np.concatenate(waiting.pop((lang, learn))), return_counts=True)
+            found.setdefault(lang, []).append((gram, n * learn))
+
         for id, text, lang in _unpacked(packed):
-            if text:
-                own, n = np.unique(grams(text), return_counts=True)
-                found.setdefault(lang or SHARED, []).append((own, n * (id in known)))
+            for line in _blocks(text) if text else ():
+                of = lang or SHARED, id in known
+                waiting.setdefault(of, []).append(_grams(line))
+                if sum(map(len, waiting[of])) >= BLOCK:
+                    settle(*of)
+        for of in list(waiting):
+            settle(*of)
         tables = []
         for lang, parts in found.items():
             gram, at = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
@@ -103,22 +138,19 @@ def probabilities(counts: DataFrame, wanted: DataFrame) -> DataFrame:
     has its own three discounts, for counts of one, two and more, and hands the
     discounted mass to the length below.
     """
-    levels = [counts]
+    levels = [_shared(counts, "model", "gram")]
     for size in range(ORDER - 1, 0, -1):
         shorter = F.col("gram").bitwiseAND(F.lit((1 << BITS * size) - 1)).alias("gram")
-        levels.insert(0, levels[0].groupBy("model", shorter).agg(F.count("*").alias("n")))
+        levels.insert(0, _shared(levels[0].groupBy("model", shorter).agg(F.count("*").alias("n")), "model", "gram"))
     scored = wanted.select("model", "gram").withColumn("p", F.lit(2.0**-BITS))
     for size, level in enumerate(levels, 1):
-        # One row a model, so at most 33.
-        kept = level.join(F.broadcast(_discounts(level)), "model").withColumn(
+        kept = level.join(_discounts(level), "model").withColumn(
             "off", F.get("discounts", F.least("n", F.lit(3)).cast("int") - 1)
         )
         own = kept.select("model", F.col("gram").alias("own"), (F.col("n") - F.col("off")).alias("rest"))
         before = kept.groupBy("model", F.shiftrightunsigned("gram", BITS).alias("before")).agg(
             F.sum("n").alias("total"), F.sum("off").alias("freed")
         )
-        # Tables by single characters have at most 65,536 rows a model.
-        own, before = F.broadcast(own) if size == 1 else own, F.broadcast(before) if size <= 2 else before
         last = F.col("gram") if size == ORDER else F.col("gram").bitwiseAND(F.lit((1 << BITS * size) - 1))
         scored = (
             scored.withColumns({"own": last, "before": F.shiftrightunsigned(last, BITS)})
@@ -139,7 +171,7 @@ def _discounts(level: DataFrame) -> DataFrame:
 
 
 def quality(
-    docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.995, slack: float = 1.5, group_rows: int = 8192,
+    docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.995, slack: float = 1.5, group_bytes: int = 1 << 24,
     id: str = "doc_id", text: str = "text", lang: str = "lang",
 ) -> DataFrame:
     """Score every text by a model of the trusted ones and judge it by its language's limit.
@@ -147,64 +179,58 @@ def quality(
     ``trusted_ids`` lists the ids of trusted documents.  Three quarters of them are
     learned; a language's limit is the perplexity per character that the
     ``quantile`` share of the others stays within, but at least ``slack`` times
-    their median, as few documents say little about the extremes.  Small, new and
-    null languages use the model of all trusted text, and a model without a limit
-    the highest one.
+    their median, as few documents say little about the extremes.  Languages with
+    little trusted text, new and null ones use the model of all trusted text, and one
+    with few trusted documents the highest limit.
 
     Returns ``id``, ``lang``, ``perplexity`` and ``keep`` for every row.  Texts above
     the limit, and null and empty ones, aren't kept; without any trusted text all
     are kept, with a null perplexity.  Other columns of ``docs`` are not read.
+
+    Documents are dealt to groups of about ``group_bytes`` bytes.  Counting and
+    scoring stand in one plan, so that the texts are dealt once for both.
     """
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
-    groups = max(1, -(-docs.count() // group_rows))
     trusted = trusted_ids.select(F.col(id).cast(docs.schema[id].dataType).alias("id")).distinct()
     held_out = F.pmod(F.xxhash64("id", F.lit("limit")), F.lit(HELD_OUT)) == 0
+    if rows.where("text != ''").select("id").join(trusted.where(~held_out), "id", "left_semi").isEmpty():
+        return docs.select(id, lang, F.lit(None).cast("double").alias("perplexity"), F.lit(True).alias("keep"))
+    groups = max(1, -(-(rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // group_bytes))
     packs = _grouped(rows, groups)
-    counts = count_grams(packs, trusted.where(~held_out).withColumn("group", _group("id", groups))).checkpoint()
 
-    sizes = counts.groupBy("lang").agg(F.sum("n").alias("size")).where("size > 0")
-    total = sizes.agg(F.sum("size")).first()[0]
-    if not total:
-        return docs.select(id, lang, F.lit(None).cast("double").alias("perplexity"), F.lit(True).alias("keep"))
-    # At most 32 languages reach this share.
-    large = [r["lang"] for r in sizes.where(F.col("size") >= total * OWN_MODEL).collect() if r["lang"] != SHARED]
-    model = F.when(F.col("lang").isin(large), F.col("lang")).otherwise(SHARED)
-
-    asked = counts.select("group", model.alias("model"), "gram").distinct()
-    seen = counts.where("n > 0")
-    learned = (
-        seen.where(F.col("lang").isin(large)).select(F.col("lang").alias("model"), "gram", "n")
-        .unionByName(seen.select(F.lit(SHARED).alias("model"), "gram", "n"))
-        .groupBy("model", "gram").agg(F.sum("n").alias("n")).checkpoint()
-    )
+    counts = _shared(count_grams(packs, trusted.where(~held_out).withColumn("group", _group("id", groups))), "lang", "gram")
+    large = counts.groupBy("lang").agg(F.sum("n").alias("size")).where((F.col("size") >= OWN_MODEL) & (F.col("lang") != SHARED))
+    marked = counts.join(large.select("lang", F.col("lang").alias("own")), "lang", "left")
+    models = F.when(F.col("own").isNull(), F.array(F.lit(SHARED))).otherwise(F.array("own", F.lit(SHARED)))
+    learned = marked.where("n > 0").select(F.explode(models).alias("model"), "gram", "n").groupBy("model", "gram").agg(F.sum("n").alias("n"))
+    asked = marked.select("group", "lang", F.coalesce("own", F.lit(SHARED)).alias("model"), "gram")
     known = probabilities(learned, asked.select("model", "gram").distinct())
-    answers = asked.join(known, ["model", "gram"]).select("group", "model", "gram", F.log("p").cast("float").alias("log_p"))
+    answers = asked.join(known, ["model", "gram"]).select("group", "lang", "gram", F.log("p").cast("float").alias("log_p"))
 
     def scored(packed: pd.DataFrame, answered: pd.DataFrame) -> pd.DataFrame:
         tables = {
-            name: (part["gram"].to_numpy(), part["log_p"].to_numpy()) for name, part in answered.sort_values("gram").groupby("model")
+            name: (part["gram"].to_numpy(), part["log_p"].to_numpy()) for name, part in answered.sort_values("gram").groupby("lang")
         }
         found = []
         for own, value, name in _unpacked(packed):
             score = None
             if value:
-                gram, log_p = tables[name if name in large else SHARED]
-                score = float(np.exp(-log_p[np.searchsorted(gram, grams(value))].mean(dtype=np.float64)))
+                gram, log_p = tables[name or SHARED]
+                total = sum(log_p[np.searchsorted(gram, _grams(line))].sum(dtype=np.float64) for line in _blocks(value))
+                score = float(np.exp(-total / len(value)))
             found.append((own, name, score))
         return pd.DataFrame(found, columns=["id", "lang", "perplexity"], dtype=object)
 
     schema = f"id {docs.schema[id].dataType.simpleString()}, lang string, perplexity double"
-    judged = packs.groupBy("group").cogroup(answers.groupBy("group")).applyInPandas(scored, schema).checkpoint()
-    limits = {
-        r["model"]: r["most"]
-        for r in judged.join(trusted.where(held_out), "id", "left_semi").groupBy(model.alias("model"))
-        .agg(F.greatest(
-            F.percentile_approx("perplexity", quantile, 10_000), slack * F.percentile_approx("perplexity", 0.5, 10_000)
-        ).alias("most")).where("most is not null").collect()
-    }
-    limit = F.lit(max(limits.values(), default=float("inf")))
-    for name, most in limits.items():
-        limit = F.when(model == name, F.lit(most)).otherwise(limit)
-    return judged.select(
+    judged = stored_table(packs.groupBy("group").cogroup(answers.groupBy("group")).applyInPandas(scored, schema), "perplexity")
+    most = F.greatest(F.percentile_approx("perplexity", quantile, 10_000), slack * F.percentile_approx("perplexity", 0.5, 10_000))
+    limits = stored_table(
+        judged.where("perplexity is not null").join(trusted.where(held_out), "id", "left_semi").groupBy("lang")
+        .agg(most.alias("most"), F.count("*").alias("held_out")), "limits",
+    )
+    highest = limits.agg(F.max("most")).first()[0]
+    own = limits.where(F.col("held_out") >= OWN_LIMIT).select("lang", "most")
+    limit = F.coalesce("most", F.lit(float("inf") if highest is None else highest))
+    return judged.join(own, "lang", "left").select(
         F.col("id").alias(id), F.col("lang").alias(lang), "perplexity", F.coalesce(F.col("perplexity") <= limit, F.lit(False)).alias("keep")
     )

@@ -203,7 +203,7 @@ def test_quality_keeps_clean_texts(spark):
     rows += [(1000 + i, "".join(random.Random(i).choice("#$%&@!|~^") for _ in range(300)), "en") for i in range(10)]
     rows += [(2000, None, "en"), (2001, "", None)]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    judged = language_model.quality(table, table.where("doc_id < 100").select("doc_id"), group_rows=50)
+    judged = language_model.quality(table, table.where("doc_id < 100").select("doc_id"), group_bytes=30_000)
     kept = {r.doc_id: r.keep for r in judged.collect()}
     assert len(kept) == len(rows) and not any(kept[i] for i in kept if i >= 1000)
     assert sum(kept[i] for i in range(200)) >= 195
