@@ -55,4 +55,4 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
 
 def _state(pairs: DataFrame) -> tuple:
     """Count and an order-free digest of the links, to see whether a round changed them."""
-    return tuple(pairs.agg(F.count("*"), F.bit_xor(F.xxhash64("low", "high")), F.sum("low")).first())
+    return tuple(pairs.agg(F.count("*"), F.bit_xor(F.xxhash64("low", "high")), F.bit_xor(F.xxhash64("high", "low"))).first())

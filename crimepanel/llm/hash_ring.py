@@ -7,8 +7,8 @@ import hashlib
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Cells of the ring.  Rows are counted per cell, so what the driver plans with
-#: and what it sends back is bounded by this number, whatever the table's size.
+#: Cells of the ring, or four for each virtual node if these are more.  Rows are counted
+#: per cell, so what the driver plans with depends on the shards, not on the table's size.
 CELLS = 1 << 14
 
 
@@ -26,11 +26,12 @@ def assign_shards(docs: DataFrame, shards: int, nodes: int = 100, id: str = "doc
     replacing columns of those names.  Rows with equal or null ids are kept, each
     with a slot of its own; an empty table gives an empty result.
     """
+    cells = max(CELLS, 4 * shards * nodes)
     hashed = F.xxhash64(id)
-    placed = docs.withColumns({"__cell": F.pmod(hashed, F.lit(CELLS)).cast("int"), "__order": hashed})
+    placed = docs.withColumns({"__cell": F.pmod(hashed, F.lit(cells)).cast("int"), "__order": hashed})
     counts = {r["__cell"]: r["count"] for r in placed.groupBy("__cell").count().collect()}
     stretches = docs.sparkSession.createDataFrame(
-        _settle(counts, shards, nodes), "__cell int, first long, last long, shard int, offset long"
+        _settle(counts, shards, nodes, cells), "__cell int, __first long, __last long, shard int, __offset long"
     )
     ranks = placed.selectExpr(
         "*", f"row_number() over (partition by __cell order by __order, `{id}`) - 1 as __rank"
@@ -38,22 +39,20 @@ def assign_shards(docs: DataFrame, shards: int, nodes: int = 100, id: str = "doc
     # At most one stretch per cell and shard that splits it: a table of bounded size.
     return (
         ranks.join(F.broadcast(stretches), "__cell")
-        .where("__rank between first and last")
-        .withColumn("slot", F.col("__rank") - F.col("first") + F.col("offset"))
-        .drop("__cell", "__order", "__rank", "first", "last", "offset")
+        .where("__rank between __first and __last")
+        .withColumn("slot", F.col("__rank") - F.col("__first") + F.col("__offset"))
+        .drop("__cell", "__order", "__rank", "__first", "__last", "__offset")
     )
 
 
-def _settle(counts: dict[int, int], shards: int, nodes: int) -> list[tuple[int, int, int, int, int]]:
+def _settle(counts: dict[int, int], shards: int, nodes: int, cells: int) -> list[tuple[int, int, int, int, int]]:
     """Which ranks of each cell go to which shard, and from which slot on."""
-    if shards * nodes > CELLS:
-        raise ValueError(f"{shards} shards of {nodes} nodes don't fit on a ring of {CELLS} cells")
     owners: dict[int, int] = {}
     for shard in range(shards):
         for node in range(nodes):
-            cell = int.from_bytes(hashlib.sha256(f"{shard}:{node}".encode()).digest()[:8]) % CELLS
+            cell = int.from_bytes(hashlib.sha256(f"{shard}:{node}".encode()).digest()[:8]) % cells
             while cell in owners:
-                cell = (cell + 1) % CELLS
+                cell = (cell + 1) % cells
             owners[cell] = shard
     ring = sorted(owners)
     way = [owners[cell] for cell in ring]

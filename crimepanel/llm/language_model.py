@@ -171,7 +171,7 @@ def _discounts(level: DataFrame) -> DataFrame:
 
 
 def quality(
-    docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.995, slack: float = 1.5, group_bytes: int = 1 << 24,
+    docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.995, slack: float = 1.5, group_bytes: int = 1 << 25,
     id: str = "doc_id", text: str = "text", lang: str = "lang",
 ) -> DataFrame:
     """Score every text by a model of the trusted ones and judge it by its language's limit.

@@ -26,7 +26,7 @@ MARKS = frozenset(
     " newsletter notice notices notification pager pagination popup promo promoted related replies reply respond search share"
     " sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
-#: Words that mark the text itself, whatever else a class says.
+#: Words that mark the text itself.  Beside one of the others they leave it open which part it is.
 TEXT_MARKS = frozenset("article body content entry main post story text".split())
 #: What an opened element closes first, up to the nearest element of the second kind.
 CLOSES = {
@@ -39,10 +39,12 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "outside", "score")
+    __slots__ = ("tag", "parent", "children", "outside", "open", "score", "lengths", "articles", "titles")
 
-    def __init__(self, tag: str, parent: Node | None, outside: bool):
-        self.tag, self.parent, self.outside = tag, parent, outside
+    def __init__(self, tag: str, parent: Node | None, outside: bool, open: bool = False):
+        self.tag, self.parent, self.outside, self.open = tag, parent, outside, open
+        #: Characters, characters within links, and commas below; articles and first headings in it.
+        self.lengths, self.articles, self.titles = (0, 0, 0), 0, 0
         self.children: list[Node | str] = []
         self.score = 0.0
 
@@ -59,7 +61,7 @@ class Tree(HTMLParser):
             self._close({"p"}, BLOCKS - {"p"})
         if tag in CLOSES:
             self._close(*CLOSES[tag])
-        node = Node(tag, self.at, tag in OUTSIDE or _marked(tag, attrs))
+        node = Node(tag, self.at, *((True, False) if tag in OUTSIDE else _marked(tag, attrs)))
         self.at.children.append(node)
         if tag not in VOID:
             self.at = node
@@ -85,12 +87,16 @@ class Tree(HTMLParser):
             self.at = node.parent
 
 
-def _marked(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+def _marked(tag: str, attrs: list[tuple[str, str | None]]) -> tuple[bool, bool]:
+    """Whether an element is outside the text by its attributes, and whether they leave that open."""
     values = {k: (v or "") for k, v in attrs}
     if "hidden" in values or values.get("aria-hidden") == "true" or re.search(r"display:\s*none", values.get("style", "")):
-        return True
+        return True, False
     words = set(re.split(r"[^a-z]+", " ".join(values.get(k, "") for k in ("class", "id", "role")).lower()))
-    return tag not in ("html", "body", "article", "main") and bool(words & MARKS) and not words & TEXT_MARKS
+    if tag in ("html", "body") or not words & MARKS:
+        return False, False
+    unclear = tag in ("article", "main") or bool(words & TEXT_MARKS)
+    return not unclear, unclear
 
 
 def _walk(node: Node):
@@ -123,20 +129,37 @@ def _blocks(nodes: list[Node]) -> list[str]:
     return [text for block in blocks if (text := " ".join(block.split()))]
 
 
-def _lengths(node: Node) -> tuple[int, int, int]:
-    """Characters, characters within links, and commas below a node."""
-    total = linked = commas = links = 0
-    for part in _walk(node):
+def _measure(root: Node) -> None:
+    """Work out the lengths of all nodes, and what they hold, in one pass."""
+    sums = [[0] * 5]
+    for part in _walk(root):
         if isinstance(part, str):
-            size = len(part.strip())
-            total += size
-            linked += size if links else 0
-            commas += part.count(",") + part.count("،") + part.count("、") + part.count("，")
+            sums[-1][0] += len(part.strip())
+            sums[-1][2] += part.count(",") + part.count("،") + part.count("、") + part.count("，")
         elif isinstance(part, tuple):
-            links -= part[0].tag == "a"
-        elif part.tag == "a" and not part.outside:
-            links += 1
-    return total, linked, commas
+            node, own = part[0], sums.pop()
+            own[1] = own[0] if node.tag == "a" else own[1]
+            own[3] += node.tag in ("article", "main") and not node.open
+            own[4] += node.tag == "h1"
+            node.lengths, node.articles, node.titles = tuple(own[:3]), own[3], own[4]
+            sums[-1] = [a + b for a, b in zip(sums[-1], own)]
+        elif part.outside:
+            part.lengths = 0, 0, 0
+        else:
+            sums.append([0] * 5)
+
+
+def _settle(root: Node) -> None:
+    """Decide which open elements hold the article; the mark of the others puts them outside.
+
+    One does if an article or a first heading is in it, or, on pages without an
+    article element, most of the text.
+    """
+    _measure(root)
+    for part in _walk(root):
+        if isinstance(part, Node) and part.open and not part.articles and not part.titles:
+            part.outside = root.articles > 0 or 2 * part.lengths[0] < root.lengths[0]
+    _measure(root)
 
 
 def _whole(best: Node, holders: list[Node]) -> Node:
@@ -163,7 +186,7 @@ def _leave_out_links(best: Node, whole: Node) -> None:
     while node is not whole:
         for other in node.parent.children:
             if isinstance(other, Node) and other is not node and other.tag in BLOCKS - PARAGRAPHS - HEADINGS:
-                size, linked, _ = _lengths(other)
+                size, linked, _ = other.lengths
                 other.outside = other.outside or linked > size / 2
         node = node.parent
 
@@ -182,12 +205,13 @@ def main_text(html: str | None) -> str:
     tree = Tree()
     tree.feed(html or "")
     tree.close()
+    _settle(tree.root)
     scored: list[Node] = []
     holders: list[Node] = []
     for part in _walk(tree.root):
         if not isinstance(part, Node) or part.outside or part.tag not in PARAGRAPHS:
             continue
-        size, linked, commas = _lengths(part)
+        size, linked, commas = part.lengths
         points = (1 + commas + min(size / 100, 3)) * (1 - linked / size) if size else 0
         if points:
             holders.append(part.parent)
@@ -203,7 +227,7 @@ def main_text(html: str | None) -> str:
         return " ".join(_blocks([tree.root]))
 
     def discounted(node: Node) -> float:
-        size, linked, _ = _lengths(node)
+        size, linked, _ = node.lengths
         return node.score * (1 - linked / size) if size else 0.0
 
     best = max(scored, key=discounted)
@@ -216,7 +240,7 @@ def main_text(html: str | None) -> str:
     for sibling in whole.parent.children:
         if isinstance(sibling, str) or sibling.outside:
             continue
-        size, linked, _ = _lengths(sibling)
+        size, linked, _ = sibling.lengths
         long = sibling.tag == "p" and size >= 80 and linked < size / 4
         if sibling is whole or discounted(sibling) >= least or long or sibling.tag in ("h1", "h2") and not linked:
             kept.append(sibling)

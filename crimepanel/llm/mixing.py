@@ -50,11 +50,12 @@ def mix(
     again once all blocks are used; so uses of its blocks differ by one at most.
 
     Returns two tables.  The first has a row per document: ``id``, ``source``,
-    ``size`` (words), ``source_size``, ``target`` and ``taken``, the words taken,
-    repeats counted.  The second lists the mix, with a row for each part of a
+    ``size`` (words), ``source_size``, ``target``, ``taken``, the words taken,
+    repeats counted, and ``key``, a hash of id and text.  The second lists the mix, with a row for each part of a
     document in a slot: ``shard``, ``place`` (a random order within the shard),
-    ``id``, ``first`` and ``last`` (word positions from 0) and ``use`` (0 the first
-    time, 1 the second).
+    ``id``, ``first`` and ``last`` (word positions from 0), ``use`` (0 the first
+    time, 1 the second) and ``key``.  The draw depends on ids and texts alone, not on
+    how the table is split.
 
     Texts that are null or without words take no part but keep their row; a null
     source is a source; repeated rows count each.  An empty table gives two empty
@@ -62,9 +63,9 @@ def mix(
     """
     chance = lambda *columns: F.xxhash64(F.lit(seed), *columns)
     sized = docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col(id).alias("id"), F.col(source).alias("source"),
+        F.monotonically_increasing_id().alias("row"), _key(id, text).alias("key"), F.col(id).alias("id"), F.col(source).alias("source"),
         F.coalesce(F.regexp_count(text, F.lit("[^\\x20\\x09-\\x0D]+")), F.lit(0)).cast("long").alias("size"),
-    ).withColumn("strand", F.pmod(chance("row"), F.lit(STRANDS)).cast("int")).checkpoint()
+    ).withColumn("strand", F.pmod(chance("key"), F.lit(STRANDS)).cast("int")).checkpoint()
 
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
     targets = targets.withColumn("blocks", F.ceil(F.col("source_size") / block)).withColumn(
@@ -81,7 +82,7 @@ def mix(
         .select(F.col("source").alias("of"), F.col("strand").alias("nr"), "offset", "source_size", "target", "blocks", "slots")
         .checkpoint()
     )
-    within = Window.partitionBy("source", "strand").orderBy(chance("row", F.lit(1)), "row")
+    within = Window.partitionBy("source", "strand").orderBy(chance("key", F.lit(1)), "key", "row")
     placed = (
         sized.withColumn("own", F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
         .join(strands, F.col("source").eqNullSafe(F.col("of")) & (F.col("strand") == F.col("nr")))
@@ -93,7 +94,7 @@ def mix(
             F.floor(F.col("start") / block), F.floor((F.col("start") + F.col("size") - 1) / block)
         )))
         .select(
-            "row", "id", "source", "block",
+            "row", "key", "id", "source", "block",
             F.greatest(F.lit(0), F.col("block") * block - F.col("start")).alias("first"),
             (F.least("size", (F.col("block") + 1) * block - F.col("start")) - 1).alias("last"),
         )
@@ -115,9 +116,14 @@ def mix(
     taken = mixed.groupBy("row").agg(F.sum(F.col("last") - F.col("first") + 1).alias("taken"))
     report = placed.join(taken, "row", "left").select(
         F.col("id").alias(id), F.col("source").alias(source), "size", "source_size", "target",
-        F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
+        F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "key",
     )
-    return report, mixed.select("shard", "place", F.col("id").alias(id), "first", "last", "use")
+    return report, mixed.select("shard", "place", F.col("id").alias(id), "first", "last", "use", "key")
+
+
+def _key(id: str, text: str) -> Column:
+    """Tells rows apart by id and text, however the table is split; only repeated rows share it."""
+    return F.xxhash64(id, text)
 
 
 def _stride(blocks: Column) -> Column:
@@ -131,25 +137,25 @@ def mixed_texts(docs: DataFrame, weights: list[float], id: str = "doc_id", text:
 
     A document whose words are all taken keeps its text unchanged; else the parts
     taken are joined in order, their words separated by single spaces.  Documents
-    that the mix leaves out don't appear.  Rows that share an id also share their
-    parts.  ``shard`` and ``place`` are added: where the mix puts the first part.
+    that the mix leaves out don't appear.  Rows that share id and text also share
+    their parts.  ``shard`` and ``place`` are added: where the mix puts the first part.
     """
     report, parts = mix(docs, weights, id=id, text=text, **options)
-    sizes = report.groupBy(F.col(id).alias("__id")).agg(F.max("size").alias("__size"))
+    sizes = report.groupBy(F.col("key").alias("__key")).agg(F.max("size").alias("__size"))
     part = F.struct("first", "last", "at")
     uses = (
-        parts.groupBy(F.col(id).alias("__id"), "use", "first", "last").agg(F.min(F.struct("shard", "place")).alias("at"))
-        .groupBy("__id", "use").agg(F.sort_array(F.collect_list(part)).alias("__parts"))
-        .groupBy("__id").agg(F.collect_list("__parts").alias("__uses"))
-        .join(sizes, "__id")
+        parts.groupBy(F.col("key").alias("__key"), "use", "first", "last").agg(F.min(F.struct("shard", "place")).alias("at"))
+        .groupBy("__key", "use").agg(F.sort_array(F.collect_list(part)).alias("__parts"))
+        .groupBy("__key").agg(F.collect_list("__parts").alias("__uses"))
+        .join(sizes, "__key")
     )
     words = F.split(F.btrim(F.col(text), F.lit(" \t\n\v\f\r")), "[\\x20\\x09-\\x0D]+")
     taken = F.aggregate("__parts", F.lit(0).cast("long"), lambda n, p: n + p["last"] - p["first"] + 1)
     cut = F.array_join(F.flatten(F.transform("__parts", lambda p: F.slice(words, p["first"] + 1, p["last"] - p["first"] + 1))), " ")
     return (
-        docs.join(uses, docs[id] == F.col("__id"))
+        docs.join(uses, _key(id, text) == F.col("__key"))
         .withColumn("__parts", F.explode("__uses"))
         .withColumn(text, F.when(taken == F.col("__size"), F.col(text)).otherwise(cut))
         .withColumns({c: F.get("__parts", F.lit(0))["at"][c] for c in ("shard", "place")})
-        .drop("__id", "__uses", "__parts", "__size")
+        .drop("__key", "__uses", "__parts", "__size")
     )

@@ -10,16 +10,20 @@ from pyspark.sql import functions as F
 FOUND = "query_id long, vec_id long, score double"
 
 
-def usable_vectors(table: DataFrame, id: str, vector: str) -> DataFrame:
-    """``vec_id`` and ``vector`` (doubles) of rows that have a direction, in the table's usual length.
+def usual_length(table: DataFrame, vector: str) -> int:
+    """The most frequent length of a vector, -1 without any."""
+    sizes = table.where(F.size(vector) > 0).groupBy(F.size(vector).alias("n")).count().orderBy(F.desc("count"), "n").first()
+    return sizes["n"] if sizes else -1
+
+
+def usable_vectors(table: DataFrame, length: int, id: str, vector: str) -> DataFrame:
+    """``vec_id`` and ``vector`` (doubles) of rows that have a direction and a given length.
 
     Left out: null and zero vectors, those with a null or non-finite component,
-    and those whose length isn't the most frequent one.
+    and those of another length.
     """
-    sizes = table.where(F.size(vector) > 0).groupBy(F.size(vector).alias("n")).count()
-    usual = sizes.orderBy(F.desc("count"), "n").first()
     bad = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    return table.where((F.size(vector) == (usual["n"] if usual else -1)) & ~bad).where(
+    return table.where((F.size(vector) == length) & ~bad).where(
         F.exists(vector, lambda x: x != 0)
     ).select(F.col(id).alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"))
 
@@ -43,7 +47,8 @@ def nearest(
     and rows without a usable vector take no part, an empty table gives no rows,
     and a table of fewer than ``k`` others gives all of them.
     """
-    rows = usable_vectors(table, id, vector).checkpoint()
+    length = usual_length(table, vector)
+    rows = usable_vectors(table, length, id, vector).checkpoint()
     same = Window.partitionBy("vector").orderBy("vec_id")
     distinct = (
         rows.withColumn("nr", F.row_number().over(same)).where(F.col("nr") <= k + 1)
@@ -51,7 +56,7 @@ def nearest(
         .checkpoint()
     )
     chosen = distinct.orderBy(F.xxhash64("vector"), F.get("ids", F.lit(0))).limit(pivots).select("vector").collect()
-    asked = usable_vectors(queries, id, vector)
+    asked = usable_vectors(queries, length, id, vector)
     if not chosen:
         return asked.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score")).limit(0)
     base = _unit(np.array([r["vector"] for r in chosen]))

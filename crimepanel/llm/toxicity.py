@@ -67,7 +67,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 12_000, id: str = "d
     Without a label every text scores 0.
     """
     chosen = (
-        labels.where("toxic is not null").select(F.col(id).alias("__id"), F.col("toxic").cast("int").alias("toxic"))
+        labels.where("toxic is not null").select(F.col(id).alias("__id"), F.col("toxic").cast("int").alias("__toxic"))
         .orderBy(F.xxhash64("__id"), "__id").limit(sample)
     )
 
@@ -76,11 +76,11 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 12_000, id: str = "d
         return batch.map(features)
 
     # The sample's size is bounded by its parameter.
-    rows = docs.join(F.broadcast(chosen), docs[id] == F.col("__id")).select("__id", "toxic", numbered(docs[text]).alias("at"))
+    rows = docs.join(F.broadcast(chosen), docs[id] == F.col("__id")).select("__id", "__toxic", numbered(docs[text]).alias("at"))
 
     def fit(sampled: pd.DataFrame) -> pd.DataFrame:
         order = sampled.sort_values("__id").sample(frac=1, random_state=7)
-        at, weights = train_ftrl(list(order["at"]), list(order["toxic"]))
+        at, weights = train_ftrl(list(order["at"]), list(order["__toxic"]))
         return pd.DataFrame({"feature": at, "weight": weights})
 
     learned = rows.groupBy().applyInPandas(fit, "feature int, weight double").toPandas()

@@ -37,8 +37,8 @@ def test_shards_of_odd_rows(spark):
     rows = spark.createDataFrame([(None,), (None,), (5,), (5,), (5,)], "doc_id long")
     assert Counter(r.shard for r in hash_ring.assign_shards(rows, 2).collect()) == {0: 3, 1: 2}
     assert hash_ring.assign_shards(rows.limit(0), 4).count() == 0
-    with pytest.raises(ValueError):
-        hash_ring.assign_shards(rows, 1000)
+    # More shards than rows: each row has one to itself.
+    assert len({r.shard for r in hash_ring.assign_shards(rows, 200).collect()}) == 5
 
 
 @pytest.fixture(scope="module")
