@@ -76,6 +76,16 @@ def quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     return language_model.quality(_table(spark, folder, "documents"), trusted_documents(spark, folder))
 
 
+def quality_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """How many documents of each source and language the quality filter keeps, to see which sources a corpus loses."""
+    judged = quality_of_documents(spark, folder).select("doc_id", "keep", "perplexity")
+    sources = _table(spark, folder, "documents").select("doc_id", "source", "lang")
+    return sources.join(judged, "doc_id").groupBy("source", "lang").agg(
+        F.count("*").alias("documents"), F.count_if("keep").alias("kept"), (F.count_if("keep") / F.count("*")).alias("share_kept"),
+        F.percentile_approx("perplexity", 0.5).alias("median_perplexity"),
+    )
+
+
 def tokens_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of all documents, to compare tokenized copies of a corpus."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")

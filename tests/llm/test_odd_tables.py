@@ -66,3 +66,10 @@ def test_the_element_that_holds_the_article_stays():
     assert "rivers" in main_text(f"<body><h1>Site</h1><div class='post-content has-sidebar'>{PROSE}</div></body>")
     assert "rivers" in main_text(f"<body><article class='post comments-open'><h2>Title</h2>{PROSE}</article></body>")
     assert main_text("<blockquote>" * 3000 + "deep" + "</blockquote>" * 3000) == "deep"
+
+
+def test_sources_add_up_to_the_judged_documents(spark, sf001):
+    got = jobs.quality_by_source(spark, sf001).collect()
+    docs = {(r["source"], r["lang"]): r["count"] for r in spark.read.parquet(f"{sf001}/documents.parquet").groupBy("source", "lang").count().collect()}
+    assert {(r["source"], r["lang"]): r["documents"] for r in got} == docs
+    assert all(r["share_kept"] == r["kept"] / r["documents"] for r in got) and sum(r["kept"] for r in got) > 0.5 * sum(docs.values())
