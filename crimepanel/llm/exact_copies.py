@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crimepanel.session import scratch_table_dir
+from crimepanel.session import stored_table
 
 
 def content_hash(text: Column) -> Column:
@@ -36,13 +36,13 @@ def exact_copies(
     """
     body = F.col("body")
     rows = docs.select(F.col(id).alias("id"), normalised(text).alias("body")).withColumn("hash", content_hash(body))
-    hashed = _written(rows.select("id", "hash", F.unhex(F.sha2(body, 256)).alias("sha")), "hashes")
+    hashed = stored_table(rows.select("id", "hash", F.unhex(F.sha2(body, 256)).alias("sha")), "hashes")
     group = F.min("id").alias("keep_id"), F.count("*").alias("group_size")
-    copied = _written(hashed.groupBy("hash").agg(*group).where("group_size > 1"), "copies")
+    copied = stored_table(hashed.groupBy("hash").agg(*group).where("group_size > 1"), "copies")
 
     # Grouping by the text alone deals the rows anew, which spreads the copies of one hash.
     texts = rows.join(copied.select("hash"), "hash", "left_semi").groupBy("body").agg(*group)
-    shared = _written(texts.groupBy(content_hash(body).alias("hash")).count().where("count > 1").select("hash"), "collisions")
+    shared = stored_table(texts.groupBy(content_hash(body).alias("hash")).count().where("count > 1").select("hash"), "collisions")
 
     alone = hashed.join(shared, "hash", "left_anti").join(copied, "hash", "left").select(
         "id", F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id")).alias("keep_id"),
@@ -56,10 +56,3 @@ def exact_copies(
         F.col("id").alias(id), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("sha")).alias("text_sha256"),
     )
-
-
-def _written(table: DataFrame, name: str) -> DataFrame:
-    """``table`` as stored: it is worked out once, and its size is known to the joins that follow."""
-    path = scratch_table_dir(table.sparkSession, name)
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crimepanel.session import scratch_table_dir
+from crimepanel.session import stored_table
 
 #: The largest primes below 2^31; products of two residues fit into a long.
 PRIMES = (2147483647, 2147483629, 2147483587, 2147483579)
@@ -54,11 +54,6 @@ def _unpacked(x: Column, y: Column) -> list[Column]:
     return [part for both in (x, y) for part in (F.shiftright(both, 31), both.bitwiseAND(F.lit((1 << 31) - 1)))]
 
 
-def _written(table: DataFrame, name: str) -> DataFrame:
-    path = scratch_table_dir(table.sparkSession, name)
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
-
 
 def stored_turns(turns: DataFrame, seed: int) -> DataFrame:
     """Every turn with its place ``at`` in its conversation and the fingerprint and length of all up to it.
@@ -204,10 +199,10 @@ def prefix_trie(
     for seed in count():
         if not _are_distinct(turns, seed):
             continue
-        stored = _written(stored_turns(turns, seed), "turns")
-        prefixes = _written(rebuilt_prefixes(stored, seed, head, base), "prefixes")
+        stored = stored_table(stored_turns(turns, seed), "turns")
+        prefixes = stored_table(rebuilt_prefixes(stored, seed, head, base), "prefixes")
         # Members agree in their last turn and so, by their fingerprint, in those before.
-        nodes = _written(prefixes.groupBy(*NODE).agg(
+        nodes = stored_table(prefixes.groupBy(*NODE).agg(
             F.min("conv").alias("owner"), F.count("*").alias("n_convs"), F.min("u").alias("u"), F.min("v").alias("v"),
             ((F.min("u") == F.max("u")) & (F.min("v") == F.max("v"))).alias("sound"),
         ), "nodes")
@@ -222,9 +217,9 @@ def _described(nodes: DataFrame, prefixes: DataFrame, seed: int) -> DataFrame:
     ]
     px, py = _packed(before)
     parents = nodes.where("depth > 0").select(*NODE, (F.col("depth") - 1).alias("pd"), px.alias("px"), py.alias("py"))
-    parents = _written(parents, "parents")
+    parents = stored_table(parents, "parents")
     children = parents.groupBy(F.col("pd").alias("depth"), F.col("px").alias("x"), F.col("py").alias("y")).agg(F.count("*").alias("n_children"))
-    tree = _written(
+    tree = stored_table(
         nodes.drop("u", "v", "sound").join(children, NODE, "left").withColumn("n_children", F.coalesce("n_children", F.lit(0))), "tree"
     )
 
@@ -234,7 +229,7 @@ def _described(nodes: DataFrame, prefixes: DataFrame, seed: int) -> DataFrame:
         F.max("depth").alias("turns"), F.count_if(own & (F.col("n_children") == 0)).alias("leaves"),
         F.coalesce(F.max(F.when(~own, F.col("chars"))), F.lit(0)).alias("shared"),
     )
-    placed = prefixes.join(_written(convs, "members"), "conv")
+    placed = prefixes.join(stored_table(convs, "members"), "conv")
     below = placed.groupBy(*NODE).agg(
         F.sum("leaves").alias("n_leaves"),
         F.sum(F.greatest(F.lit(0), F.col("shared") - F.col("chars") + F.col("length"))).alias("saved_tokens"),
