@@ -38,7 +38,7 @@ from crimepanel.sources import boundaries as B
 from crimepanel.sources import landing as LD
 from crimepanel.sources import population as P
 from crimepanel.sources.tables import Landed
-from crimepanel.vocabulary import MUNICIPAL_FIRST_YEAR, MUNICIPAL_LAST_YEAR
+from crimepanel.vocabulary import MUNICIPAL_FIRST_YEAR
 
 # Tables that a municipal panel is made from.
 PANEL_TABLES = ["vde_raw", "federal_units", "indicator_catalog", "indicator_aliases"]
