@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crimepanel.operators.dimensions import broadcast_small
 from crimepanel.session import stored_table
 
 #: Characters in a gram, each in 16 bits of a long, the last one lowest.
@@ -24,6 +25,8 @@ BITS = 16
 #: Trusted characters from which a language has a model of its own; others use that of all trusted text.
 OWN_MODEL = 100_000
 SHARED = "*"
+#: Up to so many models, their discounts (three numbers each) are broadcast.
+FEW_MODELS = 100_000
 #: Trusted documents held out from which a language has a limit of its own.
 OWN_LIMIT = 20
 #: Characters counted or scored at once; longer texts are taken in blocks.
@@ -130,10 +133,11 @@ def count_grams(packs: DataFrame, learned: DataFrame) -> DataFrame:
     )
 
 
-def probabilities(counts: DataFrame, wanted: DataFrame) -> DataFrame:
+def probabilities(counts: DataFrame, wanted: DataFrame, models: int | None = None) -> DataFrame:
     """``model``, ``gram`` and ``p``, the probability of each wanted gram's last character after the others.
 
-    ``counts`` has ``model``, ``gram`` and ``n``.  Whole grams use their counts,
+    ``counts`` has ``model``, ``gram`` and ``n``; ``models`` is the number of models in
+    it, if known.  Whole grams use their counts,
     shorter ones the number of different characters seen before them.  Each length
     has its own three discounts, for counts of one, two and more, and hands the
     discounted mass to the length below.
@@ -144,19 +148,23 @@ def probabilities(counts: DataFrame, wanted: DataFrame) -> DataFrame:
         levels.insert(0, _shared(levels[0].groupBy("model", shorter).agg(F.count("*").alias("n")), "model", "gram"))
     scored = wanted.select("model", "gram").withColumn("p", F.lit(2.0**-BITS))
     for size, level in enumerate(levels, 1):
-        kept = level.join(_discounts(level), "model").withColumn(
-            "off", F.get("discounts", F.least("n", F.lit(3)).cast("int") - 1)
-        )
-        own = kept.select("model", F.col("gram").alias("own"), (F.col("n") - F.col("off")).alias("rest"))
-        before = kept.groupBy("model", F.shiftrightunsigned("gram", BITS).alias("before")).agg(
-            F.sum("n").alias("total"), F.sum("off").alias("freed")
+        times = [F.count_if(F.least("n", F.lit(3)) == c) for c in (1, 2, 3)]
+        seen = level.groupBy("model", F.shiftrightunsigned("gram", BITS).alias("before")).agg(
+            F.sum("n").alias("total"), F.array(*times).alias("times")
         )
+        discounts = _discounts(level)
+        if models is not None and models <= FEW_MODELS:
+            discounts = F.broadcast(discounts)
+        freed = sum(F.get("times", F.lit(i)) * F.get("discounts", F.lit(i)) for i in range(3))
+        before = seen.join(discounts, "model").select("model", "before", "total", "discounts", freed.alias("freed"))
         last = F.col("gram") if size == ORDER else F.col("gram").bitwiseAND(F.lit((1 << BITS * size) - 1))
+        rest = F.col("n") - F.get("discounts", F.least("n", F.lit(3)).cast("int") - 1)
         scored = (
             scored.withColumns({"own": last, "before": F.shiftrightunsigned(last, BITS)})
-            .join(own, ["model", "own"], "left").join(before, ["model", "before"], "left")
+            .join(level.select("model", F.col("gram").alias("own"), "n"), ["model", "own"], "left")
+            .join(before, ["model", "before"], "left")
             .select("model", "gram", F.coalesce(
-                (F.coalesce("rest", F.lit(0.0)) + F.col("freed") * F.col("p")) / F.col("total"), "p"
+                (F.coalesce(rest, F.lit(0.0)) + F.col("freed") * F.col("p")) / F.col("total"), "p"
             ).alias("p"))
         )
     return scored
@@ -193,18 +201,22 @@ def quality(
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     trusted = trusted_ids.select(F.col(id).cast(docs.schema[id].dataType).alias("id")).distinct()
     held_out = F.pmod(F.xxhash64("id", F.lit("limit")), F.lit(HELD_OUT)) == 0
-    if rows.where("text != ''").select("id").join(trusted.where(~held_out), "id", "left_semi").isEmpty():
+    lengths = rows.where("text != ''").select("id", "lang", F.char_length("text").alias("length"))
+    sizes = stored_table(
+        lengths.join(trusted.where(~held_out), "id", "left_semi").groupBy("lang").agg(F.sum("length").alias("size")), "sizes"
+    )
+    if sizes.isEmpty():
         return docs.select(id, lang, F.lit(None).cast("double").alias("perplexity"), F.lit(True).alias("keep"))
     groups = max(1, -(-(rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // group_bytes))
     packs = _grouped(rows, groups)
 
     counts = _shared(count_grams(packs, trusted.where(~held_out).withColumn("group", _group("id", groups))), "lang", "gram")
-    large = counts.groupBy("lang").agg(F.sum("n").alias("size")).where((F.col("size") >= OWN_MODEL) & (F.col("lang") != SHARED))
-    marked = counts.join(large.select("lang", F.col("lang").alias("own")), "lang", "left")
+    large = sizes.where((F.col("size") >= OWN_MODEL) & ~F.col("lang").isin("", SHARED))
+    marked = counts.join(broadcast_small(large.select("lang", F.col("lang").alias("own"))), "lang", "left")
     models = F.when(F.col("own").isNull(), F.array(F.lit(SHARED))).otherwise(F.array("own", F.lit(SHARED)))
     learned = marked.where("n > 0").select(F.explode(models).alias("model"), "gram", "n").groupBy("model", "gram").agg(F.sum("n").alias("n"))
     asked = marked.select("group", "lang", F.coalesce("own", F.lit(SHARED)).alias("model"), "gram")
-    known = probabilities(learned, asked.select("model", "gram").distinct())
+    known = probabilities(learned, asked.select("model", "gram").distinct(), large.count() + 1)
     answers = asked.join(known, ["model", "gram"]).select("group", "lang", "gram", F.log("p").cast("float").alias("log_p"))
 
     def scored(packed: pd.DataFrame, answered: pd.DataFrame) -> pd.DataFrame:
