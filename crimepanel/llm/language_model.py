@@ -147,16 +147,20 @@ def probabilities(counts: DataFrame, wanted: DataFrame, models: int | None = Non
         shorter = F.col("gram").bitwiseAND(F.lit((1 << BITS * size) - 1)).alias("gram")
         levels.insert(0, _shared(levels[0].groupBy("model", shorter).agg(F.count("*").alias("n")), "model", "gram"))
     scored = wanted.select("model", "gram").withColumn("p", F.lit(2.0**-BITS))
+    few = models is not None and models <= FEW_MODELS
     for size, level in enumerate(levels, 1):
         times = [F.count_if(F.least("n", F.lit(3)) == c) for c in (1, 2, 3)]
         seen = level.groupBy("model", F.shiftrightunsigned("gram", BITS).alias("before")).agg(
             F.sum("n").alias("total"), F.array(*times).alias("times")
         )
         discounts = _discounts(level)
-        if models is not None and models <= FEW_MODELS:
+        if few:
             discounts = F.broadcast(discounts)
         freed = sum(F.get("times", F.lit(i)) * F.get("discounts", F.lit(i)) for i in range(3))
         before = seen.join(discounts, "model").select("model", "before", "total", "discounts", freed.alias("freed"))
+        if few and size == 1:
+            # Single characters have one context, the empty one, to which a shuffle would deal all wanted grams.
+            before = F.broadcast(before)
         last = F.col("gram") if size == ORDER else F.col("gram").bitwiseAND(F.lit((1 << BITS * size) - 1))
         rest = F.col("n") - F.get("discounts", F.least("n", F.lit(3)).cast("int") - 1)
         scored = (
