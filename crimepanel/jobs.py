@@ -301,6 +301,11 @@ def keep_panel_versions(spark: SparkSession, folder: str) -> DataFrame:
     return Context(spark, folder).store(dated=True).version_totals()
 
 
+def revision_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every panel figure with the days from and to which it stood, to cite it and to see when it was corrected."""
+    return Context(spark, folder).store(dated=True).history()
+
+
 def publication_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Panel figures that republished workbooks added, removed or revised since their first publication."""
     ctx = Context(spark, folder)
@@ -444,15 +449,15 @@ def filter_panel_by_municipality_codes(spark: SparkSession, folder: str) -> Data
 # Quality reports.
 
 def state_total_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.state_total_coverage(Context(spark, folder).panel())
+    return quality.state_total_coverage(Context(spark, folder).store().summary())
 
 
 def slice_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.slice_vocabulary(Context(spark, folder).panel())
+    return quality.slice_vocabulary(Context(spark, folder).store().summary())
 
 
 def ambiguous_municipalities(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.ambiguous_municipalities(Context(spark, folder).panel())
+    return quality.ambiguous_municipalities(Context(spark, folder).store().summary())
 
 
 def unmatched_lookups(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,40 +11,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crimepanel.functions.text import normalize_key, place_key, strip_ws
+from crimepanel.functions.text import place_key, strip_ws
 from crimepanel.operators.harmonize import MUNICIPAL
 from crimepanel.vocabulary import STATE_TOTAL_KEY
 
 
-def is_state_total(col: str = "municipality") -> F.Column:
-    """True for state-total rows; a null municipality is not a state total."""
-    return F.coalesce(normalize_key(col) == F.lit(STATE_TOTAL_KEY), F.lit(False))
+SUMMARY_SCHEMA = "state string, year int, typology string, name_key string, of_place boolean, rows long, total_rows long"
 
 
-def state_total_coverage(panel: DataFrame) -> DataFrame:
-    """Per state, year and indicator: rows, whether state-total rows exist and whether only they do."""
-    flagged = panel.select("state", F.year("date").cast("int").alias("year"), "typology", is_state_total().alias("st"))
-    return flagged.groupBy("state", "year", "typology").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.bool_or("st").alias("has_state_total"),
-        F.bool_and("st").alias("only_state_total"),
+def summarise(panel: DataFrame, *by: str) -> DataFrame:
+    """Small sums of a panel that the reports on coverage, vocabulary and names need.
+
+    Two kinds of rows: one for each state, year and indicator, and one for each state
+    and folded municipality (``of_place``).  ``total_rows`` are the state-total rows
+    among ``rows``.  Summaries of parts of a panel may be stacked; ``by`` keeps parts apart.
+    """
+    rows = panel.select(*by, "state", F.year("date").cast("int").alias("year"), "typology", place_key(panel).alias("name_key"))
+    rows = rows.withColumn("total", F.col("name_key") == STATE_TOTAL_KEY)
+    slices, places = [*by, "state", "year", "typology"], [*by, "state", "name_key"]
+    return rows.groupingSets([slices, places], *slices, "name_key").agg(
+        (F.grouping("name_key") == 0).alias("of_place"), F.count("*").alias("rows"), F.count_if("total").alias("total_rows")
     )
 
 
-def slice_vocabulary(panel: DataFrame) -> DataFrame:
+def state_total_coverage(summary: DataFrame) -> DataFrame:
+    """Per state, year and indicator: rows, whether state-total rows exist and whether only they do.
+
+    A null municipality is not a state total.
+    """
+    total = F.sum("total_rows")
+    return summary.where(~F.col("of_place")).groupBy("state", "year", "typology").agg(
+        F.sum("rows").alias("rows"), (total > 0).alias("has_state_total"), (total == F.sum("rows")).alias("only_state_total")
+    )
+
+
+def slice_vocabulary(summary: DataFrame) -> DataFrame:
     """Per state and year: the sorted distinct indicators published, unknown labels included."""
-    distinct = panel.select("state", F.year("date").cast("int").alias("year"), "typology").distinct()
-    out = distinct.groupBy("state", "year").agg(F.sort_array(F.collect_list("typology")).alias("typologies"))
+    out = summary.where(~F.col("of_place")).groupBy("state", "year").agg(F.sort_array(F.collect_set("typology")).alias("typologies"))
     return out.withColumn("n_typologies", F.size("typologies").cast("int"))
 
 
-def ambiguous_municipalities(panel: DataFrame) -> DataFrame:
+def ambiguous_municipalities(summary: DataFrame) -> DataFrame:
     """Folded municipality names that occur in two or more states (state totals and nulls ignored)."""
-    named = panel.where(F.col("municipality").isNotNull() & ~is_state_total()).select(
-        normalize_key("municipality").alias("name_key"), "state"
-    )
-    pairs = named.distinct()
-    out = pairs.groupBy("name_key").agg(F.sort_array(F.collect_list("state")).alias("states"))
+    named = summary.where(F.col("of_place") & (F.col("name_key") != STATE_TOTAL_KEY))
+    out = named.groupBy("name_key").agg(F.sort_array(F.collect_set("state")).alias("states"))
     return out.withColumn("n_states", F.size("states").cast("int")).where(F.col("n_states") > 1)
 
 

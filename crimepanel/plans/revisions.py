@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crimepanel.functions.text import normalize_key
-from crimepanel.vocabulary import PANEL_KEYS
+from crimepanel.vocabulary import PANEL_KEYS, SEX_COLUMNS
 
 #: Values this close are the same figure.
 TOLERANCE = 0.001
@@ -52,3 +52,28 @@ def panel_revisions(first: DataFrame, current: DataFrame) -> DataFrame:
     return both.withColumn("status", status).where(F.col("status").isNotNull()).select(
         *PANEL_KEYS, "status", "first_value", "current_value", change.alias("change")
     )
+
+
+def figure_history(years: DataFrame, editions: DataFrame) -> DataFrame:
+    """One row for each span of days in which a panel figure kept its value.
+
+    ``years`` are panel rows with the ``build`` of their file year; ``editions`` tells from
+    which day up to which a build was the current one.  Spans that meet become one while
+    the figure stays the same.  File years that never changed are passed on as they are,
+    so only republished ones are shuffled.
+    """
+    values = ["value", *SEX_COLUMNS]
+    changed = editions.groupBy("file_year").count().where("count > 1")
+    dated = years.join(F.broadcast(editions), ["file_year", "build"]).select(*PANEL_KEYS, *values, "valid_from", "valid_to")
+    by_day = Window.partitionBy(*PANEL_KEYS).orderBy("valid_from")
+    figure = F.struct((F.round(F.col("value") / TOLERANCE)).alias("value"), *SEX_COLUMNS)
+    goes_on = (F.lag("valid_to").over(by_day) == F.col("valid_from")) & F.lag(figure).over(by_day).eqNullSafe(figure)
+    spans = (
+        dated.join(F.broadcast(changed), "file_year", "left_semi")
+        .withColumn("starts", F.when(goes_on, 0).otherwise(1)).withColumn("span", F.sum("starts").over(by_day))
+        .groupBy(*PANEL_KEYS, "span").agg(
+            *(F.min_by(c, "valid_from").alias(c) for c in values),
+            F.min("valid_from").alias("valid_from"), F.max_by("valid_to", "valid_from").alias("valid_to"),
+        )
+    )
+    return dated.join(F.broadcast(changed), "file_year", "left_anti").unionByName(spans.drop("span"))

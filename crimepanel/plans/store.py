@@ -6,6 +6,7 @@ and the years it belongs to; all else is kept.  Under the store's folder lie
 
 * ``sums/file_year=/run=``: each publication's figures, bad rows counted among them,
 * ``panel/file_year=/build=``: finished years, never changed once written,
+* ``summaries/file_year=/build=``: small sums of each of these years, which reports read,
 * ``publications/<commit>``: which publications are known and how many rows are bad,
 * ``heads``: one small file for each commit, which names the years of every panel.
 
@@ -27,12 +28,14 @@ from pyspark.sql import functions as F
 from crimepanel.functions.text import normalize_key
 from crimepanel.operators.cell_dictionary import build_cell_dictionary
 from crimepanel.operators.dimensions import broadcast_small
+from crimepanel.operators.quality import SUMMARY_SCHEMA, summarise
 from crimepanel.plans import municipal as M
+from crimepanel.plans.revisions import figure_history
 from crimepanel.session import remove_folder, stored_table
 from crimepanel.vocabulary import PANEL_KEYS
 
 #: To be raised whenever workbook rows are read in another way; older stores are then built anew.
-RULES = 1
+RULES = 2
 PUBLICATION = ["source_file", "published_at", "file_year"]
 PART_SCHEMA = "source_file string, published_at timestamp, file_year int, run string, rows long, bad_state_rows long, bad_date_rows long"
 SUMS_SCHEMA = f"source_file string, published_at timestamp, {M.PANEL_SCHEMA.replace('file_year INT, ', '')}, rows long, file_year int, run string"
@@ -97,8 +100,13 @@ class PanelStore:
     def _years(self, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(STORED_SCHEMA).option("basePath", f"{self.path}/panel").parquet(*folders)
 
-    def _folder(self, year: Row) -> str:
-        return f"{self.path}/panel/file_year={year['file_year']}/build={year['build']}"
+    def _folder(self, year: Row, kind: str = "panel") -> str:
+        return f"{self.path}/{kind}/file_year={year['file_year']}/build={year['build']}"
+
+    def summary(self) -> DataFrame:
+        """Small sums of the current panel (:func:`crimepanel.operators.quality.summarise`), stored with its years."""
+        folders = [self._folder(r, "summaries") for r in self._head() if r["version"] is None and r["build"]]
+        return self.spark.read.schema(SUMMARY_SCHEMA).parquet(*folders) if folders else self.spark.createDataFrame([], SUMMARY_SCHEMA)
 
     def versions(self) -> list[dt.date]:
         """The days whose panels are kept."""
@@ -119,6 +127,26 @@ class PanelStore:
             F.sum("value").alias("value")
         )
 
+    def history(self) -> DataFrame:
+        """Every value that a figure has had in the panels of the days that are kept, with the days on which it stood.
+
+        ``valid_from`` is its first day and ``valid_to`` the day that ended it, null for figures that still stand.
+        """
+        head = [r for r in self._head() if r["version"]]
+        days = sorted({r["version"] for r in head})
+        ends = dict(zip(days, [*days[1:], None]))
+        editions: dict[int, list[list]] = {}
+        for r in sorted((r for r in head if r["build"]), key=lambda r: r["version"]):
+            past = editions.setdefault(r["file_year"], [])
+            if past and past[-1][1] == r["build"] and past[-1][3] == r["version"]:
+                past[-1][3] = ends[r["version"]]
+            else:
+                past.append([r["file_year"], r["build"], r["version"], ends[r["version"]]])
+        rows = [tuple(e) for past in editions.values() for e in past]
+        folders = sorted({self._folder(r) for r in head if r["build"]})
+        years = self._years(folders) if folders else self.spark.createDataFrame([], STORED_SCHEMA)
+        return figure_history(years, self.spark.createDataFrame(rows, "file_year int, build string, valid_from date, valid_to date"))
+
     def publications(self) -> DataFrame:
         """Every known publication with its rows, bad rows, whether it is current and whether it is refused."""
         head = self._head()
@@ -258,7 +286,13 @@ class PanelStore:
         )
         folders = {(year, digest): f"{self.path}/panel/file_year={year}/build={digest}-{commit}" for year, digest in missing}
         self._made += folders.values()
-        rows = {(r["file_year"], r["build"]): r["count"] for r in self._years(list(folders.values())).groupBy("file_year", "build").count().collect()}
+        summarise(self._years(list(folders.values())), "file_year", "build").write.mode("append").partitionBy("file_year", "build").parquet(
+            f"{self.path}/summaries"
+        )
+        sizes = self._read("summaries", f"{SUMMARY_SCHEMA}, file_year int, build string").where(
+            F.col("build").isin([f"{digest}-{commit}" for _, digest in missing]) & ~F.col("of_place")
+        ).groupBy("file_year", "build").agg(F.sum("rows").alias("rows"))
+        rows = {(r["file_year"], r["build"]): r["rows"] for r in sizes.collect()}
         return {key: (f"{key[1]}-{commit}", rows[key[0], f"{key[1]}-{commit}"]) for key in missing}
 
     def remove_superseded(self) -> list[str]:
@@ -270,6 +304,7 @@ class PanelStore:
         old = [folder for folder in self._made if folder in set(self.superseded())]
         for folder in old:
             remove_folder(self.spark, folder)
+            remove_folder(self.spark, folder.replace(f"{self.path}/panel/", f"{self.path}/summaries/", 1))
             self._made.remove(folder)
         return old
 

@@ -47,13 +47,13 @@ def test_years_choose_files_and_rows(spark):
 
 
 def test_empty_results_explained_by_reports(spark, panel):
-    from crimepanel.operators.quality import slice_vocabulary, state_total_coverage
+    from crimepanel.operators.quality import slice_vocabulary, state_total_coverage, summarise
 
     fu, cat, al = fx.units(spark), fx.catalog(spark), fx.aliases(spark)
     assert query_municipal(panel, fu, cat, al, state="PE", municipality="Serra Clara", typology="roubo de carga").count() == 0
-    cov = state_total_coverage(panel.where(F.col("state") == "PE")).where(F.col("typology") == "Roubo de carga").first()
+    cov = state_total_coverage(summarise(panel.where(F.col("state") == "PE"))).where(F.col("typology") == "Roubo de carga").first()
     assert cov["has_state_total"] and cov["only_state_total"]
-    vocab = slice_vocabulary(panel.where(F.col("state") == "PE")).first()
+    vocab = slice_vocabulary(summarise(panel.where(F.col("state") == "PE"))).first()
     assert "Roubo de carga" in vocab["typologies"] and "Latrocínio" not in vocab["typologies"]
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crimepanel import jobs
+from crimepanel.operators import quality
 from crimepanel.operators.name_matches import suggest_name_matches
 from crimepanel.operators.quality import explain_empty_answers
 from crimepanel.plans import store as store_module
@@ -43,6 +44,32 @@ def test_panels_of_each_day_stay_as_they_were(spark, scratch, vocabulary):
         store.panel(dt.date(2023, 1, 1))
 
 
+def test_history_gives_the_panel_of_each_day(spark, scratch, vocabulary):
+    # d's second edition repeats its figure, e leaves the panel on the 3rd and comes back with the figure it had.
+    landed = [*LANDED, ("d", 2021, 1, "PE", 4), ("d", 2021, 3, "PE", 4), ("e", 2022, 2, "PE", 8), ("e", 2022, 3, "", 8), ("e", 2022, 4, "PE", 8)]
+    store = PanelStore(spark, scratch)
+    store.refresh(rows(spark, *landed), *vocabulary, dated=True)
+    spans = store.history().collect()
+    for day in store.versions():
+        standing = [r for r in spans if r.valid_from <= day and (r.valid_to is None or day < r.valid_to)]
+        assert sorted((r.file_year, r.value) for r in standing) == found(store.panel(day))
+    day = lambda d: d and dt.date(2024, 1, d)
+    assert sorted((r.file_year, r.value, r.valid_from, r.valid_to) for r in spans if r.file_year != 2022) == [
+        (2018, 5.0, day(1), day(2)), (2018, 6.0, day(2), day(4)), (2020, 1.0, day(1), None), (2021, 4.0, day(1), None)
+    ]
+    assert {(r.valid_from, r.valid_to) for r in spans if r.file_year == 2022} == {(day(2), day(3)), (day(4), None)}
+
+
+def test_stored_summaries_match_the_panel(spark, scratch, vocabulary):
+    store = PanelStore(spark, scratch)
+    assert store.summary().count() == 0
+    store.refresh(rows(spark, *FIRST), *vocabulary)
+    store.refresh(rows(spark, *FIRST, ("a", 2018, 2, "BA", 50)), *vocabulary)
+    for report in (quality.state_total_coverage, quality.slice_vocabulary, quality.ambiguous_municipalities):
+        stored, fresh = (sorted(map(str, report(s).collect())) for s in (store.summary(), quality.summarise(store.panel())))
+        assert stored == fresh != []
+
+
 def test_another_reader_keeps_the_last_whole_panel_while_a_refresh_stops_early(spark, scratch, vocabulary, monkeypatch):
     PanelStore(spark, scratch).refresh(rows(spark, *FIRST), *vocabulary)
     reader = PanelStore(spark, scratch)
@@ -76,7 +103,7 @@ def test_lost_years_and_older_rules_lead_to_a_new_build(spark, scratch, vocabula
     spark.createDataFrame([], store_module.STORED_SCHEMA).drop("file_year", "build").write.mode("overwrite").parquet(store._folder(lost))
     PanelStore(spark, scratch).refresh(landed, *vocabulary, tables="1", dated=True)
     assert found(store.panel(dt.date(2024, 1, 1))) == whole
-    monkeypatch.setattr(store_module, "RULES", 2)
+    monkeypatch.setattr(store_module, "RULES", store_module.RULES + 1)
     old = {r["build"] for r in store._head()}
     store.refresh(landed, *vocabulary, tables="1", dated=True)
     assert not old & {r["build"] for r in store._head() if r["build"]} and found(store.panel(dt.date(2024, 1, 1))) == whole
