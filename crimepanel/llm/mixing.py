@@ -112,7 +112,8 @@ def mix(
             chance("of", slot, F.lit(1)).alias("place"),
         )
     )
-    mixed = parts.join(slots, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("index")))
+    # Spark sizes the slots by the few rows they come from, and would send all of them to every task.
+    mixed = parts.join(slots.hint("merge"), F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("index")))
     taken = mixed.groupBy("row").agg(F.sum(F.col("last") - F.col("first") + 1).alias("taken"))
     report = placed.join(taken, "row", "left").select(
         F.col("id").alias(id), F.col("source").alias(source), "size", "source_size", "target",

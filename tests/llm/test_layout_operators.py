@@ -102,3 +102,11 @@ def test_nearest_vectors_of_small_tables(spark):
     table = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 1.0])], "vec_id long, embedding array<double>")
     assert [(r.query_id, r.vec_id) for r in permutation_index.nearest(table, table).orderBy("query_id").collect()] == [(1, 2), (2, 1)]
     assert permutation_index.nearest(table.limit(0), table).count() == 0
+
+
+def test_many_slots_of_a_mix_are_not_sent_to_every_task(spark):
+    docs = spark.range(20).selectExpr("id AS doc_id", "repeat('word ', 100) AS text", "'a' AS source")
+    parts = mixing.mix(docs, [1.0])[1]
+    parts.collect()
+    final = parts._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "SortMergeJoin" in final
