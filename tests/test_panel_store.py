@@ -118,6 +118,13 @@ def test_only_own_superseded_years_are_removed(spark, scratch, vocabulary):
     assert found(store.panel()) == [(2018, 67.0), (2020, 1.0)]
 
 
+def test_figures_are_dealt_once_and_not_summed_before(spark, capfd):
+    figures = spark.range(9).selectExpr("id AS place", "id % 2 AS month", "id AS value")
+    store_module._dealt(figures, 9, "place").groupBy("place", "month").sum("value").explain()
+    plan = capfd.readouterr().out
+    assert plan.count("Exchange") == 1 and "HashAggregate" not in plan.split("Exchange")[1]
+
+
 def test_raw_rows_are_not_dealt_by_file(spark, sf001, capfd):
     jobs.current_workbook_rows(spark, sf001).explain()
     plan = capfd.readouterr().out
