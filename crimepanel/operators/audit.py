@@ -1,9 +1,8 @@
 """Reconciliation of raw workbook totals against stored panels.
 
 Both sides are re-totalled by the same key and compared in one pass: the raw
-and panel rows are stacked with a side marker and grouped by key, so partial
-aggregation totals each side before the shuffle and a null key part (a null
-municipality) matches null, as grouping does.  No join, full outer or
+and panel rows are stacked with a side marker and grouped by key, so a null key
+part (a null municipality) matches null, as grouping does.  No join, full outer or
 otherwise, is needed, and a key present on one side only is just a group with
 one side empty.
 """
@@ -26,19 +25,22 @@ STATE_KEYS = ["state", "date", "typology"]
 REPORT_KEYS = ["state", "municipality", "date", "typology"]
 
 
-def reconcile(raw: DataFrame, panel: DataFrame, keys: list[str]) -> DataFrame:
+def reconcile(raw: DataFrame, panel: DataFrame, keys: list[str], deal_first: bool = False) -> DataFrame:
     """Compare ``raw(keys, raw_value)`` with ``panel(keys, panel_value)`` key by key.
 
     status: ``equal`` (both sides, gap at most 0.01), ``different``, ``raw_only``
     or ``panel_only``; the absent side shows 0.  diff: the absolute gap when both
     exist, the raw value when raw-only, minus the panel value when panel-only.
+    ``deal_first`` is for sides whose rows seldom share a key: totalling them before
+    the shuffle would fill each task's memory and make the rows hardly fewer.
     """
     r = raw.select(*keys, F.coalesce(F.col("raw_value"), F.lit(0.0)).cast("double").alias("rv"),
                    F.lit(0.0).alias("pv"), F.lit(True).alias("on_raw"), F.lit(False).alias("on_panel"))
     p = panel.select(*keys, F.lit(0.0).alias("rv"),
                      F.coalesce(F.col("panel_value"), F.lit(0.0)).cast("double").alias("pv"),
                      F.lit(False).alias("on_raw"), F.lit(True).alias("on_panel"))
-    g = r.unionByName(p).groupBy(*keys).agg(
+    both_sides = r.unionByName(p)
+    g = (both_sides.repartition(*keys) if deal_first else both_sides).groupBy(*keys).agg(
         F.sum("rv").alias("raw_value"), F.sum("pv").alias("panel_value"),
         F.bool_or("on_raw").alias("on_raw"), F.bool_or("on_panel").alias("on_panel"),
     )
@@ -67,7 +69,7 @@ def municipal_panel_totals(panel: DataFrame) -> DataFrame:
 
 def audit_municipal_panel(harmonized_current: DataFrame, panel: DataFrame) -> DataFrame:
     """Reconcile raw municipal rows (rejected files included) against a stored panel."""
-    out = reconcile(municipal_raw_totals(harmonized_current), municipal_panel_totals(panel), MUNICIPAL_KEYS)
+    out = reconcile(municipal_raw_totals(harmonized_current), municipal_panel_totals(panel), MUNICIPAL_KEYS, deal_first=True)
     return out.select(*MUNICIPAL_KEYS, "raw_value", "panel_value", "diff", "status")
 
 

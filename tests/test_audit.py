@@ -59,3 +59,12 @@ def test_null_municipality_matches_null(spark):
     panel_rows = raw_rows.withColumnRenamed("raw_value", "panel_value")
     (r,) = audit.reconcile(raw_rows, panel_rows, audit.MUNICIPAL_KEYS).collect()
     assert r["status"] == "equal"
+
+
+def test_municipal_rows_are_dealt_before_they_are_totalled(spark, capfd):
+    schema = "file_year int, state string, municipality string, date date, typology string, value double"
+    side = spark.createDataFrame([(2020, "PE", None, dt.date(2020, 1, 1), "A", 1.0)], schema)
+    report = audit.audit_municipal_panel(side, side)
+    report.explain()
+    assert "HashAggregate" not in capfd.readouterr().out.split("Exchange")[1]
+    assert [(r.municipality, r.status) for r in report.collect()] == [(None, "equal")]
