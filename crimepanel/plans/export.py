@@ -19,13 +19,15 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+#: Rows of one exported file: text that may hold line breaks can't be split, so a task reads a file as a whole.
+ROWS_PER_FILE = 1_000_000
 #: Stands for quoted empty text while files are read, as Spark would take it for null; a private-use character.
 _EMPTY = "\ue000"
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write headed CSV files: dates as yyyy-mm-dd, null as an empty field, text quoted when needed."""
-    df.write.mode("overwrite").options(**_CSV_OPTIONS, emptyValue='""').csv(path)
+    df.write.mode("overwrite").options(**_CSV_OPTIONS, emptyValue='""', maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -10,6 +10,7 @@ from crimepanel import jobs
 from crimepanel.operators import quality
 from crimepanel.operators.name_matches import suggest_name_matches
 from crimepanel.operators.quality import explain_empty_answers
+from crimepanel.plans import export
 from crimepanel.plans import store as store_module
 from crimepanel.plans.export import publish_yearly_tables
 from crimepanel.plans.store import PanelStore
@@ -182,6 +183,13 @@ def test_yearly_files_hold_a_state_each_in_published_order(spark, scratch):
     assert len({f for f in spark.read.text(scratch + "/csv").inputFiles()}) == 2
 
 
+def test_exported_files_stay_small_enough_for_one_task(spark, scratch, monkeypatch):
+    monkeypatch.setattr(export, "ROWS_PER_FILE", 2)
+    export.write_csv(spark.range(5).coalesce(1), scratch + "/csv")
+    back = export.read_csv(spark, scratch + "/csv", "id long")
+    assert len(back.inputFiles()) == 3 and sorted(r.id for r in back.collect()) == [0, 1, 2, 3, 4]
+
+
 def test_rolling_years_follow_from_the_panel(spark, sf001):
     ctx = jobs.Context(spark, sf001)
     codes = {(r.state, r.name_key): r.code for r in ctx.registry().collect()}
