@@ -292,7 +292,8 @@ class PanelStore:
             F.broadcast(plan), members["version"].eqNullSafe(plan["version"]) & (members["file_year"] == plan["file_year"])
         ).select(members["file_year"], "source_file", "published_at", "run", "rows", "build"), "chosen")
         parts = chosen.groupBy("file_year", "build").agg(F.count("*").alias("parts"), F.sum("rows").alias("rows"), F.collect_set("run").alias("runs")).collect()
-        sums = self._read("sums", SUMS_SCHEMA)
+        # Sums that a stream stored under older rules lack the folded name.
+        sums = self._read("sums", SUMS_SCHEMA).withColumn("name_key", F.coalesce("name_key", normalize_key("municipality")))
         several = [p for p in parts if p["parts"] > 1]
         for year in (p for p in parts if p["parts"] == 1):
             # One publication that landed at once is the year: its sums are in order and only copied.
