@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from itertools import count
 
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
@@ -37,6 +38,8 @@ from crimepanel.vocabulary import PANEL_KEYS
 #: To be raised whenever workbook rows are read in another way; older stores are then built anew.
 RULES = 3
 PUBLICATION = ["source_file", "published_at", "file_year"]
+#: Texts of workbook rows that repeat: what a figure is about and who published it, and the place.
+SERIES, PLACE = ["source_file", "published_at", "typology", "category", "measure"], ["state", "municipality"]
 PART_SCHEMA = "source_file string, published_at timestamp, file_year int, run string, rows long, bad_state_rows long, bad_date_rows long"
 SUMS_SCHEMA = (
     f"source_file string, published_at timestamp, {M.PANEL_SCHEMA.replace('file_year INT, ', '')}, name_key string, "
@@ -76,6 +79,27 @@ def _dealt(rows: DataFrame, count: int, *columns: str) -> DataFrame:
     return rows.repartition(tasks, *columns) if more else rows.repartition(*columns)
 
 
+def _distinct(rows: DataFrame, *parts: list[str]) -> list[DataFrame]:
+    """For each of the ``parts``, which are lists of columns, its distinct values and in how many ``rows`` they stand."""
+    columns = [c for part in parts for c in part]
+    values = stored_table(rows.groupingSets(parts, *columns).agg(F.grouping_id().alias("of"), F.count("*").alias("rows")), "values")
+    # The bits of grouping_id are set for columns of other parts.
+    ids = [sum(1 << i for i, c in enumerate(reversed(columns)) if c not in part) for part in parts]
+    return [values.where(F.col("of") == id).select(*part, "rows") for id, part in zip(ids, parts)]
+
+
+def _number(values: DataFrame, columns: list[str]) -> Column:
+    """A number that differs for any two of the distinct ``values``.
+
+    Few texts stand in very many rows.  Rows that carry a number instead take half the
+    room or less while they are dealt and summed.
+    """
+    for seed in count():
+        number = F.xxhash64(F.lit(seed), *columns, *(F.col(c).isNull() for c in columns))
+        if values.groupBy(number).count().where("count > 1").isEmpty():
+            return number
+
+
 class PanelStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
@@ -264,13 +288,20 @@ class PanelStore:
         """Store the figures of each publication among ``rows``; unreadable states and dates stay null."""
         cells = build_cell_dictionary(rows, *vocabulary)
         harmonized = M.harmonized_rows(rows, *vocabulary, cells, keep=("source_file", "published_at")).drop("known", "evento")
-        sums = _dealt(harmonized, rows.count(), *PUBLICATION, "state", "municipality").groupBy("source_file", "published_at", *PANEL_KEYS).agg(
+        series, places = _distinct(harmonized, SERIES, PLACE)
+        landed = series.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+        numbers = {"series": _number(series, SERIES), "place": _number(places, PLACE)}
+        short = harmonized.withColumns(numbers).drop(*SERIES, *PLACE)
+        summed = _dealt(short, landed, "file_year", "place").groupBy("file_year", "date", "series", "place").agg(
             F.sum("value").cast("double").alias("value"), *(F.sum(c).cast("long").alias(c) for c in ("female", "male", "unspecified")),
             F.count("*").alias("rows"),
         )
+        series = series.select(numbers["series"].alias("series"), *SERIES)
+        places = places.select(numbers["place"].alias("place"), *PLACE, normalize_key("municipality").alias("name_key"))
+        sums = summed.join(broadcast_small(series), "series").join(broadcast_small(places), "place").drop("series", "place")
         (
             # In order of place, so that a query for one place skips most of a file.
-            sums.withColumns({"name_key": normalize_key("municipality"), "run": F.lit(run)})
+            sums.withColumn("run", F.lit(run))
             .sortWithinPartitions("file_year", "run", "source_file", "published_at", "state", "name_key").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic").partitionBy("file_year", "run").parquet(f"{self.path}/sums")
         )

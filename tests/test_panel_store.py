@@ -206,3 +206,21 @@ def test_rolling_years_follow_from_the_panel(spark, sf001):
         window = [monthly.get((*series, m)) for m in range(month - 11, month + 1)]
         assert r.value == pytest.approx(monthly[*series, month]) and r.value_12m == pytest.approx(total(window))
         assert r.months_reported == sum(v is not None for v in window) and r.municipality_code == codes[r.state, r.name_key]
+
+
+def test_numbers_stand_for_texts_without_mixing_them_up(spark):
+    # Made-up names; a null and an empty text, or the same texts in other columns, are different values.
+    places = [("PE", "x"), ("x", "PE"), ("PE", None), (None, "PE"), ("PE", ""), (None, None)]
+    rows = spark.createDataFrame([(*p, "t") for p in places] * 2, "state string, municipality string, typology string")
+    named, labels = store_module._distinct(rows, ["state", "municipality"], ["typology"])
+    assert sorted(map(tuple, named.collect()), key=str) == sorted(((*p, 2) for p in places), key=str)
+    assert [tuple(r) for r in labels.collect()] == [("t", 12)]
+    numbers = rows.select("state", "municipality", store_module._number(named, ["state", "municipality"]).alias("n")).distinct()
+    assert numbers.count() == len(places) == numbers.select("n").distinct().count()
+
+
+def test_workbook_rows_are_dealt_without_their_texts(spark, scratch, vocabulary, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(store_module, "_dealt", lambda rows, *rest, own=store_module._dealt: (dealt.append(rows), own(rows, *rest))[1])
+    PanelStore(spark, scratch).refresh(rows(spark, *FIRST), *vocabulary)
+    assert "string" not in {kind for _, kind in dealt[0].dtypes}
