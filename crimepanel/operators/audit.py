@@ -34,15 +34,16 @@ def reconcile(raw: DataFrame, panel: DataFrame, keys: list[str], deal_first: boo
     ``deal_first`` is for sides whose rows seldom share a key: totalling them before
     the shuffle would fill each task's memory and make the rows hardly fewer.
     """
-    r = raw.select(*keys, F.coalesce(F.col("raw_value"), F.lit(0.0)).cast("double").alias("rv"),
-                   F.lit(0.0).alias("pv"), F.lit(True).alias("on_raw"), F.lit(False).alias("on_panel"))
-    p = panel.select(*keys, F.lit(0.0).alias("rv"),
-                     F.coalesce(F.col("panel_value"), F.lit(0.0)).cast("double").alias("pv"),
-                     F.lit(False).alias("on_raw"), F.lit(True).alias("on_panel"))
-    both_sides = r.unionByName(p)
+    # One value and a marker for each row: rows move between tasks as short as they can be.
+    side = lambda df, value, on_panel: df.select(
+        *keys, F.coalesce(F.col(value), F.lit(0.0)).cast("double").alias("value"), F.lit(on_panel).alias("on_panel")
+    )
+    both_sides = side(raw, "raw_value", False).unionByName(side(panel, "panel_value", True))
+    of_panel = F.col("on_panel")
+    total = lambda own: F.coalesce(F.sum(F.when(own, F.col("value"))), F.lit(0.0))
     g = (both_sides.repartition(*keys) if deal_first else both_sides).groupBy(*keys).agg(
-        F.sum("rv").alias("raw_value"), F.sum("pv").alias("panel_value"),
-        F.bool_or("on_raw").alias("on_raw"), F.bool_or("on_panel").alias("on_panel"),
+        total(~of_panel).alias("raw_value"), total(of_panel).alias("panel_value"),
+        F.bool_or(~of_panel).alias("on_raw"), F.bool_or(of_panel).alias("on_panel"),
     )
     gap = F.abs(F.col("raw_value") - F.col("panel_value"))
     both = F.col("on_raw") & F.col("on_panel")
