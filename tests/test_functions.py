@@ -8,7 +8,7 @@ from crimepanel.functions import (
     sex_sum, split_place_name,
 )
 from crimepanel.functions.layout import LayoutError, conform_municipal_layout, fold_header
-from crimepanel.functions.text import normalize_key_py
+from crimepanel.functions.text import normalize_key_py, strip_ws
 
 
 def _eval(spark, fn, values, dtype="string"):
@@ -86,3 +86,12 @@ def test_conform_layout(spark):
     assert fold_header("Total / Vítima") == "total_vitima"
     with pytest.raises(LayoutError, match="missing required columns"):
         conform_municipal_layout(df.drop("Evento"))
+
+
+def test_every_kind_of_white_space_is_stripped_from_the_edges(spark):
+    characters = [chr(c) for c in range(1, 0x3100)]
+    cells = spark.createDataFrame([(c, f"{c}\n{c}a{c}b \t{c}") for c in characters], "c string, cell string")
+    # Java's white space, by which workbook cells are folded elsewhere.
+    white = {r.c for r in cells.where(F.col("c").rlike(r"(?U)^\s$")).collect()}
+    stripped = {r.c: r.cell for r in cells.select("c", strip_ws("cell").alias("cell")).collect()}
+    assert len(white) == 25 and stripped == {c: f"a{c}b" if c in white else f"{c}\n{c}a{c}b \t{c}" for c in characters}

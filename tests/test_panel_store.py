@@ -1,6 +1,7 @@
 """The lasting panel store, and the reports that read it."""
 
 import datetime as dt
+import re
 from collections import defaultdict
 
 import pytest
@@ -224,3 +225,20 @@ def test_workbook_rows_are_dealt_without_their_texts(spark, scratch, vocabulary,
     monkeypatch.setattr(store_module, "_dealt", lambda rows, *rest, own=store_module._dealt: (dealt.append(rows), own(rows, *rest))[1])
     PanelStore(spark, scratch).refresh(rows(spark, *FIRST), *vocabulary)
     assert "string" not in {kind for _, kind in dealt[0].dtypes}
+
+
+def test_code_that_reads_workbook_rows_is_short_enough_to_be_compiled(spark, scratch, vocabulary, monkeypatch, capfd):
+    dealt = []
+    monkeypatch.setattr(store_module, "_dealt", lambda rows, *rest, own=store_module._dealt: (dealt.append(rows), own(rows, *rest))[1])
+    landed = f"{scratch}/landed"
+    rows(spark, *FIRST).write.parquet(landed)
+    PanelStore(spark, f"{scratch}/store").refresh(spark.read.parquet(landed), *vocabulary)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        capfd.readouterr()
+        dealt[0].select("*").explain("codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capfd.readouterr().out)]
+    # Java interprets methods above 8,000 bytes, which takes several times as long.
+    assert sizes and max(sizes) < 8000
