@@ -242,3 +242,9 @@ def test_code_that_reads_workbook_rows_is_short_enough_to_be_compiled(spark, scr
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capfd.readouterr().out)]
     # Java interprets methods above 8,000 bytes, which takes several times as long.
     assert sizes and max(sizes) < 8000
+
+
+def test_tasks_of_larger_tables_are_not_merged(spark, capfd):
+    figures = spark.range(9).selectExpr("id AS place", "id AS value")
+    store_module._dealt(figures, 100 * store_module.ROWS_AT_ONCE, "place").groupBy("place").sum("value").explain()
+    assert "hashpartitioning(place#" in (plan := capfd.readouterr().out) and ", 100), REPARTITION_BY_NUM" in plan
